@@ -1,0 +1,142 @@
+"""Collections of samples: annotation files, each with a photograph at the same path ending ``.jpg``.
+
+Photographs are nearly all of the bytes, so the two ways to hold them differ in how they reach the
+task that decodes them: fetched by name from a folder, or joined from a table.
+"""
+
+import math
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from platework import storage
+from platework.functions import paths
+from platework.sources import folders
+from platework.sources.tables import load_table, table_path
+
+ANNOTATION_TABLE = "annotation_files"
+IMAGE_TABLE = "image_files"
+
+# A minute or two of decoding for full-size photographs, which is all that a lost task costs.
+SAMPLES_PER_TASK = 500
+
+# Most bytes of annotation text that are copied to every executor.
+BROADCAST_BYTES = 64 * 2**20
+
+
+@dataclass(frozen=True)
+class ImageFolder:
+    """Photographs as files below ``root``. They are neither listed nor shuffled."""
+
+    root: str
+
+    def attach(self, samples: DataFrame, tasks: int, task_column: str | None = None) -> DataFrame:
+        """Add each sample's ``image``, null if it is missing, spread over ``tasks`` partitions.
+
+        With ``task_column``, that integer column chooses each sample's partition.
+        """
+        if task_column:
+            placed = samples.repartitionById(tasks, task_column)
+        else:
+            placed = samples.repartition(tasks, "path")
+        image = folders.read_file(self.root, paths.sidecar_path(F.col("path")))
+        return placed.withColumn("image", image)
+
+
+@dataclass(frozen=True)
+class ImageTable:
+    """Photographs as a stored table with a unique ``path`` and its ``content``."""
+
+    files: DataFrame
+    broadcast_bytes: int = BROADCAST_BYTES
+
+    def attach(self, samples: DataFrame, tasks: int, task_column: str | None = None) -> DataFrame:
+        """Add each sample's ``image``, null if it is missing, like ``ImageFolder.attach``.
+
+        The photographs stay where they are read if that keeps every core busy and the annotations
+        are measured to fit a broadcast. Otherwise they are shuffled once, unsorted, against a hash
+        table of annotations; a table bucketed by ``path`` is spared that shuffle too.
+        """
+        wanted = samples.withColumn("image_path", paths.sidecar_path(F.col("path")))
+        images = self.files.select(F.col("path").alias("image_path"), F.col("content").alias("image"))
+        if _fills_cluster(images) and self._fits_broadcast(samples):
+            found = images.join(F.broadcast(wanted), "image_path")
+            missing = wanted.join(images, "image_path", "left_anti")
+            paired = found.unionByName(missing, allowMissingColumns=True)
+        else:
+            placed = wanted.repartition(tasks, "image_path").hint("shuffle_hash")
+            paired = placed.join(images, "image_path", "left")
+        if task_column:
+            paired = paired.repartitionById(tasks, task_column)
+        return paired.drop("image_path")
+
+    def _fits_broadcast(self, samples: DataFrame) -> bool:
+        size = F.sum(F.length("content") + F.octet_length("path"))
+        return (samples.agg(size).first()[0] or 0) <= self.broadcast_bytes
+
+
+@dataclass(frozen=True)
+class Collection:
+    """Annotation files as rows of ``path`` and ``content``, and where their photographs are."""
+
+    annotation_files: DataFrame
+    images: ImageFolder | ImageTable
+
+    def below(self, prefix: str) -> Self:
+        """The part of the collection whose paths start with ``prefix``."""
+        kept = self.annotation_files.where(paths.is_annotation(F.col("path"), prefix))
+        return replace(self, annotation_files=kept)
+
+
+def from_tables(spark: SparkSession, data_dir: str) -> Collection:
+    """A collection packed into the Parquet tables ``annotation_files`` and ``image_files``."""
+    images = ImageTable(load_table(spark, data_dir, IMAGE_TABLE))
+    return Collection(load_files(spark, data_dir, ANNOTATION_TABLE), images)
+
+
+def from_folder(spark: SparkSession, root: str) -> Collection:
+    """A collection of files at any depth below ``root``, without hidden or empty annotations."""
+    found = folders.scan_files(spark, root, "*" + paths.ANNOTATION_ENDING)
+    return Collection(found.select("path", "content"), ImageFolder(root))
+
+
+def from_inventory(objects: DataFrame, root: str) -> Collection:
+    """A collection whose files below ``root`` are named by the ``object_key`` of a bucket inventory.
+
+    Nothing is listed, so this suits stores with more files than one machine can keep track of.
+    """
+    keys = objects.select(F.col("object_key").alias("path")).where(paths.is_annotation(F.col("path")))
+    placed = keys.repartition(task_count(keys), "path")
+    files = placed.withColumn("content", folders.read_file(root, F.col("path")))
+    return Collection(files, ImageFolder(root))
+
+
+def open_collection(spark: SparkSession, location: str) -> Collection:
+    """The collection at ``location``: its two tables if it has them, or else its files."""
+    if storage.exists(spark, table_path(location, ANNOTATION_TABLE)):
+        return from_tables(spark, location)
+    return from_folder(spark, location)
+
+
+def load_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path`` and ``content`` of a table of files, in enough partitions to use every core.
+
+    Decoding costs far more than reading, so a table with too few splits is dealt out first.
+    """
+    files = load_table(spark, data_dir, name).select("path", "content")
+    return files if _fills_cluster(files) else files.repartition(_cores(files) * 2, "path")
+
+
+def task_count(samples: DataFrame) -> int:
+    """How many tasks should share the work on ``samples``."""
+    return max(_cores(samples) * 2, math.ceil(samples.count() / SAMPLES_PER_TASK))
+
+
+def _fills_cluster(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() >= _cores(scan)
+
+
+def _cores(table: DataFrame) -> int:
+    return table.sparkSession.sparkContext.defaultParallelism
