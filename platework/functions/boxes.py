@@ -3,13 +3,15 @@
 A box is a struct of ``id``, ``class``, its top-left corner ``x`` and ``y``, ``width`` and ``height``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platework.schemas import BOX
+
 type Size = tuple[int, int]
 type RowSize = tuple[int | Column, int | Column]
 
@@ -19,6 +21,7 @@ ASSUMED_SOURCE_SIZE = (2048, 2048)
 
 MAX_JPEG_SIDE = 65500
 GEOMETRY = ("x", "y", "width", "height")
+_AXES = {"x": 0, "y": 1, "width": 0, "height": 1}
 
 
 def or_no_boxes(labels: Column) -> Column:
@@ -26,24 +29,21 @@ def or_no_boxes(labels: Column) -> Column:
     return F.coalesce(labels, F.array())
 
 
-def rescale_box(box: Column, source: RowSize, target: Size = TARGET_SIZE) -> Column:
-    """The box on an image resized from ``source`` to ``target``.
+def rescale_box(
+    box: Column, source: RowSize, target: Size = TARGET_SIZE, fields: Sequence[str] = BOX.names
+) -> Column:
+    """The ``fields`` of the box on an image resized from ``source`` to ``target``.
 
-    Each of the four values is truncated toward zero on its own; nothing is clipped.
+    Each corner and side is truncated toward zero on its own; nothing is clipped.
     """
 
-    def scaled(name: str, axis: int) -> Column:
-        stretched = box[name].cast("bigint") * target[axis]
-        return F.call_function("div", stretched, F.lit(source[axis])).alias(name)
+    def scaled(name: str) -> Column:
+        if name not in _AXES:
+            return box[name]
+        stretched = box[name].cast("bigint") * target[_AXES[name]]
+        return F.call_function("div", stretched, F.lit(source[_AXES[name]]))
 
-    return F.struct(
-        box["id"].alias("id"),
-        box["class"].alias("class"),
-        scaled("x", 0),
-        scaled("y", 1),
-        scaled("width", 0),
-        scaled("height", 1),
-    )
+    return F.struct(*(scaled(name).alias(name) for name in fields))
 
 
 def rescale_labels(labels: Column, source: RowSize, target: Size = TARGET_SIZE) -> Column:
@@ -69,7 +69,7 @@ def total_area(labels: Column) -> Column:
     return F.aggregate(labels, zero, lambda total, box: total + F.coalesce(area(box), zero))
 
 
-def has_values(box: Column, names: tuple[str, ...] = GEOMETRY) -> Column:
+def has_values(box: Column, names: Sequence[str] = GEOMETRY) -> Column:
     """Whether none of the named fields is null."""
     return reduce(and_, (box[name].isNotNull() for name in names))
 

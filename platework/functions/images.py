@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from platework.functions.boxes import GEOMETRY, Size, or_no_boxes
 from platework.jvm import call_java
 
-JPEG_QUALITY = 75
+# JPEG quality from 1 to 100. Crops are there to keep the original's detail, and at 75 the ringing
+# along a black border can shift the brightness of a small one by more than a level.
+RESIZED_QUALITY = 75
+CROP_QUALITY = 90
 
 # Weight of each colour in a pixel's grey (ITU-R BT.601).
 GREY_WEIGHTS = {"red": 0.299, "green": 0.587, "blue": 0.114}
@@ -31,7 +34,8 @@ def render(
     content: Column,
     size: Size | None = None,
     labels: Column | None = None,
-    quality: int = JPEG_QUALITY,
+    resized_quality: int = RESIZED_QUALITY,
+    crop_quality: int = CROP_QUALITY,
 ) -> Column:
     """Decode an image once and give ``(img_w, img_h, error, resized, crops)``.
 
@@ -39,13 +43,13 @@ def render(
     one JPEG per box of ``labels``, cut from the original and black beyond its edges. The result
     is null where ``content`` is.
     """
-    if not 1 <= quality <= 100:
-        raise ValueError(f"quality must be from 1 to 100, not {quality}")
+    if not (1 <= resized_quality <= 100 and 1 <= crop_quality <= 100):
+        raise ValueError("a JPEG quality must be from 1 to 100")
     if size is not None and min(size) < 1:
         raise ValueError(f"both sides must be positive, not {size}")
     width, height = (F.lit(side).cast("int") for side in size or (None, None))
     rectangles = F.array() if labels is None else F.transform(or_no_boxes(labels), _rectangle)
-    arguments = (content, width, height, rectangles, F.lit(quality))
+    arguments = (content, width, height, F.lit(resized_quality), rectangles, F.lit(crop_quality))
     return call_java("Jpeg.Render", _RENDERING, *arguments)
 
 

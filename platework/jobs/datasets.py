@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platework.functions.boxes import TARGET_SIZE, Size
-from platework.operators.inventory import NothingToProcessError
 from platework.operators.runs import ERRORS_SHOWN
 from platework.operators.samples import OK, Recipe, plan_samples, render_samples, save_samples
 from platework.scratch import materialize, scratch_path
@@ -53,9 +52,7 @@ def prepare_datasets(
     ``location`` is a folder or bucket of files, or a folder with the two file tables. Raises
     ``NothingToProcessError`` if it has no such annotation.
     """
-    collection = open_collection(spark, location).below(prefix)
-    if collection.annotation_files.isEmpty():
-        raise NothingToProcessError(f"no annotation in {location} starts with {prefix!r}")
+    collection = open_collection(spark, location, prefix).non_empty()
     return prepare_collection(collection, output_root, recipe, outcomes_path)
 
 

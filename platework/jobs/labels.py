@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platework.functions import boxes
 from platework.functions.boxes import ASSUMED_SOURCE_SIZE, TARGET_SIZE, Size
-from platework.operators.catalogue import VERSION, latest_versions
+from platework.operators.catalogue import VERSION, latest_versions, superseding
 from platework.sources.keyed import KeyedTable
 
 
@@ -23,10 +23,8 @@ def merge_load(
     are read, and only the entries that win are written.
     """
     table = label_table(plates.sparkSession, location)
-    winners = latest_versions(plates)
     if table.exists():
-        version = F.struct(*VERSION)
-        stored = table.read().select(F.col("path").alias("stored_path"), version.alias("stored"))
-        outdated = (F.col("path") == F.col("stored_path")) & (version <= F.col("stored"))
-        winners = winners.join(stored, outdated, "left_anti")
+        winners = superseding(plates, table.read().select("path", *VERSION)).drop("previous")
+    else:
+        winners = latest_versions(plates)
     table.put(winners.withColumn("labels", boxes.rescale_labels(F.col("labels"), source, target)))

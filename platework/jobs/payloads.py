@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platework.functions.images import JPEG_QUALITY
+from platework.functions.images import CROP_QUALITY
 from platework.operators.annotations import read_annotations, validate
 from platework.operators.samples import OK, Recipe, crop_rows, render_samples
 from platework.scratch import materialize
@@ -28,12 +28,12 @@ def encode_payloads(collection: Collection, recipe: Recipe = Recipe()) -> DataFr
     )
 
 
-def cut_crops(collection: Collection, quality: int = JPEG_QUALITY) -> DataFrame:
+def cut_crops(collection: Collection, quality: int = CROP_QUALITY) -> DataFrame:
     """One row, as ``crop_rows`` gives it, per box of a valid annotation with a readable image."""
-    return crop_rows(_render(collection, Recipe(segmentation=False, quality=quality)))
+    return crop_rows(_render(collection, Recipe(segmentation=False, crop_quality=quality)))
 
 
-def save_crop_table(collection: Collection, location: str, quality: int = JPEG_QUALITY) -> DataFrame:
+def save_crop_table(collection: Collection, location: str, quality: int = CROP_QUALITY) -> DataFrame:
     """Replace the table at ``location`` with all crops, partitioned by class, and return it.
 
     This is the form to train from at scale: a few large files where the classification dataset

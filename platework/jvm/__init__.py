@@ -26,12 +26,14 @@ def call_java(
 ) -> Column:
     """Apply the UDF ``Source.Class``, constructed from ``setup``, to a row of ``arguments``."""
     context = SparkSession.active().sparkContext
-    loader = _compile(context, name.split(".")[0])
-    constructor = loader.loadClass("platework." + name.replace(".", "$")).getConstructors()[0]
+    source, function = name.split(".")
+    loader = _compile(context, source)
+    constructor = loader.loadClass(f"platework.{source}${function}").getConstructors()[0]
     parameters = context._gateway.new_array(context._jvm.Object, len(setup))
     parameters[:] = setup
     row = F.struct(*(argument.alias(f"_{place}") for place, argument in enumerate(arguments)))
-    return Column(constructor.newInstance(parameters).of(row._jc, return_type))
+    call = constructor.newInstance(parameters).of(row._jc, return_type)
+    return Column(call).alias(function.lower())
 
 
 @cache

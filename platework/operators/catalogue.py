@@ -18,6 +18,17 @@ def latest_versions(plates: DataFrame) -> DataFrame:
     return latest_per_key(plates, ["path"], VERSION)
 
 
+def superseding(plates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The newest upload of each path, unless ``stored`` has an entry for it that is as new.
+
+    ``stored`` has one row per path. The row that an upload replaces is added as ``previous``.
+    """
+    entries = stored.select("path", F.struct(*stored.drop("path").columns).alias("previous"))
+    previous_version = F.struct(*(f"previous.{name}" for name in VERSION))
+    is_newer = F.col("previous.upload_id").isNull() | (F.struct(*VERSION) > previous_version)
+    return latest_versions(plates).join(entries, "path", "left").where(is_newer)
+
+
 def explode_boxes(plates: DataFrame) -> DataFrame:
     """One row per entry of ``labels``: the plate's other columns, ``pos`` from 1 and the ``box``."""
     entries = plates.select("*", F.posexplode("labels").alias("pos", "box"))
@@ -41,7 +52,7 @@ def crop_rectangles(plates: DataFrame) -> DataFrame:
     box = F.col("box")
     inside = boxes.has_area(box) & ~boxes.is_off_canvas(box, _real_size())
     return (
-        explode_boxes(plates)
+        explode_boxes(_narrow(plates, *boxes.GEOMETRY))
         .where(boxes.has_values(box))
         .withColumn("corners", boxes.corners(box))
         .select("upload_id", "pos", "corners.*", F.when(_has_size(), inside).alias("inside"))
@@ -51,9 +62,9 @@ def crop_rectangles(plates: DataFrame) -> DataFrame:
 def scaled_area_by_class(plates: DataFrame, target: Size = TARGET_SIZE) -> DataFrame:
     """Boxes, plates and box area on the resized images, per background and class."""
     box = F.col("box")
-    scaled_area = boxes.area(boxes.rescale_box(box, _real_size(), target))
+    scaled_area = boxes.area(boxes.rescale_box(box, _real_size(), target, ["width", "height"]))
     return (
-        explode_boxes(plates.where(_has_size()))
+        explode_boxes(_narrow(plates, "class", "width", "height").where(_has_size()))
         .groupBy("background", box["class"].alias("class"))
         .agg(
             F.count("*").alias("n_boxes"),
@@ -66,7 +77,8 @@ def scaled_area_by_class(plates: DataFrame, target: Size = TARGET_SIZE) -> DataF
 def mean_box_size(plates: DataFrame) -> DataFrame:
     """Boxes and their mean width and height, per background and class."""
     return (
-        plates.select("background", _box_fields("class", "width", "height"))
+        _narrow(plates, "class", "width", "height")
+        .select("background", F.inline("labels"))
         .groupBy("background", "class")
         .agg(
             F.count("*").alias("n_boxes"),
@@ -84,7 +96,8 @@ def box_area_quantiles(plates: DataFrame, percents: Sequence[int]) -> DataFrame:
     sides = F.struct("width", "height")
     areas = F.percentile_approx(boxes.area(sides), [percent / 100 for percent in percents], 10_000)
     return (
-        plates.select(_box_fields("class", "width", "height"))
+        _narrow(plates, "class", "width", "height")
+        .select(F.inline("labels"))
         .where(boxes.has_area(sides))
         .groupBy("class")
         .agg(F.count("*").alias("n_boxes"), areas.alias("area"))
@@ -102,19 +115,19 @@ def rescaling_faults(
     Setting ``assumed`` beside ``real`` shows what is lost by not measuring the photographs.
     """
     sources = {"assumed": assumed, "real": _real_size()}
-    scaled = {name: boxes.rescale_box(F.col("box"), size, target) for name, size in sources.items()}
 
     def faults(scaling: str) -> Column:
+        scaled = boxes.rescale_box(F.col("box"), sources[scaling], target, boxes.GEOMETRY)
         return F.struct(
             F.lit(scaling).alias("scaling"),
             "background",
             F.count("*").alias("n_boxes"),
-            F.count_if(boxes.is_off_canvas(scaled[scaling], target)).alias("n_off_canvas"),
-            F.count_if(~boxes.has_area(scaled[scaling])).alias("n_collapsed"),
+            F.count_if(boxes.is_off_canvas(scaled, target)).alias("n_off_canvas"),
+            F.count_if(~boxes.has_area(scaled)).alias("n_collapsed"),
         )
 
     return (
-        explode_boxes(plates.where(_has_size()))
+        explode_boxes(_narrow(plates, *boxes.GEOMETRY).where(_has_size()))
         .where(boxes.has_values(F.col("box")))
         .groupBy("background")
         .agg(F.array(*map(faults, sources)).alias("faults"))
@@ -144,8 +157,8 @@ def claimed_keys(plates: DataFrame) -> DataFrame:
         paths.segmentation_keys(paths.stem(F.col("path"))),
         paths.crop_keys(F.col("sample_id"), F.col("labels")),
     )
-    named = plates.withColumn("labels", F.arrays_zip("labels.class", "labels.id"))
-    return latest_versions(named).select("path", F.explode(keys).alias("output_key"))
+    newest = latest_versions(_narrow(plates, "class", "id"))
+    return newest.select("path", F.explode(keys).alias("output_key"))
 
 
 def key_clashes(claims: DataFrame) -> DataFrame:
@@ -171,6 +184,6 @@ def _has_size() -> Column:
     return (F.col("img_w") > 0) & (F.col("img_h") > 0)
 
 
-def _box_fields(*names: str) -> Column:
-    """One row per box with the named fields. Zipping them lets the scan skip all the others."""
-    return F.inline(F.arrays_zip(*(f"labels.{name}" for name in names)))
+def _narrow(plates: DataFrame, *fields: str) -> DataFrame:
+    """Keep only the named fields of each box, in a form that lets the scan skip the others."""
+    return plates.withColumn("labels", F.arrays_zip(*(f"labels.{name}" for name in fields)))

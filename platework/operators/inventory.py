@@ -6,13 +6,10 @@ Source files lie below ``prefix`` and the datasets below ``output_prefix``; both
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platework.errors import NothingToProcessError
 from platework.functions import paths
 
 
-class NothingToProcessError(LookupError):
-    """A work list is empty, which usually means a wrong location or prefix."""
-
-
 def count_annotations(objects: DataFrame, prefix: str) -> DataFrame:
     """One row with ``n_files``, the number of annotations below ``prefix``."""
     return annotation_objects(objects, prefix).agg(F.count("*").alias("n_files"))

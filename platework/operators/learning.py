@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,13 +77,15 @@ def train_forest(
         seed=forest.seed,
     )
     stages = [
-        StringIndexerModel.from_labels(labels, inputCol=label, outputCol="_label"),
         VectorAssembler(inputCols=list(features), outputCol="_features"),
         classifier,
         IndexToString(inputCol="_prediction", outputCol="predicted", labels=labels),
     ]
-    _, *predicting = Pipeline(stages=stages).fit(placed).stages
-    return PipelineModel(predicting)
+    # With under three classes MLlib's model holds on to the session, and cannot be sent to a task
+    # once that session has observed a query. Classes without examples are never predicted.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 3)}}
+    index = (F.array_position(F.lit(labels), F.col(label)) - 1).cast("double")
+    return Pipeline(stages=stages).fit(placed.select(*features, index.alias("_label", metadata=nominal)))
 
 
 def predict(model: PipelineModel | None, table: DataFrame) -> DataFrame:

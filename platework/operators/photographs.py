@@ -22,8 +22,8 @@ def describe(files: DataFrame) -> DataFrame:
 
 
 def resize(
-    files: DataFrame, size: Size = TARGET_SIZE, quality: int = images.JPEG_QUALITY
+    files: DataFrame, size: Size = TARGET_SIZE, quality: int = images.RESIZED_QUALITY
 ) -> DataFrame:
     """The ``path`` of each readable file, with the JPEG stretched to ``size`` as its ``content``."""
-    resized = images.render(F.col("content"), size, quality=quality)["resized"]
+    resized = images.render(F.col("content"), size, resized_quality=quality)["resized"]
     return files.select("path", resized.alias("content")).where(F.col("content").isNotNull())

@@ -34,7 +34,8 @@ class Recipe:
     crops: bool = True
     target_size: Size = TARGET_SIZE
     source_size: Size | None = None
-    quality: int = images.JPEG_QUALITY
+    resized_quality: int = images.RESIZED_QUALITY
+    crop_quality: int = images.CROP_QUALITY
 
     def __post_init__(self) -> None:
         if not (self.segmentation or self.crops):
@@ -96,7 +97,8 @@ def render_samples(samples: DataFrame, recipe: Recipe) -> DataFrame:
         F.when(F.col("obstacle").isNull(), F.col("image")),
         recipe.target_size if recipe.segmentation else None,
         F.col("labels") if recipe.crops else None,
-        recipe.quality,
+        recipe.resized_quality,
+        recipe.crop_quality,
     )
     rendered = samples.withColumn("obstacle", obstacle).withColumn("rendering", rendering)
 

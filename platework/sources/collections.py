@@ -5,13 +5,14 @@ task that decodes them: fetched by name from a folder, or joined from a table.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platework import storage
+from platework.errors import NothingToProcessError
 from platework.functions import paths
 from platework.sources import folders
 from platework.sources.tables import load_table, table_path
@@ -38,11 +39,13 @@ class ImageFolder:
         With ``task_column``, that integer column chooses each sample's partition.
         """
         if task_column:
-            placed = samples.repartitionById(tasks, task_column)
-        else:
-            placed = samples.repartition(tasks, "path")
+            return self.fetch(samples.repartitionById(tasks, task_column))
+        return self.fetch(samples.repartition(tasks, "path"))
+
+    def fetch(self, samples: DataFrame) -> DataFrame:
+        """Add each sample's ``image`` in the task that already has the sample."""
         image = folders.read_file(self.root, paths.sidecar_path(F.col("path")))
-        return placed.withColumn("image", image)
+        return samples.withColumn("image", image)
 
 
 @dataclass(frozen=True)
@@ -84,40 +87,44 @@ class Collection:
     annotation_files: DataFrame
     images: ImageFolder | ImageTable
 
-    def below(self, prefix: str) -> Self:
-        """The part of the collection whose paths start with ``prefix``."""
-        kept = self.annotation_files.where(paths.is_annotation(F.col("path"), prefix))
-        return replace(self, annotation_files=kept)
+    def non_empty(self) -> Self:
+        """The collection itself. Raises ``NothingToProcessError`` if it has no annotation."""
+        if self.annotation_files.isEmpty():
+            raise NothingToProcessError("no annotation was found; check the location and prefix")
+        return self
 
 
-def from_tables(spark: SparkSession, data_dir: str) -> Collection:
-    """A collection packed into the Parquet tables ``annotation_files`` and ``image_files``."""
-    images = ImageTable(load_table(spark, data_dir, IMAGE_TABLE))
-    return Collection(load_files(spark, data_dir, ANNOTATION_TABLE), images)
+def from_tables(spark: SparkSession, data_dir: str, prefix: str = "") -> Collection:
+    """The samples below ``prefix`` in the Parquet tables ``annotation_files`` and ``image_files``."""
+    path = F.col("path")
+    annotations = load_files(spark, data_dir, ANNOTATION_TABLE).where(paths.is_annotation(path, prefix))
+    images = load_table(spark, data_dir, IMAGE_TABLE).where(paths.is_image(path, prefix))
+    return Collection(annotations, ImageTable(images))
 
 
-def from_folder(spark: SparkSession, root: str) -> Collection:
-    """A collection of files at any depth below ``root``, without hidden or empty annotations."""
-    found = folders.scan_files(spark, root, "*" + paths.ANNOTATION_ENDING)
-    return Collection(found.select("path", "content"), ImageFolder(root))
+def from_folder(spark: SparkSession, root: str, prefix: str = "") -> Collection:
+    """The samples below ``prefix`` in a folder of files, without hidden or empty annotations."""
+    found = folders.scan_files(spark, root, "*" + paths.ANNOTATION_ENDING).select("path", "content")
+    return Collection(found.where(paths.is_annotation(F.col("path"), prefix)), ImageFolder(root))
 
 
-def from_inventory(objects: DataFrame, root: str) -> Collection:
-    """A collection whose files below ``root`` are named by the ``object_key`` of a bucket inventory.
+def from_inventory(objects: DataFrame, root: str, prefix: str = "") -> Collection:
+    """The samples below ``prefix`` in a bucket, as named by the ``object_key`` of its inventory.
 
     Nothing is listed, so this suits stores with more files than one machine can keep track of.
     """
-    keys = objects.select(F.col("object_key").alias("path")).where(paths.is_annotation(F.col("path")))
+    path = F.col("object_key")
+    keys = objects.where(paths.is_annotation(path, prefix)).select(path.alias("path"))
     placed = keys.repartition(task_count(keys), "path")
     files = placed.withColumn("content", folders.read_file(root, F.col("path")))
     return Collection(files, ImageFolder(root))
 
 
-def open_collection(spark: SparkSession, location: str) -> Collection:
-    """The collection at ``location``: its two tables if it has them, or else its files."""
+def open_collection(spark: SparkSession, location: str, prefix: str = "") -> Collection:
+    """The samples at ``location``: those in its two tables if it has them, or else its files."""
     if storage.exists(spark, table_path(location, ANNOTATION_TABLE)):
-        return from_tables(spark, location)
-    return from_folder(spark, location)
+        return from_tables(spark, location, prefix)
+    return from_folder(spark, location, prefix)
 
 
 def load_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

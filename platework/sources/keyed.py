@@ -1,8 +1,9 @@
 """A Parquet table with one entry per key that is updated without changing a stored file."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ class KeyedTable:
     location: str
     keys: Sequence[str]
     rewrite_every: int = 16
+    next_number: int | None = None
+
+    def before(self, number: int) -> Self:
+        """The table as it was before update ``number``, which a write to it makes or makes again.
+
+        A stream passes its batch number, so that a repeated batch sees what its first attempt saw
+        and replaces what that attempt wrote.
+        """
+        if number < max(self._updates(), default=0):
+            raise ValueError(f"{self.location} is already past update {number}")
+        return replace(self, next_number=number)
 
     def exists(self) -> bool:
         """Whether any update has been committed."""
@@ -34,46 +46,48 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current entries."""
-        updates = self._updates()
-        if not updates:
-            raise FileNotFoundError(f"no table at {self.location}")
-        return self._entries(updates)
+        return self._entries()
 
-    def put(self, entries: DataFrame, number: int | None = None) -> None:
-        """Insert ``entries``, which have distinct keys, in place of those stored under their keys.
+    def put(self, entries: DataFrame) -> None:
+        """Insert ``entries``, whose keys are distinct, in place of those stored under their keys."""
+        if not self.exists():
+            self._write(entries, _WHOLE)
+        elif self._number() % self.rewrite_every == 0:
+            self._write(self._entries(entries), _WHOLE)
+        else:
+            self._write(entries, _CHANGES)
 
-        The update takes the next number unless one is given. Giving the last number again
-        replaces that update, so a stream can repeat a batch.
-        """
-        updates = self._updates()
-        if number is None:
-            number = max(updates, default=-1) + 1
-        if number < max(updates, default=0):
-            raise ValueError(f"{self.location} is already past update {number}")
-        earlier = {other: name for other, name in updates.items() if other < number}
-        rewrites = not earlier or number % self.rewrite_every == 0
-        if earlier and rewrites:
-            entries = self._entries(earlier, entries)
-        name = updates.get(number, f"{number:012d}-{_WHOLE if rewrites else _CHANGES}")
+    def put_only(self, entries: DataFrame) -> None:
+        """Make ``entries`` the whole table."""
+        self._write(entries, _WHOLE)
+
+    def _write(self, entries: DataFrame, kind: str) -> None:
         writer = entries.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.location}/{name}", mode="overwrite")
+        writer.parquet(f"{self.location}/{self._number():012d}-{kind}", mode="overwrite")
+
+    def _number(self) -> int:
+        if self.next_number is None:
+            return max(self._updates(), default=-1) + 1
+        return self.next_number
 
     def _updates(self) -> dict[int, str]:
         names = storage.finished_folders(self.spark, self.location)
-        return {int(name.partition("-")[0]): name for name in names}
-
-    def _entries(self, updates: dict[int, str], *newest: DataFrame) -> DataFrame:
-        """The last whole table, less the keys that changed since, plus their latest entries."""
-        start = max(number for number, name in updates.items() if name.endswith(_WHOLE))
-        folder = storage.literal(self.location)
-        whole = self.spark.read.parquet(f"{folder}/{updates[start]}")
-        reader = self.spark.read.schema(whole.schema)
-        stored = (reader.parquet(f"{folder}/{updates[number]}") for number in updates if number > start)
-        changes = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate([*stored, *newest])]
+        updates = {int(name.partition("-")[0]): f"{self.location}/{name}" for name in names}
+        updates.pop(self.next_number, None)
+        return updates
+
+    def _entries(self, *unsaved: DataFrame) -> DataFrame:
+        """The last whole table, less the keys that have changed since, plus their latest entries."""
+        folders = [storage.literal(folder) for folder in self._updates().values()]
+        if not folders:
+            raise FileNotFoundError(f"no table at {self.location}")
+        start = max(place for place, folder in enumerate(folders) if folder.endswith(_WHOLE))
+        whole = self.spark.read.parquet(folders[start])
+        changes = [*map(self.spark.read.schema(whole.schema).parquet, folders[start + 1 :]), *unsaved]
         if not changes:
             return whole
-        changed = reduce(DataFrame.unionByName, changes)
-        latest = latest_per_key(changed, self.keys, ["_age"]).drop("_age")
+        numbered = (rows.withColumn("_update", F.lit(place)) for place, rows in enumerate(changes))
+        changed = reduce(DataFrame.unionByName, numbered)
         same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
-        kept = whole.alias("old").join(latest.alias("new"), same_key, "left_anti")
-        return kept.unionByName(latest)
+        kept = whole.alias("old").join(changed.alias("new"), same_key, "left_anti")
+        return kept.unionByName(latest_per_key(changed, self.keys, ["_update"]).drop("_update"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from platework import storage
-from platework.sources.folders import with_relative_path
+from platework.sources.folders import scan_files, with_relative_path
 
+_PATTERN = "*.csv"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -41,9 +42,13 @@ def infer_types(spark: SparkSession, root: str) -> DataFrame:
     """Each header column's ``position``, ``column_name``, ``data_type`` and ``n_values``.
 
     The type is the narrowest of ``int``, ``bigint``, ``double`` and ``string`` that holds every
-    non-empty field of every sheet. A column without values is ``string``.
+    non-empty field of every sheet. A column without values is ``string``. Without
+    sheets there are no columns.
     """
-    names = _scan(spark, root).columns
+    names = _header(spark, root)
+    if not names:
+        columns = "position int, column_name string, data_type string, n_values bigint"
+        return spark.createDataFrame([], columns)
     types = [*_NUMBER_FORMS, "string"]
 
     def summary(place: int, name: str) -> Column:
@@ -62,6 +67,12 @@ def infer_types(spark: SparkSession, root: str) -> DataFrame:
     return records.agg(summaries.alias("summaries")).select(F.inline("summaries"))
 
 
+def _header(spark: SparkSession, root: str) -> list[str]:
+    """The names in one sheet's header. Given the folder, Spark would open a task for every file."""
+    sheet = scan_files(spark, root, _PATTERN).select("path").first()
+    return _scan(spark, f"{root}/{sheet.path}").columns if sheet else []
+
+
 def _read_text(spark: SparkSession, root: str, n_columns: int) -> DataFrame:
     schema = StructType([StructField(_field(place), StringType()) for place in range(n_columns)])
     return with_relative_path(_scan(spark, root, schema), root)
@@ -73,7 +84,7 @@ def _scan(spark: SparkSession, root: str, schema: StructType | None = None) -> D
         schema=schema,
         header=True,
         escape='"',
-        pathGlobFilter="*.csv",
+        pathGlobFilter=_PATTERN,
         recursiveFileLookup=True,
     )
 

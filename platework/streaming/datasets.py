@@ -23,9 +23,10 @@ def prepare_arrivals(
     outcomes to the Parquet table at ``outcomes_path`` before the next begins. A repeated batch
     rewrites the same files and adds no outcome twice. A stream cannot know of later clashes, so
     where output keys coincide one write replaces the other.
+
+    Nothing is shuffled: the work is spread as ``arrivals`` is partitioned.
     """
-    tasks = arrivals.sparkSession.sparkContext.defaultParallelism
-    samples = ImageFolder(image_root).attach(judge_for_writing(arrivals, recipe), tasks)
+    samples = ImageFolder(image_root).fetch(judge_for_writing(arrivals, recipe))
     outcomes = save_samples(render_samples(samples, recipe), output_root, recipe)
     writer = outcomes.writeStream.format("parquet").option("path", outcomes_path)
     return start(writer, checkpoint, every)
