@@ -5,16 +5,17 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from platework import storage
 from platework.errors import NothingToProcessError
 from platework.functions.boxes import TARGET_SIZE, Size
 from platework.jobs import batches, datasets, payloads, reports
-from platework.operators import batching
+from platework.operators import batching, outputs
 from platework.operators.samples import Recipe
 from platework.plans import named_queries
 from platework.session import build_session
-from platework.sources import collections
+from platework.sources.collection import Collection, from_inventory, open_collection
 from platework.sources.tables import save_table
 from platework.streaming.datasets import prepare_arrivals
 from platework.streaming.sources import stream_annotation_folder, stream_uploads
@@ -79,6 +80,16 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     prepare_arrivals(arrivals, *locations, _recipe(options), options.every).awaitTermination()
 
 
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """Open every file that a run's outcomes name, and count the faults of each kind."""
+    outcomes = spark.read.parquet(storage.literal(options.outcomes))
+    faults = outputs.find_faults(outcomes, options.output, options.target_size)
+    if options.save:
+        faults = save_table(faults, options.save)
+    example = F.min("output_key").alias("example")
+    faults.groupBy("finding").agg(F.count("*").alias("n_files"), example).show(truncate=False)
+
+
 def _crop_table(spark: SparkSession, options: Namespace) -> None:
     """Save all crops as one Parquet table partitioned by class."""
     print(payloads.save_crop_table(_collection(spark, options), options.output).count(), "crops")
@@ -98,11 +109,11 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=80)
 
 
-def _collection(spark: SparkSession, options: Namespace) -> collections.Collection:
+def _collection(spark: SparkSession, options: Namespace) -> Collection:
     if options.inventory:
         objects = spark.read.parquet(storage.literal(options.inventory))
-        return collections.from_inventory(objects, options.input, options.prefix).non_empty()
-    return collections.open_collection(spark, options.input, options.prefix).non_empty()
+        return from_inventory(objects, options.input, options.prefix).non_empty()
+    return open_collection(spark, options.input, options.prefix).non_empty()
 
 
 def _recipe(options: Namespace) -> Recipe:
@@ -161,6 +172,12 @@ def _parser() -> ArgumentParser:
     option("--batch-size", type=int, default=batching.BATCH_SIZE)
     option("--every", help="interval such as '1 minute'; default: stop when all has been read")
 
+    option = command("check", _check)
+    option("output", help="where the run wrote its datasets")
+    option("--outcomes", required=True, help="the run's table of outcomes")
+    option("--target-size", type=_size, default=TARGET_SIZE, metavar="WxH")
+    option("--save", metavar="LOCATION", help="replace this Parquet table with all faults")
+
     command("crop-table", _crop_table, places, selection)
 
     option = command("flower-report", _flower_report)

@@ -22,13 +22,13 @@ from pyspark.sql.types import (
 from platework.jvm import call_java
 
 
-def parse_document(content: Column) -> Column:
-    """The variant of bytes that are exactly one JSON value in plain UTF-8; otherwise null.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let a repeated key have its last value. Spark offers this only for a whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    A repeated key has its last value. Spark offers that only as a setting, which this function
-    turns on for the session.
-    """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def parse_document(content: Column) -> Column:
+    """The variant of bytes that are exactly one JSON value in plain UTF-8; otherwise null."""
     # The parser stops after one value, so the text is read as a list that ends in the text's own
     # hash. The hash comes second only if the text was one value with nothing after it.
     seal = F.xxhash64(content).cast("string")

@@ -22,7 +22,7 @@ from platework.operators.batching import (
 from platework.operators.samples import OK, Recipe, plan_samples, render_samples, save_samples
 from platework.scratch import materialize
 from platework.sources import folders
-from platework.sources.collections import Collection
+from platework.sources.collection import Collection
 
 SEGMENTATION_ONLY = Recipe(crops=False)
 

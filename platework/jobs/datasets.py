@@ -14,7 +14,7 @@ from platework.functions.boxes import TARGET_SIZE, Size
 from platework.operators.runs import ERRORS_SHOWN
 from platework.operators.samples import OK, Recipe, plan_samples, render_samples, save_samples
 from platework.scratch import materialize, scratch_path
-from platework.sources.collections import Collection, from_folder, open_collection, task_count
+from platework.sources.collection import Collection, from_folder, open_collection, task_count
 from platework.sources.tables import save_table
 
 logger = logging.getLogger(__name__)

@@ -7,7 +7,7 @@ from platework.functions.images import CROP_QUALITY
 from platework.operators.annotations import read_annotations, validate
 from platework.operators.samples import OK, Recipe, crop_rows, render_samples
 from platework.scratch import materialize
-from platework.sources.collections import Collection, task_count
+from platework.sources.collection import Collection, task_count
 from platework.sources.tables import save_table
 
 

@@ -17,6 +17,7 @@ def read_annotations(files: DataFrame) -> DataFrame:
     A file is parsable if it is one JSON object in plain UTF-8 whose known keys are absent, null or
     of their type; the fields of any other file are null. Absent ``labels`` read as an empty list.
     """
+    documents.allow_repeated_keys(files.sparkSession)
     path, document, annotation = F.col("path"), F.col("document"), F.col("annotation")
     is_object = document.isNotNull() & ~F.is_variant_null(document)
     typed = F.when(is_object & documents.conforms(document, ANNOTATION), document.cast(ANNOTATION))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platework.functions import boxes, paths
 from platework.functions.boxes import ASSUMED_SOURCE_SIZE, TARGET_SIZE, RowSize, Size
 from platework.operators.ranking import latest_per_key
+from platework.scratch import materialize
 
 # Of two uploads of one path, the one that is greater in these columns is the newer.
 VERSION = ("modified_at", "upload_id")
@@ -140,11 +141,10 @@ def mismatches(plates: DataFrame) -> DataFrame:
     declared_count = F.nullif("colonies_number", F.lit(-1))
     declared_classes = F.coalesce("classes", F.array())
     undeclared = F.array_compact(F.array_except("labels.class", declared_classes))
-    box_ids = F.array_compact("labels.id")
     findings = {
         "count": declared_count != F.coalesce(F.array_size("labels.id"), F.lit(0)),
         "undeclared_class": F.array_size(undeclared) > 0,
-        "repeated_box_id": F.array_size(F.array_distinct(box_ids)) < F.array_size(box_ids),
+        "repeated_box_id": _repeats_a_box_id(),
         "sample_id": ~F.col("sample_id").cast("string").eqNullSafe(paths.stem(F.col("path"))),
     }
     found = F.array(*(F.when(applies, finding) for finding, applies in findings.items()))
@@ -153,18 +153,24 @@ def mismatches(plates: DataFrame) -> DataFrame:
 
 def claimed_keys(plates: DataFrame) -> DataFrame:
     """One row of ``path`` and ``output_key`` for each file that a path's newest upload asks for."""
-    keys = F.concat(
-        paths.segmentation_keys(paths.stem(F.col("path"))),
-        paths.crop_keys(F.col("sample_id"), F.col("labels")),
-    )
-    newest = latest_versions(_narrow(plates, "class", "id"))
-    return newest.select("path", F.explode(keys).alias("output_key"))
+    return _claims(latest_versions(_narrow(plates, "class", "id")), F.col("labels"))
 
 
-def key_clashes(claims: DataFrame) -> DataFrame:
-    """Keys claimed more than once, with ``n_claims``, ``n_paths`` and the ``first_path``."""
+def key_clashes(plates: DataFrame) -> DataFrame:
+    """The ``claimed_keys`` that occur more than once: ``n_claims``, ``n_paths`` and ``first_path``.
+
+    Crops can clash only where a sample id comes twice or a plate repeats a box id. Those few
+    samples are found first, so the boxes of all others are never unpacked.
+    """
+    may_clash = (F.count("*") > 1) | F.bool_or(_repeats_a_box_id())
+    suspects = plates.groupBy("sample_id").agg(may_clash.alias("may_clash")).where("may_clash")
+    # Once stored, the suspects are broadcast if they are few, and else their join can be split.
+    newest = latest_versions(_narrow(plates, "class", "id")).join(
+        materialize(suspects, "suspects"), "sample_id", "left"
+    )
     return (
-        claims.groupBy("output_key", "path")
+        _claims(newest, F.when(F.col("may_clash"), F.col("labels")))
+        .groupBy("output_key", "path")
         .agg(F.count("*").alias("n_claims"))
         .groupBy("output_key")
         .agg(
@@ -176,6 +182,19 @@ def key_clashes(claims: DataFrame) -> DataFrame:
     )
 
 
+def _claims(plates: DataFrame, labels: Column) -> DataFrame:
+    keys = F.concat(
+        paths.segmentation_keys(paths.stem(F.col("path"))),
+        paths.crop_keys(F.col("sample_id"), labels),
+    )
+    return plates.select("path", F.explode(keys).alias("output_key"))
+
+
+def _repeats_a_box_id() -> Column:
+    box_ids = F.array_compact("labels.id")
+    return F.array_size(F.array_distinct(box_ids)) < F.array_size(box_ids)
+
+
 def _real_size() -> RowSize:
     return F.col("img_w"), F.col("img_h")
 

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from platework.scratch import materialize
 
+# No user puts more than one part in this many of a partition's share of the links into one place.
+PARTS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class Network:
     """Every link in both directions, partitioned by ``(user_id, part)``.
 
-    A hub is a user with more links than one partition's share. Its links are divided into
+    A hub is a user with enough links to unbalance a partition. Its links are divided into
     ``n_parts`` parts; every other user has only part 0.
     """
 
@@ -48,10 +51,11 @@ def open_network(links: DataFrame) -> Iterator[Network]:
 
     spark = links.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = max(math.ceil(n_arcs / partitions), 1)
-    # Each hub holds over a partition's share of the links, so there are fewer hubs than partitions.
-    found = degrees.where(F.col("degree") > share).collect()
-    part_counts = [(user_id, math.ceil(degree / share) * 2) for user_id, degree in found]
+    part_size = max(math.ceil(n_arcs / (partitions * PARTS_PER_PARTITION)), 1)
+    # A hub has over one part of all links, so however large the network, the hubs number fewer
+    # than PARTS_PER_PARTITION times the partitions.
+    found = degrees.where(F.col("degree") > part_size).collect()
+    part_counts = [(user_id, math.ceil(degree / part_size)) for user_id, degree in found]
     hubs = spark.createDataFrame(part_counts, "user_id bigint, n_parts int") if found else None
 
     part = F.pmod(F.hash("neighbour"), F.col("n_parts"))
@@ -97,8 +101,9 @@ def communities(links: DataFrame, iterations: int) -> DataFrame:
         raise ValueError(f"the number of iterations must not be negative: {iterations}")
     with open_network(links) as network:
         labels = network.degrees.select("user_id", F.col("user_id").alias("community"))
-        for _ in range(iterations):
-            labels = materialize(_vote(network, labels), "labels")
+        for iteration in range(iterations):
+            voted = _vote(network, labels) if iteration else _first_vote(network)
+            labels = materialize(voted, "labels")
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
     # With both sides stored, adaptive execution can split the join of a very large community.
     sized = labels.join(materialize(sizes, "sizes"), "community")
@@ -131,6 +136,12 @@ def _next_level(network: Network, levels: list[DataFrame]) -> DataFrame:
     )
 
 
+def _first_vote(network: Network) -> DataFrame:
+    """While all labels differ, every vote is a tie, so the smallest id in reach wins."""
+    smallest = F.least(F.min("neighbour"), "user_id")
+    return network.arcs.groupBy("user_id").agg(smallest.alias("community"))
+
+
 def _vote(network: Network, labels: DataFrame) -> DataFrame:
     heard = network.send(labels).select(F.col("neighbour").alias("user_id"), "community")
     return (

@@ -25,7 +25,7 @@ class Forest:
     """The shape and seed of a random forest."""
 
     trees: int = 20
-    depth: int = 10
+    depth: int = 8
     seed: int = 42
 
 

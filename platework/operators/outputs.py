@@ -6,8 +6,9 @@ The keys come from the run's outcomes, so a class folder with a billion crops is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platework.functions import images, paths
-from platework.schemas import BOX
+from platework.functions import boxes, images, paths
+from platework.functions.boxes import TARGET_SIZE, Size
+from platework.sources.collection import task_count
 from platework.sources.folders import read_file
 
 # Scaling up can take a value past 32 bits.
@@ -20,12 +21,14 @@ _WRITTEN_ANNOTATION = (
 def describe_files(outcomes: DataFrame, output_root: str) -> DataFrame:
     """Open every file of a run: ``output_key``, ``kind`` and ``n_bytes``, null if it is gone.
 
-    JPEGs have their decoded ``width``, ``height`` and ``mean_grey``; annotations have ``n_boxes``.
+    JPEGs have their decoded ``width``, ``height`` and ``mean_grey``, and annotations their
+    ``labels``. These are null for a file that cannot be read.
     """
-    key, content, measures = F.col("output_key"), F.col("content"), F.col("measures")
+    key, content = F.col("output_key"), F.col("content")
     is_labels = paths.output_kind(key) == "labels"
     return (
-        outcomes.select(F.explode("output_keys").alias("output_key"))
+        _spread(outcomes)
+        .select(F.explode("output_keys").alias("output_key"))
         .withColumn("content", read_file(output_root, key))
         .withColumn("measures", images.measure(F.when(~is_labels, content)))
         .select(
@@ -34,12 +37,33 @@ def describe_files(outcomes: DataFrame, output_root: str) -> DataFrame:
             F.length(content).cast("bigint").alias("n_bytes"),
             "measures.width",
             "measures.height",
-            images.mean_grey(measures).alias("mean_grey"),
-            F.when(is_labels, F.array_size(written_labels(content))).alias("n_boxes"),
+            images.mean_grey(F.col("measures")).alias("mean_grey"),
+            F.when(is_labels, written_labels(content)).alias("labels"),
         )
     )
 
 
+def find_faults(outcomes: DataFrame, output_root: str, size: Size = TARGET_SIZE) -> DataFrame:
+    """Each ``finding`` about an ``output_key`` of a run whose images should have ``size``.
+
+    A file is ``missing``, ``empty`` or ``unreadable``; a resized image has the ``wrong_size``; an
+    annotation has a box that is ``off_canvas`` or has ``collapsed`` to no area.
+    """
+    has_size = (F.col("width") == size[0]) & (F.col("height") == size[1])
+    is_read = F.col("width").isNotNull() | F.col("labels").isNotNull()
+    findings = {
+        "missing": F.col("n_bytes").isNull(),
+        "empty": F.col("n_bytes") == 0,
+        "unreadable": (F.col("n_bytes") > 0) & ~is_read,
+        "wrong_size": (F.col("kind") == "image") & ~has_size,
+        "off_canvas": F.exists("labels", lambda box: boxes.is_off_canvas(box, size)),
+        "collapsed": F.exists("labels", lambda box: ~boxes.has_area(box)),
+    }
+    found = F.array(*(F.when(applies, finding) for finding, applies in findings.items()))
+    files = describe_files(outcomes, output_root)
+    return files.select("output_key", F.explode(F.array_compact(found)).alias("finding"))
+
+
 def written_boxes(outcomes: DataFrame, output_root: str) -> DataFrame:
     """The boxes in a run's written annotations, with ``stem``, ``pos`` and the source's size.
 
@@ -47,21 +71,22 @@ def written_boxes(outcomes: DataFrame, output_root: str) -> DataFrame:
     """
     key = paths.labels_key(F.col("stem"))
     entries = F.posexplode_outer(written_labels(F.col("content"))).alias("place", "box")
+    pos = F.coalesce(F.col("place") + 1, F.lit(0))
     return (
-        outcomes.where(F.array_contains("output_keys", key))
+        _spread(outcomes)
+        .where(F.array_contains("output_keys", key))
         .withColumn("content", read_file(output_root, key))
         .where(F.col("content").isNotNull())
         .select("stem", "img_w", "img_h", entries)
-        .select(
-            "stem",
-            F.coalesce(F.col("place") + 1, F.lit(0)).alias("pos"),
-            "img_w",
-            "img_h",
-            *(F.col("box")[name].alias(name) for name in BOX.names),
-        )
+        .select("stem", pos.alias("pos"), "img_w", "img_h", "box.*")
     )
 
 
 def written_labels(document: Column) -> Column:
     """The boxes of an annotation that this library wrote."""
     return F.from_json(document.cast("string"), _WRITTEN_ANNOTATION)["labels"]
+
+
+def _spread(outcomes: DataFrame) -> DataFrame:
+    """Outcomes are tiny beside the files that they name, so their own size gives too few tasks."""
+    return outcomes.repartition(task_count(outcomes), "path")

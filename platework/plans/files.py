@@ -11,7 +11,7 @@ from platework.functions.boxes import ASSUMED_SOURCE_SIZE
 from platework.operators import annotations, photographs, tables
 from platework.operators.outputs import written_labels
 from platework.schemas import BOX
-from platework.sources.collections import ANNOTATION_TABLE, IMAGE_TABLE, load_files
+from platework.sources.collection import ANNOTATION_TABLE, IMAGE_TABLE, load_files
 
 
 def read_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from platework.jobs.payloads import cut_crops
 from platework.operators import colonies, learning
 from platework.schemas import MEASUREMENTS
 from platework.scratch import materialize
-from platework.sources.collections import from_tables
+from platework.sources.collection import from_tables
 from platework.sources.tables import load_table
 
 HOLD_OUT_EVERY = 5

@@ -191,7 +191,7 @@ ANNOTATION_MISMATCHES_SQL = f"""
 
 def output_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output files that several samples or boxes would write over each other."""
-    return catalogue.key_clashes(catalogue.claimed_keys(_plates(spark, data_dir)))
+    return catalogue.key_clashes(_plates(spark, data_dir))
 
 
 OUTPUT_KEY_CLASHES_SQL = f"""

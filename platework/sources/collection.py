@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from platework import storage
 from platework.errors import NothingToProcessError
 from platework.functions import paths
+from platework.schemas import FILE
 from platework.sources import folders
 from platework.sources.tables import load_table, table_path
 
@@ -64,7 +65,7 @@ class ImageTable:
         """
         wanted = samples.withColumn("image_path", paths.sidecar_path(F.col("path")))
         images = self.files.select(F.col("path").alias("image_path"), F.col("content").alias("image"))
-        if _fills_cluster(images) and self._fits_broadcast(samples):
+        if (task_column or _fills_cluster(images)) and self._fits_broadcast(samples):
             found = images.join(F.broadcast(wanted), "image_path")
             missing = wanted.join(images, "image_path", "left_anti")
             paired = found.unionByName(missing, allowMissingColumns=True)
@@ -104,8 +105,13 @@ def from_tables(spark: SparkSession, data_dir: str, prefix: str = "") -> Collect
 
 def from_folder(spark: SparkSession, root: str, prefix: str = "") -> Collection:
     """The samples below ``prefix`` in a folder of files, without hidden or empty annotations."""
-    found = folders.scan_files(spark, root, "*" + paths.ANNOTATION_ENDING).select("path", "content")
-    return Collection(found.where(paths.is_annotation(F.col("path"), prefix)), ImageFolder(root))
+    subfolder = prefix.rpartition("/")[0]
+    if storage.exists(spark, f"{root}/{subfolder}"):
+        found = folders.scan_files(spark, root, "*" + paths.ANNOTATION_ENDING, subfolder)
+    else:
+        found = spark.createDataFrame([], FILE)
+    annotations = found.select(*FILE.names).where(paths.is_annotation(F.col("path"), prefix))
+    return Collection(annotations, ImageFolder(root))
 
 
 def from_inventory(objects: DataFrame, root: str, prefix: str = "") -> Collection:

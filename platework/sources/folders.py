@@ -15,13 +15,17 @@ from platework.functions import paths
 from platework.jvm import call_java
 
 
-def scan_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def scan_files(
+    spark: SparkSession, root: str, pattern: str = "*", subfolder: str = ""
+) -> DataFrame:
     """Find files by name at any depth: ``path``, ``modified_at``, ``length`` and ``content``.
 
-    Empty files and hidden paths are not found. Files are opened only if ``content`` is used.
+    Only ``subfolder`` of the root is searched. Empty files and hidden paths are not found. Files
+    are opened only if ``content`` is used.
     """
-    reader = spark.read.format("binaryFile")
-    found = reader.load(storage.literal(root), pathGlobFilter=pattern, recursiveFileLookup=True)
+    found = spark.read.format("binaryFile").load(
+        storage.literal(f"{root}/{subfolder}"), pathGlobFilter=pattern, recursiveFileLookup=True
+    )
     return with_relative_path(found, root).withColumnRenamed("modificationTime", "modified_at")
 
 

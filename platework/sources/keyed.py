@@ -1,5 +1,6 @@
 """A Parquet table with one entry per key that is updated without changing a stored file."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -13,6 +14,7 @@ from platework.operators.ranking import latest_per_key
 
 _WHOLE = "whole"
 _CHANGES = "changes"
+_UPDATE_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{_WHOLE}|{_CHANGES})")
 
 
 @dataclass(frozen=True)
@@ -71,19 +73,24 @@ class KeyedTable:
         return self.next_number
 
     def _updates(self) -> dict[int, str]:
-        names = storage.finished_folders(self.spark, self.location)
-        updates = {int(name.partition("-")[0]): f"{self.location}/{name}" for name in names}
-        updates.pop(self.next_number, None)
-        return updates
+        """The committed folders from the last whole table on, by ascending number."""
+        updates = {}
+        for name in storage.names_descending(self.spark, self.location):
+            folder, update = f"{self.location}/{name}", _UPDATE_NAME.fullmatch(name)
+            counts = update and int(update["number"]) != self.next_number
+            if counts and storage.exists(self.spark, f"{folder}/_SUCCESS"):
+                updates[int(update["number"])] = folder
+                if update["kind"] == _WHOLE:
+                    break
+        return dict(sorted(updates.items()))
 
     def _entries(self, *unsaved: DataFrame) -> DataFrame:
-        """The last whole table, less the keys that have changed since, plus their latest entries."""
+        """The last whole table, less the keys that changed since, plus their latest entries."""
         folders = [storage.literal(folder) for folder in self._updates().values()]
         if not folders:
             raise FileNotFoundError(f"no table at {self.location}")
-        start = max(place for place, folder in enumerate(folders) if folder.endswith(_WHOLE))
-        whole = self.spark.read.parquet(folders[start])
-        changes = [*map(self.spark.read.schema(whole.schema).parquet, folders[start + 1 :]), *unsaved]
+        whole = self.spark.read.parquet(folders[0])
+        changes = [*map(self.spark.read.schema(whole.schema).parquet, folders[1:]), *unsaved]
         if not changes:
             return whole
         numbered = (rows.withColumn("_update", F.lit(place)) for place, rows in enumerate(changes))

@@ -1,11 +1,15 @@
 """Whole tables in files, on a disk or in an object store."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platework import storage
 
+# What a table's folder holds: data files, partition folders, and markers of commits.
+_TABLE_ENTRY = re.compile(r"part-.*|.*\.(parquet|orc)|\w+=.*|[._].*", re.DOTALL)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables: one file or a folder of files."""
@@ -20,7 +24,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def save_table(
     table: DataFrame, location: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """Save ``table`` in place of what is at ``location``, and return it as read from there."""
+    """Save ``table`` in place of the table at ``location``, and return it as read from there.
+
+    Spark clears a location that it overwrites, so one that holds other files is refused.
+    """
+    for name in storage.names_descending(table.sparkSession, location):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"{location} is not a table to replace: it holds {name}")
     writer = table.write.format(file_format).partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "static").mode("overwrite").save(location)
     reader = table.sparkSession.read.format(file_format).schema(table.schema)

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,11 +34,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def finished_folders(spark: SparkSession, location: str) -> list[str]:
-    """Sorted names of the folders in ``location`` into which a Spark job has committed."""
-    file_system, pattern = _resolve(spark, f"{literal(location)}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def names_descending(spark: SparkSession, location: str) -> Iterator[str]:
+    """The names in the folder at ``location`` from last to first, or that of the file there."""
+    file_system, path = _resolve(spark, location)
+    pattern = literal(location) if file_system.isFile(path) else f"{literal(location)}/*"
+    for entry in reversed(file_system.globStatus(_resolve(spark, pattern)[1]) or []):
+        yield entry.getPath().getName()
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:

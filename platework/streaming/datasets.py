@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from platework.operators.samples import Recipe, judge_for_writing, render_samples, save_samples
-from platework.sources.collections import ImageFolder
+from platework.sources.collection import ImageFolder
 from platework.streaming.sinks import start
 
 

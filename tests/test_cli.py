@@ -53,6 +53,13 @@ def test_a_malformed_size_is_refused(run):
         run("prepare @in @out --outcomes @outcomes --target-size 0x5")
 
 
+def test_check_names_a_lost_file(run, tmp_path, capsys):
+    run("prepare @in @out --outcomes @outcomes")
+    (tmp_path / "out/crops/round/1_1.jpg").unlink()
+    run("check @out --outcomes @outcomes --save @faults")
+    assert "|missing|1      |crops/round/1_1.jpg|" in capsys.readouterr().out
+
+
 def test_crop_table(run, capsys):
     run("crop-table @in @crops")
     assert capsys.readouterr().out == "1 crops\n"

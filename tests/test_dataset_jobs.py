@@ -11,8 +11,13 @@ from platework.errors import NothingToProcessError
 from platework.jobs import batches, datasets, payloads
 from platework.operators import outputs
 from platework.operators.samples import Recipe
-from platework.sources import collections
-from platework.sources.collections import Collection, ImageTable
+from platework.sources.collection import (
+    Collection,
+    ImageTable,
+    from_folder,
+    from_inventory,
+    from_tables,
+)
 from platework.sources.tables import load_table
 from tests.support.brute_force import is_hidden, load_samples, statuses, successes
 from tests.support.compare import keyed, read_rows, read_tree, write_tree
@@ -82,9 +87,14 @@ def test_folder(spark, tree, samples, pictures, tmp_path, scheme):
     assert_prepared(report, output, found, pictures)
 
 
+def test_a_prefix_may_end_inside_a_name(spark, tree):
+    found = from_folder(spark, tree, "plates/a/copy").annotation_files.select("path").collect()
+    assert sorted(found) == [("plates/a/copy 1.json",), ("plates/a/copy 2.json",)]
+
+
 def test_inventory_reaches_hidden_and_empty_files(spark, tree, samples, pictures, tmp_path):
     objects = spark.createDataFrame([(key,) for key in read_tree(tree)], "object_key string")
-    report = datasets.prepare_collection(collections.from_inventory(objects, tree), str(tmp_path), BOTH)
+    report = datasets.prepare_collection(from_inventory(objects, tree), str(tmp_path), BOTH)
     assert_prepared(report, tmp_path, samples, pictures)
 
 
@@ -118,18 +128,44 @@ def test_a_class_too_long_for_a_folder_fails_only_its_sample(spark, tidy, tmp_pa
     assert len(read_tree(tmp_path / "out")) == 33
 
 
-def test_reading_back_notices_lost_and_damaged_files(spark, tidy, tmp_path):
+def test_reading_back_finds_lost_and_damaged_files(spark, tidy, tmp_path):
     output = tmp_path / "out"
-    report = datasets.prepare_folder(spark, str(tidy), str(output), BOTH)
+    outcomes = datasets.prepare_folder(spark, str(tidy), str(output), BOTH).outcomes
+    assert outputs.find_faults(outcomes, str(output), SMALL).collect() == []
+
+    written = read_tree(output)
+    # Damage made up for the test.
+    damage = {
+        "crops/class 2/2_1.jpg": (b"", "empty"),
+        "segmentation/images/04.jpg": (written["segmentation/images/04.jpg"][:-9], "unreadable"),
+        "segmentation/images/05.jpg": (written["crops/class 5/5_1.jpg"], "wrong_size"),
+        "segmentation/labels/06.json": (written["segmentation/labels/06.json"][:-9], "unreadable"),
+        "segmentation/labels/07.json": (annotation(7, box(x=44)), "off_canvas"),
+        "segmentation/labels/08.json": (annotation(8, box(x=43), box(height=0)), "collapsed"),
+    }
+    write_tree(output, {key: content for key, (content, _) in damage.items()})
     (output / "crops/class 3/3_1.jpg").unlink()
-    (output / "segmentation/images/04.jpg").write_bytes(b"\xff\xd8")
-    files = outputs.describe_files(report.outcomes, str(output))
-    faulty = files.where("width IS NULL AND n_boxes IS NULL").select("output_key", "n_bytes")
-    assert dict(faulty.collect()) == {"crops/class 3/3_1.jpg": None, "segmentation/images/04.jpg": 2}
+    expected = [(key, finding) for key, (_, finding) in damage.items()]
+    found = outputs.find_faults(outcomes, str(output), SMALL).collect()
+    assert sorted(found) == sorted([*expected, ("crops/class 3/3_1.jpg", "missing")])
+
+
+def test_outcomes_do_not_replace_a_folder_of_other_files(spark, tidy, tmp_path):
+    before = read_tree(tidy)
+    with pytest.raises(FileExistsError):
+        datasets.prepare_folder(spark, str(tidy), str(tmp_path / "out"), BOTH, str(tidy))
+    assert read_tree(tidy) == before
+
+
+def test_inventory_keys_without_a_file_fail_only_themselves(spark, tidy, tmp_path):
+    keys = ["01.json", "gone.json", "../in/02.json", "a//b.json"]
+    objects = spark.createDataFrame([(key,) for key in keys], "object_key string")
+    report = datasets.prepare_collection(from_inventory(objects, str(tidy)), str(tmp_path / "out"))
+    assert (report.planned, report.succeeded) == (4, 1)
 
 
 def test_batches_and_splits_write_what_one_pass_writes(spark, odd_dir, tmp_path):
-    collection = collections.from_tables(spark, odd_dir)
+    collection = from_tables(spark, odd_dir)
     whole, batched, split = (str(tmp_path / name) for name in ("whole", "batched", "split"))
     expected = sorted(datasets.prepare_collection(collection, whole, SEGMENTATION).outcomes.collect())
 
@@ -149,7 +185,7 @@ def test_batches_and_splits_write_what_one_pass_writes(spark, odd_dir, tmp_path)
 
 def test_a_stopped_run_keeps_its_finished_batches_and_a_restart_skips_them(spark, tidy, tmp_path):
     def run(name):
-        collection = collections.from_folder(spark, str(tidy))
+        collection = from_folder(spark, str(tidy))
         output, ledger = str(tmp_path / name), str(tmp_path / f"{name}-ledger")
         return batches.prepare_in_batches(collection, output, ledger, 1, BOTH)
 
@@ -174,7 +210,7 @@ def test_only_a_batch_whose_annotation_changed_runs_again(spark, tidy, tmp_path)
     def rewritten():
         for image in tmp_path.glob("out/segmentation/images/*"):
             os.utime(image, (0, 0))
-        collection = collections.from_folder(spark, str(tidy))
+        collection = from_folder(spark, str(tidy))
         output, ledger = str(tmp_path / "out"), str(tmp_path / "ledger")
         assert batches.prepare_in_batches(collection, output, ledger, 5, SEGMENTATION).succeeded == 12
         images = tmp_path.glob("out/segmentation/images/*")
@@ -188,7 +224,7 @@ def test_only_a_batch_whose_annotation_changed_runs_again(spark, tidy, tmp_path)
 
 @pytest.mark.parametrize("crops", [True, False])
 def test_payloads_hold_what_the_files_hold(spark, tidy, tmp_path, crops):
-    collection, recipe = collections.from_folder(spark, str(tidy)), Recipe(crops=crops)
+    collection, recipe = from_folder(spark, str(tidy)), Recipe(crops=crops)
     datasets.prepare_collection(collection, str(tmp_path / "out"), recipe)
     written = read_tree(tmp_path / "out")
     payload = keyed(payloads.encode_payloads(collection, recipe))["05.json"]
@@ -204,8 +240,8 @@ def test_payloads_hold_what_the_files_hold(spark, tidy, tmp_path, crops):
 
 def test_the_crop_table_has_a_folder_per_class_and_a_rerun_replaces_it(spark, tidy, tmp_path):
     table = tmp_path / "crops"
-    payloads.save_crop_table(collections.from_folder(spark, str(tidy)), str(table))
-    stored = payloads.save_crop_table(collections.from_folder(spark, str(tidy), "1"), str(table))
+    payloads.save_crop_table(from_folder(spark, str(tidy)), str(table))
+    stored = payloads.save_crop_table(from_folder(spark, str(tidy), "1"), str(table))
     assert sorted(row.path for row in stored.collect()) == ["10.json", "11.json"]
     assert sorted(path.name for path in table.glob("class=*")) == ["class=class 10", "class=class 11"]
 

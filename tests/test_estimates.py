@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from platework.operators import learning
 from platework.operators.sales import products_per_shop
 from platework.plans import models, plates, sales
-from platework.schemas import MEASUREMENTS
 from platework.sources.tables import load_table
 from tests.support.brute_force import load_samples, successes
 from tests.support.compare import keyed, read_rows

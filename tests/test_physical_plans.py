@@ -9,7 +9,7 @@ from platework.operators import inventory
 from platework.operators.samples import Recipe, judge_for_writing, render_samples, save_samples
 from platework.plans import files, flowers, plates, runs, sales, store
 from platework.scratch import materialize
-from platework.sources.collections import ImageFolder, ImageTable
+from platework.sources.collection import ImageFolder, ImageTable
 from platework.sources.tables import load_table
 from tests.support.compare import final_plan, settings
 
@@ -117,7 +117,8 @@ def test_photographs_bucketed_by_path_are_not_shuffled(spark, samples, wide_imag
 def test_a_stem_shared_by_most_samples_is_joined_in_several_tasks(spark):
     name = F.when(F.col("id") % 4 > 0, "shared").otherwise(F.col("id").cast("string"))
     keys = [F.format_string(f"plates/%d/%s{ending}", "id", name) for ending in (".json", ".jpg")]
-    keys += [F.format_string(f"output/segmentation/{key}", "id") for key in ("images/%d.jpg", "labels/%d.json")]
+    for output in ("images/%d.jpg", "labels/%d.json"):
+        keys.append(F.format_string(f"output/segmentation/{output}", "id"))
     objects = spark.range(20_000).select(
         F.explode(F.array(*keys)).alias("object_key"),
         F.lit(1).alias("size_bytes"),

@@ -156,6 +156,17 @@ def test_build_classification_dataset(spark, data_dir, samples):
     }
 
 
+def test_check_written_datasets(spark, data_dir, samples):
+    expected = set()
+    for sample in successes(samples, lambda sample: sample.all_keys):
+        for _, _, x, y, width, height in map(dict.values, sample.scaled()):
+            if min(x, y) < 0 or max(x + width, y + height) > 1024:
+                expected.add((sample.segmentation_keys[1], "off_canvas"))
+            if width * height == 0:
+                expected.add((sample.segmentation_keys[1], "collapsed"))
+    assert keyed(datasets.check_written_datasets(spark, data_dir), 2).keys() == expected
+
+
 def test_crop_table_by_class(spark, data_dir, samples):
     expected = {}
     for sample in successes(samples):
