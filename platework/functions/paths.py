@@ -67,6 +67,11 @@ def sidecar_path(path: Column) -> Column:
     return F.when(path.endswith(ANNOTATION_ENDING), image)
 
 
+def annotation_path(image_path: Column) -> Column:
+    """The path of the annotation beside an image."""
+    return F.concat(without_ending(image_path, IMAGE_ENDING), F.lit(ANNOTATION_ENDING))
+
+
 def image_key(sample_stem: Column) -> Column:
     """Where a sample's resized image goes."""
     return F.concat(F.lit(IMAGES_FOLDER), sample_stem, F.lit(IMAGE_ENDING))
@@ -77,6 +82,16 @@ def labels_key(sample_stem: Column) -> Column:
     return F.concat(F.lit(LABELS_FOLDER), sample_stem, F.lit(ANNOTATION_ENDING))
 
 
+def segmented_stem(key: Column) -> Column:
+    """The stem whose ``image_key`` or ``labels_key`` this is, or null for any other key."""
+
+    def between(start: str, ending: str) -> Column:
+        inner = F.substr(key, F.lit(len(start) + 1), F.length(key) - len(start + ending))
+        return F.when(key.startswith(start) & key.endswith(ending), inner)
+
+    return F.coalesce(between(IMAGES_FOLDER, IMAGE_ENDING), between(LABELS_FOLDER, ANNOTATION_ENDING))
+
+
 def crop_key(sample_id: Column, box: Column) -> Column:
     """``crops/<class>/<sample_id>_<id>.jpg``, or null if one of the three is null."""
     name = F.concat(sample_id.cast("string"), F.lit("_"), box["id"].cast("string"))

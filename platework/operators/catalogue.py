@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from platework.functions import boxes, paths
 from platework.functions.boxes import ASSUMED_SOURCE_SIZE, TARGET_SIZE, RowSize, Size
+from platework.operators.joins import look_up
 from platework.operators.ranking import latest_per_key
-from platework.scratch import materialize
 
 # Of two uploads of one path, the one that is greater in these columns is the newer.
 VERSION = ("modified_at", "upload_id")
@@ -164,10 +164,7 @@ def key_clashes(plates: DataFrame) -> DataFrame:
     """
     may_clash = (F.count("*") > 1) | F.bool_or(_repeats_a_box_id())
     suspects = plates.groupBy("sample_id").agg(may_clash.alias("may_clash")).where("may_clash")
-    # Once stored, the suspects are broadcast if they are few, and else their join can be split.
-    newest = latest_versions(_narrow(plates, "class", "id")).join(
-        materialize(suspects, "suspects"), "sample_id", "left"
-    )
+    newest = look_up(latest_versions(_narrow(plates, "class", "id")), suspects, "sample_id")
     return (
         _claims(newest, F.when(F.col("may_clash"), F.col("labels")))
         .groupBy("output_key", "path")

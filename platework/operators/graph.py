@@ -7,23 +7,32 @@ pass values from users to their neighbours, step by step, over links that are sh
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from platework.operators.joins import look_up
 from platework.scratch import materialize
 
-# No user puts more than one part in this many of a partition's share of the links into one place.
+# A partition's links take some tens of megabytes, and no user puts over an eighth of them in one part.
+ARCS_PER_PARTITION = 4_000_000
 PARTS_PER_PARTITION = 8
 
+# Most rows of values, a few numbers each, that are copied to every executor instead of being shuffled.
+BROADCAST_ROWS = 100_000
+
+# A search that goes on past this depth is following thin chains, and stops reading the links behind it.
+HOPS_BEFORE_PRUNING = 12
+
 
 @dataclass(frozen=True)
 class Network:
-    """Every link in both directions, partitioned by ``(user_id, part)``.
+    """Every link as two arcs from a ``user_id`` to a ``neighbour``, partitioned by ``(user_id, part)``.
 
-    A hub is a user with enough links to unbalance a partition. Its links are divided into
+    A hub is a user with enough links to unbalance a partition. Its arcs are divided into
     ``n_parts`` parts; every other user has only part 0.
     """
 
@@ -31,11 +40,19 @@ class Network:
     degrees: DataFrame
     hubs: DataFrame | None
 
-    def send(self, values: DataFrame) -> DataFrame:
-        """Repeat each row of ``values`` for every ``neighbour`` of its ``user_id``."""
+    def send(self, values: DataFrame, n_rows: int) -> DataFrame:
+        """Repeat each of the ``n_rows`` rows of ``values`` for every ``neighbour`` of its ``user_id``."""
+        strategy = "broadcast" if n_rows <= BROADCAST_ROWS else "merge"
+        return self._to_all_parts(values).hint(strategy).join(self.arcs, ["user_id", "part"]).drop("part")
+
+    def without_arcs_from(self, users: DataFrame) -> Self:
+        """The network in which these users have nobody to send to."""
+        remaining = self.arcs.join(self._to_all_parts(users), ["user_id", "part"], "left_anti")
+        return replace(self, arcs=materialize(remaining, "arcs"))
+
+    def _to_all_parts(self, rows: DataFrame) -> DataFrame:
         parts = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
-        addressed = _with_part_counts(values, self.hubs).withColumn("part", parts)
-        return addressed.join(self.arcs, ["user_id", "part"]).drop("part", "n_parts")
+        return _with_part_counts(rows, self.hubs).withColumn("part", parts).drop("n_parts")
 
 
 @contextmanager
@@ -49,14 +66,12 @@ def open_network(links: DataFrame) -> Iterator[Network]:
     arcs, n_arcs = _save_counted(links.where(a != b).select(F.inline(both_ways)).distinct(), "arcs")
     degrees = arcs.groupBy("user_id").agg(F.count("*").alias("degree"))
 
-    spark = links.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, math.ceil(n_arcs / ARCS_PER_PARTITION))
     part_size = max(math.ceil(n_arcs / (partitions * PARTS_PER_PARTITION)), 1)
-    # A hub has over one part of all links, so however large the network, the hubs number fewer
-    # than PARTS_PER_PARTITION times the partitions.
-    found = degrees.where(F.col("degree") > part_size).collect()
-    part_counts = [(user_id, math.ceil(degree / part_size)) for user_id, degree in found]
-    hubs = spark.createDataFrame(part_counts, "user_id bigint, n_parts int") if found else None
+    n_parts = F.ceil(F.col("degree") / part_size).cast("int").alias("n_parts")
+    large, n_hubs = _save_counted(degrees.select("user_id", n_parts).where("n_parts > 1"), "hubs")
+    hubs = large if n_hubs else None
 
     part = F.pmod(F.hash("neighbour"), F.col("n_parts"))
     divided = _with_part_counts(arcs, hubs).select("user_id", part.alias("part"), "neighbour")
@@ -82,13 +97,17 @@ def shortest_paths(links: DataFrame, n_landmarks: int) -> DataFrame:
             F.lit(0).alias("hops"),
             F.lit(None).cast("bigint").alias("next_user"),
         )
-        levels = []
+        levels, next_pruning = [], HOPS_BEFORE_PRUNING
         while True:
             frontier, n_reached = _save_counted(level, "level")
-            levels.append(frontier)
             if n_reached == 0:
-                return reduce(DataFrame.unionByName, levels)
-            level = _next_level(network, levels)
+                return reduce(DataFrame.unionByName, levels, frontier)
+            if len(levels) == next_pruning:
+                reached = reduce(DataFrame.unionByName, levels).groupBy("user_id").count()
+                network = network.without_arcs_from(reached.where(F.col("count") == n_landmarks))
+                next_pruning *= 2
+            levels.append(frontier)
+            level = _next_level(network.send(frontier, n_reached), levels[-2:])
 
 
 def communities(links: DataFrame, iterations: int) -> DataFrame:
@@ -100,29 +119,29 @@ def communities(links: DataFrame, iterations: int) -> DataFrame:
     if iterations < 0:
         raise ValueError(f"the number of iterations must not be negative: {iterations}")
     with open_network(links) as network:
-        labels = network.degrees.select("user_id", F.col("user_id").alias("community"))
-        for iteration in range(iterations):
-            voted = _vote(network, labels) if iteration else _first_vote(network)
-            labels = materialize(voted, "labels")
+        # While all labels differ every vote is a tie, so the first iteration takes the smallest id in reach.
+        first = F.least(F.min("neighbour"), "user_id") if iterations else F.col("user_id")
+        voted = network.arcs.groupBy("user_id").agg(first.alias("community"))
+        labels, n_users = _save_counted(voted, "labels")
+        for _ in range(1, iterations):
+            labels = materialize(_vote(network.send(labels, n_users), labels), "labels")
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
-    # With both sides stored, adaptive execution can split the join of a very large community.
-    sized = labels.join(materialize(sizes, "sizes"), "community")
-    return sized.select("user_id", "community", "community_size")
+    return look_up(labels, sizes, "community").select("user_id", "community", "community_size")
 
 
-def _next_level(network: Network, levels: list[DataFrame]) -> DataFrame:
-    """The users one hop beyond the last level.
+def _next_level(sent: DataFrame, last_levels: list[DataFrame]) -> DataFrame:
+    """The users one hop beyond the frontier, from the rows that it has ``sent``.
 
     Links run both ways, so a neighbour of the frontier is new unless it is in one of the last two
     levels. Earlier levels are never read again.
     """
-    offers = network.send(levels[-1]).select(
+    offers = sent.select(
         F.col("neighbour").alias("user_id"),
         "landmark",
         (F.col("hops") + 1).alias("hops"),
         F.col("user_id").alias("next_user"),
     )
-    known = [level.withColumn("known", F.lit(True)) for level in levels[-2:]]
+    known = [level.withColumn("known", F.lit(True)) for level in last_levels]
     return (
         reduce(DataFrame.unionByName, known, offers.withColumn("known", F.lit(False)))
         .groupBy("user_id", "landmark")
@@ -136,14 +155,8 @@ def _next_level(network: Network, levels: list[DataFrame]) -> DataFrame:
     )
 
 
-def _first_vote(network: Network) -> DataFrame:
-    """While all labels differ, every vote is a tie, so the smallest id in reach wins."""
-    smallest = F.least(F.min("neighbour"), "user_id")
-    return network.arcs.groupBy("user_id").agg(smallest.alias("community"))
-
-
-def _vote(network: Network, labels: DataFrame) -> DataFrame:
-    heard = network.send(labels).select(F.col("neighbour").alias("user_id"), "community")
+def _vote(sent: DataFrame, labels: DataFrame) -> DataFrame:
+    heard = sent.select(F.col("neighbour").alias("user_id"), "community")
     return (
         heard.unionByName(labels)
         .groupBy("user_id", "community")
@@ -156,6 +169,7 @@ def _vote(network: Network, labels: DataFrame) -> DataFrame:
 def _with_part_counts(rows: DataFrame, hubs: DataFrame | None) -> DataFrame:
     if hubs is None:
         return rows.withColumn("n_parts", F.lit(1))
+    # A hub has more arcs than one part, so there are fewer hubs than parts: eight per partition.
     return rows.join(F.broadcast(hubs), "user_id", "left").fillna({"n_parts": 1})
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from platework.errors import NothingToProcessError
 from platework.functions import paths
+from platework.operators.joins import look_up
 
 
 def count_annotations(objects: DataFrame, prefix: str) -> DataFrame:
@@ -29,33 +30,55 @@ def work_list(objects: DataFrame, prefix: str, ending: str = paths.ANNOTATION_EN
     return matches.select(key, paths.without_prefix(key, prefix).alias("relative_key"))
 
 
+def match_sidecars(objects: DataFrame, prefix: str) -> DataFrame:
+    """One row per sample below ``prefix`` that has an annotation, an image or both.
+
+    Gives ``annotation_key`` and ``image_key``, the files' times ``annotation_at`` and ``image_at``,
+    null for a file that is not there, and ``image_bytes``. Grouping by the image's key reads the
+    listing once, where a join would read it twice, and works on a stream as well.
+    """
+    key, time = F.col("object_key"), F.col("modified_at")
+    is_annotation, is_image = paths.is_annotation(key, prefix), paths.is_image(key, prefix)
+    return (
+        objects.where(is_annotation | is_image)
+        .groupBy(F.coalesce(paths.sidecar_path(key), key).alias("image_key"))
+        .agg(
+            F.max(F.when(is_annotation, time)).alias("annotation_at"),
+            F.max(F.when(is_image, time)).alias("image_at"),
+            F.max(F.when(is_image, F.col("size_bytes"))).alias("image_bytes"),
+        )
+        .withColumn("annotation_key", paths.annotation_path(F.col("image_key")))
+    )
+
+
 def pair_sidecars(objects: DataFrame, prefix: str) -> DataFrame:
-    """Annotations with their image: both keys, ``stem``, ``image_bytes`` and ``changed_at``.
+    """The samples that have both files: their keys, ``stem``, ``image_bytes``, ``ready_at`` and ``gap_us``.
 
-    ``changed_at`` is the later of the two files' times.
+    ``ready_at`` is the later of the files' times, and ``gap_us`` the image's minus the annotation's.
     """
     return (
-        _annotations(objects, prefix)
-        .join(_images(objects, prefix), "image_key")
+        match_sidecars(objects, prefix)
+        .dropna(subset=["annotation_at", "image_at"])
         .select(
             "annotation_key",
             "image_key",
             paths.stem(F.col("annotation_key")).alias("stem"),
             "image_bytes",
-            F.greatest("annotation_at", "image_at").alias("changed_at"),
+            F.greatest("annotation_at", "image_at").alias("ready_at"),
+            (F.unix_micros("image_at") - F.unix_micros("annotation_at")).alias("gap_us"),
         )
     )
 
 
 def missing_images(objects: DataFrame, prefix: str) -> DataFrame:
     """Annotations without an image: ``annotation_key`` and ``expected_image_key``."""
-    unpaired = _annotations(objects, prefix).join(_images(objects, prefix), "image_key", "left_anti")
+    unpaired = match_sidecars(objects, prefix).where(F.col("image_at").isNull())
     return unpaired.select("annotation_key", F.col("image_key").alias("expected_image_key"))
 
 
 def orphan_images(objects: DataFrame, prefix: str) -> DataFrame:
     """Images that no run will use, for lack of an annotation: ``image_key`` and ``image_bytes``."""
-    unpaired = _images(objects, prefix).join(_annotations(objects, prefix), "image_key", "left_anti")
+    unpaired = match_sidecars(objects, prefix).where(F.col("annotation_at").isNull())
     return unpaired.select("image_key", "image_bytes")
 
 
@@ -65,27 +88,23 @@ def pending_samples(objects: DataFrame, prefix: str, output_prefix: str) -> Data
     A sample is judged by its two segmentation files, which a run writes last. An empty output
     counts as absent, and one older than either source file as stale.
     """
-    samples = pair_sidecars(objects, prefix)
-    # Each output is joined straight from the listing, a shape in which adaptive execution can
-    # split a stem that very many samples share.
-    for written_at, folder, key_of in (
-        ("resized_at", paths.IMAGES_FOLDER, paths.image_key),
-        ("labels_at", paths.LABELS_FOLDER, paths.labels_key),
-    ):
-        outputs = objects.where(
-            F.col("object_key").startswith(output_prefix + folder) & (F.col("size_bytes") > 0)
-        ).select("object_key", F.col("modified_at").alias(written_at))
-        expected = F.concat(F.lit(output_prefix), key_of(F.col("stem")))
-        samples = samples.withColumn("object_key", expected).join(outputs, "object_key", "left")
-
-    resized_at, labels_at = F.col("resized_at"), F.col("labels_at")
+    key = F.col("object_key")
+    stem = paths.segmented_stem(paths.without_prefix(key, output_prefix))
+    written = (
+        objects.where(key.startswith(output_prefix + paths.SEGMENTATION_FOLDER) & (F.col("size_bytes") > 0))
+        .groupBy(stem.alias("stem"))
+        .agg(F.count("*").alias("n_written"), F.min("modified_at").alias("written_at"))
+    )
     reason = (
-        F.when(resized_at.isNull() & labels_at.isNull(), "new")
-        .when(resized_at.isNull() | labels_at.isNull(), "unfinished")
-        .when(F.least(resized_at, labels_at) < F.col("changed_at"), "stale")
+        F.when(F.col("n_written").isNull(), "new")
+        .when(F.col("n_written") == 1, "unfinished")
+        .when(F.col("written_at") < F.col("ready_at"), "stale")
+    )
+    return (
+        look_up(pair_sidecars(objects, prefix), written, "stem")
+        .select("annotation_key", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
-    judged = samples.select("annotation_key", reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
 
 
 def verify_outputs(objects: DataFrame, expected: DataFrame, output_prefix: str) -> DataFrame:
@@ -144,19 +163,3 @@ def dataset_storage(objects: DataFrame, prefix: str, output_prefix: str) -> Data
     return at_most_four.select(F.inline("datasets"), "source_bytes").select(
         *totals.columns, F.try_divide("total_bytes", "source_bytes").alias("ratio_to_source")
     )
-
-
-def _annotations(objects: DataFrame, prefix: str) -> DataFrame:
-    return annotation_objects(objects, prefix).select(
-        F.col("object_key").alias("annotation_key"),
-        paths.sidecar_path(F.col("object_key")).alias("image_key"),
-        F.col("modified_at").alias("annotation_at"),
-    )
-
-
-def _images(objects: DataFrame, prefix: str) -> DataFrame:
-    return objects.where(paths.is_image(F.col("object_key"), prefix)).select(
-        F.col("object_key").alias("image_key"),
-        F.col("size_bytes").alias("image_bytes"),
-        F.col("modified_at").alias("image_at"),
-    )

@@ -49,7 +49,7 @@ def samples_to_retry(log: DataFrame) -> DataFrame:
     failed_at, succeeded_at = F.max("failed_at"), F.max("succeeded_at")
     return (
         _outcomes(log.where(F.col("logged_at").isNotNull()))
-        .groupBy("stem", "run_id")
+        .groupBy("stem", F.when(F.col("failed"), F.col("run_id")).alias("failed_run"))
         .agg(
             F.max(F.when(F.col("failed"), F.col("logged_at"))).alias("failed_at"),
             F.max(F.when(~F.col("failed"), F.col("logged_at"))).alias("succeeded_at"),

@@ -38,7 +38,8 @@ LIST_ANNOTATION_KEYS_SQL = f"""
 
 def pair_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each annotation with the image of the same folder and stem."""
-    return inventory.pair_sidecars(_objects(spark, data_dir), SOURCE_PREFIX).drop("changed_at")
+    pairs = inventory.pair_sidecars(_objects(spark, data_dir), SOURCE_PREFIX)
+    return pairs.select("annotation_key", "image_key", "stem", "image_bytes")
 
 
 PAIR_SIDECARS_SQL = f"""

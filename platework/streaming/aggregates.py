@@ -7,7 +7,8 @@ keys. Give large streams the RocksDB state store, as ``session.build_session`` d
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platework.functions import paths, status
+from platework.functions import status
+from platework.operators.inventory import pair_sidecars
 
 PERIOD = "10 minutes"
 
@@ -15,29 +16,9 @@ PERIOD = "10 minutes"
 def ready_pairs(uploads: DataFrame, prefix: str) -> DataFrame:
     """Each ``annotation_key`` in a stream of store objects, once its ``image_key`` has come too.
 
-    ``ready_at`` is the later of their times, and ``gap_us`` the image's minus the annotation's.
-    One small state entry per sample replaces a stream join, which would keep both sides' rows.
+    The state is one small entry per sample, in which a file waits for its partner without a time limit.
     """
-    key, time = F.col("object_key"), F.col("modified_at")
-    is_annotation, is_image = paths.is_annotation(key, prefix), paths.is_image(key, prefix)
-    annotation_key = F.concat(
-        paths.without_ending(F.col("image_key"), paths.IMAGE_ENDING), F.lit(paths.ANNOTATION_ENDING)
-    )
-    return (
-        uploads.where(is_annotation | is_image)
-        .groupBy(F.coalesce(paths.sidecar_path(key), key).alias("image_key"))
-        .agg(
-            F.max(F.when(is_annotation, time)).alias("annotation_at"),
-            F.max(F.when(is_image, time)).alias("image_at"),
-        )
-        .dropna()
-        .select(
-            annotation_key.alias("annotation_key"),
-            "image_key",
-            F.greatest("annotation_at", "image_at").alias("ready_at"),
-            (F.unix_micros("image_at") - F.unix_micros("annotation_at")).alias("gap_us"),
-        )
-    )
+    return pair_sidecars(uploads, prefix).select("annotation_key", "image_key", "ready_at", "gap_us")
 
 
 def run_progress(log: DataFrame, period: str = PERIOD) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from platework.operators import graph
 from platework.plans import network
-from tests.support.compare import assert_equals_sql, keyed, settings
+from tests.support.compare import assert_equals_sql, final_plan, keyed, settings
 
 
 def links(spark, pairs):
@@ -14,18 +14,27 @@ def links(spark, pairs):
 def test_the_links_of_a_hub_are_spread_over_partitions(spark):
     star = spark.range(1, 4001).select(F.lit(0).cast("bigint").alias("user_a"), F.col("id").alias("user_b"))
     with graph.open_network(star) as opened:
-        reached = opened.send(spark.range(1).withColumnRenamed("id", "user_id"))
+        reached = opened.send(spark.range(1).withColumnRenamed("id", "user_id"), n_rows=1)
         shares = reached.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
     assert sum(size for _, size in shares) == 4000
     assert max(size for _, size in shares) <= 2000
 
 
-def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_dir):
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(graph, "BROADCAST_ROWS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_equals_sql(network.shortest_paths(spark, odd_dir), network.SHORTEST_PATHS_SQL, odd_dir)
         assert_equals_sql(network.communities(spark, odd_dir), network.COMMUNITIES_SQL, odd_dir)
 
 
+def test_only_the_values_are_shuffled_in_a_step(spark):
+    ring = spark.range(1000).selectExpr("id AS user_a", "(id + 1) % 1000 AS user_b")
+    with graph.open_network(ring) as opened:
+        plan = final_plan(opened.send(spark.range(1000).toDF("user_id"), n_rows=10**9))
+    assert "SortMergeJoin" in plan
+    assert plan.split("InMemoryTableScan")[0].count("Exchange") == 1
+
+
 def test_ties_go_to_the_smaller_id(spark):
     square = links(spark, [(4, 3), (3, 1), (4, 2), (2, 1)])
     routes = keyed(graph.shortest_paths(square, n_landmarks=1))

@@ -131,4 +131,4 @@ def test_a_stem_shared_by_most_samples_is_joined_in_several_tasks(spark):
     }
     with settings(spark, NO_BROADCASTS | tiny_partitions):
         plan = final_plan(inventory.pending_samples(objects, "plates/", "output/"))
-    assert plan.count("skew=true") == 2
+    assert plan.count("Join") == plan.count("Join(skew=true)") == 1
