@@ -6,9 +6,8 @@ Clashes are found over the whole collection first, so the files do not depend on
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
 from platework import storage
 from platework.jobs.datasets import RunReport, keep_outcomes, run_planned
@@ -46,32 +45,22 @@ def prepare_in_batches(
     The report covers every batch, whichever run finished it; outcomes carry their ``batch_id``.
     """
     samples = with_batch_ids(plan_samples(collection.annotation_files, recipe), "path", batch_size)
-    target = storage.uri(samples.sparkSession, output_root)
-    work = F.xxhash64("path", "content", "key_clash", F.lit(repr(recipe)), F.lit(target))
-    batches = samples.groupBy("batch_id").agg(F.hex(F.bit_xor(work)).alias("fingerprint"))
-    record_key = F.format_string("batch-%012d.json", "batch_id")
-    records = batches.withColumn("record", folders.read_file(ledger, record_key).cast("string"))
-
+    batches = _fingerprints(samples, f"{storage.uri(samples.sparkSession, output_root)} {recipe}")
+    records = batches.withColumn("record", folders.read_file(ledger, _record_key()).cast("string"))
     is_finished = F.get_json_object("record", "$.fingerprint").eqNullSafe(F.col("fingerprint"))
+    unfinished = records.where(~is_finished).drop("record")
+
     tasks = min(max(math.ceil(samples.count() / batch_size), 1), MAX_TASKS)
-    unfinished = records.where(~is_finished).select(
-        "batch_id", "fingerprint", (F.col("batch_id") % tasks).cast("int").alias("task")
-    )
-    pending = materialize(samples.join(unfinished, "batch_id"), "pending")
+    task = (F.col("batch_id") % tasks).cast("int")
+    pending = materialize(samples.join(unfinished, "batch_id").withColumn("task", task), "pending")
     payloads = render_samples(collection.images.attach(pending, tasks, "task"), recipe)
     outcomes = save_samples(payloads, output_root, recipe, "task", "fingerprint", "batch_id")
+    finished = _records(outcomes)
+    texts = finished.select(_record_key().alias("path"), F.to_json("record").alias("content"))
+    folders.write_files(texts, ledger)
 
-    outcome_type = outcomes.drop("task", "fingerprint").schema
-    listed = F.collect_list(F.struct(*outcome_type.names)).alias("outcomes")
-    # The rows are already placed by task, so this grouping adds no shuffle between files and record.
-    finished = outcomes.groupBy("task", "fingerprint", "batch_id").agg(
-        record_key.alias("path"), F.to_json(F.struct("fingerprint", listed)).alias("content")
-    )
-    folders.write_files(finished, ledger)
-
-    record_type = StructType().add("fingerprint", StringType()).add("outcomes", ArrayType(outcome_type))
-    recorded = records.select(F.inline(F.from_json("record", record_type)["outcomes"]))
-    return keep_outcomes(recorded, outcomes_path)
+    record = F.from_json("record", finished.schema["record"].dataType)
+    return keep_outcomes(records.select(F.inline(record["outcomes"])), outcomes_path)
 
 
 def summarise_batches(outcomes: DataFrame) -> DataFrame:
@@ -105,3 +94,24 @@ def prepare_in_splits(
     planned = with_split_ids(plan_samples(collection.annotation_files, recipe), "path", weights, seed)
     chosen = planned if only is None else planned.where(F.col("split_id").isin(*only))
     return run_planned(chosen, collection, output_root, recipe, outcomes_path, "split_id")
+
+
+def _fingerprints(samples: DataFrame, run_settings: str) -> DataFrame:
+    """Per batch, a hash of its annotations and of everything else that decides its files."""
+    work = F.xxhash64("path", "content", "key_clash", F.lit(run_settings))
+    return samples.groupBy("batch_id").agg(F.hex(F.bit_xor(work)).alias("fingerprint"))
+
+
+def _records(outcomes: DataFrame) -> DataFrame:
+    """Per batch, its ``record`` for the ledger: the fingerprint and the list of its outcomes.
+
+    The outcomes are already partitioned by task, so no shuffle comes between a batch's files and
+    its record, and a batch does not wait for the others to be recorded.
+    """
+    outcome = F.struct(*outcomes.drop("task", "fingerprint").columns)
+    record = F.struct("fingerprint", F.collect_list(outcome).alias("outcomes"))
+    return outcomes.groupBy("task", "batch_id", "fingerprint").agg(record.alias("record"))
+
+
+def _record_key() -> Column:
+    return F.format_string("batch-%012d.json", "batch_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from platework.operators.joins import look_up
 from platework.scratch import materialize
 
-# A partition's links take some tens of megabytes, and no user puts over an eighth of them in one part.
+# Size of a partition of arcs, some tens of megabytes, and how many parts of hubs would fill one.
 ARCS_PER_PARTITION = 4_000_000
 PARTS_PER_PARTITION = 8
 
@@ -68,7 +68,8 @@ def open_network(links: DataFrame) -> Iterator[Network]:
 
     cores = links.sparkSession.sparkContext.defaultParallelism
     partitions = max(cores, math.ceil(n_arcs / ARCS_PER_PARTITION))
-    part_size = max(math.ceil(n_arcs / (partitions * PARTS_PER_PARTITION)), 1)
+    # A hub has more arcs than one part, so this size keeps the hubs few enough to broadcast.
+    part_size = max(math.ceil(n_arcs / min(partitions * PARTS_PER_PARTITION, BROADCAST_ROWS)), 1)
     n_parts = F.ceil(F.col("degree") / part_size).cast("int").alias("n_parts")
     large, n_hubs = _save_counted(degrees.select("user_id", n_parts).where("n_parts > 1"), "hubs")
     hubs = large if n_hubs else None
@@ -169,7 +170,6 @@ def _vote(sent: DataFrame, labels: DataFrame) -> DataFrame:
 def _with_part_counts(rows: DataFrame, hubs: DataFrame | None) -> DataFrame:
     if hubs is None:
         return rows.withColumn("n_parts", F.lit(1))
-    # A hub has more arcs than one part, so there are fewer hubs than parts: eight per partition.
     return rows.join(F.broadcast(hubs), "user_id", "left").fillna({"n_parts": 1})
 
 

@@ -1,6 +1,5 @@
 """General table operations that take more than one DataFrame call."""
 
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -35,16 +34,13 @@ def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) ->
 
     The names are local to the query, so they neither replace nor leave behind a session's views.
     """
-    views = {name: f"table_{uuid.uuid4().hex}" for name in tables}
-    bindings = ", ".join(f"`{name}` AS (SELECT * FROM {view})" for name, view in views.items())
     query = text.strip().removesuffix(";")
-    try:
-        for name, view in views.items():
-            tables[name].createTempView(view)
-        return spark.sql(f"WITH {bindings} (\n{query}\n)" if views else query)
-    finally:
-        for view in views.values():
-            spark.catalog.dropTempView(view)
+    if not tables:
+        return spark.sql(query)
+    bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{table_{n}}})" for n, name in enumerate(tables))
+    arguments = {f"table_{n}": table for n, table in enumerate(tables.values())}
+    escaped = query.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {bindings} (\n{escaped}\n)", **arguments)
 
 
 def map_with_errors(

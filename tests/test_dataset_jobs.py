@@ -5,12 +5,13 @@ import os
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from platework.errors import NothingToProcessError
 from platework.jobs import batches, datasets, payloads
 from platework.operators import outputs
-from platework.operators.samples import Recipe
+from platework.operators.samples import Recipe, plan_samples, render_samples, save_samples
 from platework.sources.collection import (
     Collection,
     ImageTable,
@@ -116,6 +117,28 @@ def test_a_rerun_leaves_the_same_files(spark, tidy, tmp_path):
     assert len(first) == 36 and read_tree(output) == first
 
 
+def test_a_task_lost_after_writing_leaves_each_file_and_outcome_once(spark, tidy, tmp_path):
+    def lose_first_attempts(rows):
+        yield from rows
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    collection, output = from_folder(spark, str(tidy)), str(tmp_path / "out")
+    paired = collection.images.attach(plan_samples(collection.annotation_files, BOTH), tasks=3)
+    outcomes = save_samples(render_samples(paired, BOTH), output, BOTH)
+    report = datasets.keep_outcomes(outcomes.mapInArrow(lose_first_attempts, outcomes.schema), None)
+    assert report.succeeded == len(keyed(report.outcomes)) == 12
+    assert len(read_tree(output)) == 36
+
+
+def test_over_a_thousand_files_are_each_handled_once(spark, tmp_path):
+    names = [f"{number % 7}/{number}.json" for number in range(1100)]
+    collection = from_folder(spark, write_tree(tmp_path / "in", dict.fromkeys(names, "{}")))
+    report = batches.prepare_in_batches(collection, str(tmp_path / "out"), str(tmp_path / "ledger"))
+    expected = {name: (place // 100,) for place, name in enumerate(sorted(names))}
+    assert keyed(report.outcomes.select("path", "batch_id")) == expected
+
+
 def test_nothing_below_the_prefix_is_an_error(spark, tidy, tmp_path):
     with pytest.raises(NothingToProcessError):
         datasets.prepare_datasets(spark, str(tidy), "elsewhere/", str(tmp_path / "out"))
