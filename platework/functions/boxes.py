@@ -1,4 +1,4 @@
-"""Geometry of bounding boxes, in 64-bit integers so that nothing rounds or overflows.
+"""Geometry of bounding boxes, in exact 64-bit integer arithmetic.
 
 A box is a struct of ``id``, ``class``, its top-left corner ``x`` and ``y``, ``width`` and ``height``.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platework.functions import images
 
-# A round colony fills the middle cell of a 5 by 5 grid on its crop; the corners show the dish.
+# A colony fills the middle cell of a 5 by 5 grid on its crop; the corners show the dish.
 GRID = 5
 MIDDLE = (12,)
 CORNERS = (0, 4, 20, 24)

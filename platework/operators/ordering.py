@@ -1,8 +1,10 @@
 """Total orders over tables too large for one task: dense ids and ordered lists."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ def with_row_ids(
     added. Rows that tie take consecutive numbers in no set order. The sorted ranges are saved at
     once, because Spark draws their bounds by sampling and would draw others the next time.
     """
-    ranked = _in_ranges(table, order).sortWithinPartitions(*order)
-    ranked = materialize(ranked.withColumn("_place", F.monotonically_increasing_id()), "ranked")
+    ranked = materialize(_sorted(table, order).withColumn("_range", F.spark_partition_id()), "ranked")
+    # One row per partition, however many rows the table has.
     ranges = ranked.groupBy("_range").agg(F.count("*"), F.min("_place")).collect()
 
     shifts = [0] * (max((row["_range"] for row in ranges), default=0) + 1)
@@ -30,24 +32,32 @@ def with_row_ids(
     return ranked.withColumn(name, F.col("_place") + shift).drop("_range", "_place")
 
 
-def value_pieces(
-    table: DataFrame, key: str, order: str, value: str, separator: str = ","
-) -> DataFrame:
-    """Each key's non-null values as text in ascending ``order``, in pieces that one task can hold.
+def value_pieces(table: DataFrame, key: str, order: str, value: str, separator: str = ",") -> DataFrame:
+    """Each key's non-null values as text in ascending ``order``, in pieces of one Arrow batch at most.
 
-    Gives the key, ``piece`` (ascending with the order), ``n_values`` and ``values``.
+    Gives the key, ``piece`` (ascending with the order), ``n_values`` and ``values``. The sorted rows
+    are joined as they stream past; ``collect_list`` would sort and shuffle them all a second time.
     """
-    entry = F.when(F.col(value).isNotNull(), F.struct(order, value))
-    entries = F.sort_array(F.collect_list(entry))
-    return (
-        _in_ranges(table.select(key, order, value), [key, order])
-        .groupBy(key, F.col("_range").alias("piece"))
-        .agg(
-            F.count(value).alias("n_values"),
-            F.array_join(entries[value].cast("array<string>"), separator).alias("values"),
-        )
+    # Keys need only lie together, and their hashes sort faster than they do.
+    hashed = table.select(F.xxhash64(key).alias("_hash"), order, key, value)
+    single_values = _sorted(hashed, hashed.columns).select(
+        key,
+        F.col("_place").alias("piece"),
+        F.col(value).isNotNull().cast("bigint").alias("n_values"),
+        F.coalesce(F.concat(F.lit(separator), F.col(value).cast("string")), F.lit("")).alias("values"),
     )
 
+    def join_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            in_order = pa.table(batch).group_by(key, use_threads=False)
+            runs = in_order.aggregate([("piece", "min"), ("n_values", "sum"), ("values", "list")])
+            columns = [runs[key], runs["piece_min"], runs["n_values_sum"]]
+            texts = pc.binary_join(runs["values_list"], pa.scalar("", batch["values"].type))
+            yield from pa.table([*columns, texts], names=batch.schema.names).to_batches()
+
+    joined = single_values.mapInArrow(join_each_key, single_values.schema)
+    return joined.withColumn("values", F.substr("values", F.lit(len(separator) + 1)))
+
 
 def value_lists(
     table: DataFrame, key: str, order: str, value: str, separator: str = ","
@@ -69,15 +79,16 @@ def value_lists(
     )
 
 
-def _in_ranges(table: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Divide the rows into ascending ranges of ``order``, numbered by ``_range``.
+def _sorted(table: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort the rows across partitions and add ``_place``, which ascends with gaps between partitions.
 
-    The input partition breaks ties, so even a mass of equal rows is shared between ranges. Unlike
+    The input partition breaks ties, so even a mass of equal rows is shared between tasks. Unlike
     a random number, it is the same when a lost task runs again.
     """
     return (
         table.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .drop("_origin")
-        .withColumn("_range", F.spark_partition_id())
+        .sortWithinPartitions(*order)
+        .withColumn("_place", F.monotonically_increasing_id())
     )

@@ -15,8 +15,8 @@ from tests.support.pictures import gradient
 
 INT_MAX = 2**31 - 1
 
-# Names that differ only in case, spacing or Unicode form, and two that UTF-16 would sort the other
-# way round.
+# Names that differ only in case, spacing or Unicode form, and two that UTF-16 would sort in the
+# opposite order.
 LOOKALIKES = ["a", "A", "a ", "\u00f1", "n\u0303", "\uff5e", "\U0001f34e", ""]
 
 
@@ -24,7 +24,7 @@ def at(minutes, microseconds=0):
     return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(minutes=minutes, microseconds=microseconds)
 
 
-def box(number=1, kind="round", x=10, y=12, width=21, height=17):
+def box(number=1, kind="disc", x=10, y=12, width=21, height=17):
     return {"id": number, "class": kind, "x": x, "y": y, "width": width, "height": height}
 
 
@@ -37,7 +37,7 @@ def annotation_files():
     plain = annotation(900, box())
     return {
         "plates/a/plain": annotation(1, box(), box(2, "flat", 41, 3, 39, 39), background="dark"),
-        "plates/a/other id": annotation(-2, box(-7), classes=["round", None, "x"], colonies_number=-1),
+        "plates/a/other id": annotation(-2, box(-7), classes=["disc", None, "x"], colonies_number=-1),
         "plates/a/grey": annotation(3, box(), box(2, x=-5, y=-3)),
         "plates/a/edges": annotation(
             4,
@@ -96,7 +96,7 @@ def annotation_files():
         "plates/bad/overflow": annotation(33, box(x=INT_MAX + 1)),
         "plates/bad/number class": annotation(34, box(kind=5)),
         "plates/bad/number background": annotation(35, background=5),
-        "plates/bad/nested classes": annotation(36, classes=[["round"]]),
+        "plates/bad/nested classes": annotation(36, classes=[["disc"]]),
         "plates/bad/number box": annotation(37, 5),
         "plates/bad/object labels": b'{"labels": {}}',
         "plates/bad/null labels": b'{"labels": null}',
@@ -137,7 +137,7 @@ def plates():
 
     rows = [
         plate("s3a://b/plates/1.json", 5, 1, [box(y=561), box(2, x=-3, width=1)], colonies_number=2),
-        plate("s3a://b/plates/1.json", 5, 1, [box(3), box(3), None], classes=["round", None]),
+        plate("s3a://b/plates/1.json", 5, 1, [box(3), box(3), None], classes=["disc", None]),
         plate("s3a://b/plates/1.json", 1, 1, [box(4, "withdrawn")], background="late"),
         plate("file:///x.json/file:/1.json", 2, 1, [box(3), box(None), box(None, None)], background=None),
         plate("file:/a b/%20\u00e9.json.json", 3, None, [box()], (0, 10), colonies_number=-1),
@@ -165,7 +165,7 @@ def store_objects():
 
     keys = ["top", "/rooted", "plates/", "plates/d.json/", "plates/.json", "plates/x.JSON", "Plates/y.json"]
     keys += ["plates-staging/z.json", "plates/lone.json", "plates/lone.JPG", "plates/b/lone.jpg"]
-    keys += ["output/", "output/crops/round/1_3.jpg", "output/crops/round/1_4.jpg", "output/x.tmp"]
+    keys += ["output/", "output/crops/disc/1_3.jpg", "output/crops/disc/1_4.jpg", "output/x.tmp"]
     return [
         *sample("a/1"),
         *sample("b/1", image_at=7),

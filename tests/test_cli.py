@@ -10,7 +10,7 @@ from tests.support.compare import read_tree, settings, write_tree
 from tests.support.odd_tables import annotation, box, flower_sheets
 from tests.support.pictures import gradient
 
-FILES = {"crops/round/1_1.jpg", "segmentation/images/1.jpg", "segmentation/labels/1.json"}
+FILES = {"crops/disc/1_1.jpg", "segmentation/images/1.jpg", "segmentation/labels/1.json"}
 
 
 @pytest.fixture
@@ -29,7 +29,7 @@ def test_each_way_to_prepare_writes_the_same_files_and_outcomes(spark, run, tmp_
     assert run(f"{command} @in @out --outcomes @outcomes --target-size 32x16") == 0
     written = read_tree(tmp_path / "out")
     assert written.keys() == FILES
-    assert json.loads(written["segmentation/labels/1.json"])["labels"] == [box(1, "round", 5, 3, 10, 4)]
+    assert json.loads(written["segmentation/labels/1.json"])["labels"] == [box(1, "disc", 5, 3, 10, 4)]
     lines = spark.read.parquet(str(tmp_path / "outcomes")).select("line").collect()
     assert {row.line for row in lines} == {"OK: 1", "ERROR en 2: no image at b/2.jpg"}
 
@@ -40,7 +40,7 @@ def test_the_report_has_counts_and_errors(spark, run, tmp_path, capsys):
     run("prepare @in @out --outcomes @outcomes --datasets classification --inventory @keys")
     printed = capsys.readouterr().out
     assert printed == "planned 2, succeeded 1, failed 1\n  ERROR en 2: no image at b/2.jpg\n"
-    assert read_tree(tmp_path / "out").keys() == {"crops/round/1_1.jpg"}
+    assert read_tree(tmp_path / "out").keys() == {"crops/disc/1_1.jpg"}
 
 
 def test_a_wrong_prefix_ends_with_status_one(run, capsys):
@@ -55,9 +55,9 @@ def test_a_malformed_size_is_refused(run):
 
 def test_check_names_a_lost_file(run, tmp_path, capsys):
     run("prepare @in @out --outcomes @outcomes")
-    (tmp_path / "out/crops/round/1_1.jpg").unlink()
+    (tmp_path / "out/crops/disc/1_1.jpg").unlink()
     run("check @out --outcomes @outcomes --save @faults")
-    assert "|missing|1      |crops/round/1_1.jpg|" in capsys.readouterr().out
+    assert "|missing|1      |crops/disc/1_1.jpg|" in capsys.readouterr().out
 
 
 def test_crop_table(run, capsys):
