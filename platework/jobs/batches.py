@@ -41,7 +41,9 @@ def prepare_in_batches(
 
     Each batch is one Spark task, and batches run side by side. As soon as a task has written its
     files, it records their outcomes in the folder ``ledger``, so a stop loses only the batches
-    under way. A batch runs again if its annotations, the recipe or the output root have changed.
+    under way. A batch runs again if its annotations, the recipe or the output root have changed;
+    photographs are not compared, so use a new ledger after replacing any.
+
     The report covers every batch, whichever run finished it; outcomes carry their ``batch_id``.
     """
     samples = with_batch_ids(plan_samples(collection.annotation_files, recipe), "path", batch_size)
