@@ -16,6 +16,7 @@ from platework.operators.samples import Recipe
 from platework.plans import named_queries
 from platework.session import build_session
 from platework.sources.collection import Collection, from_inventory, open_collection
+from platework.sources.folders import list_objects
 from platework.sources.tables import save_table
 from platework.streaming.datasets import prepare_arrivals
 from platework.streaming.sources import stream_annotation_folder, stream_uploads
@@ -95,6 +96,11 @@ def _crop_table(spark: SparkSession, options: Namespace) -> None:
     print(payloads.save_crop_table(_collection(spark, options), options.output).count(), "crops")
 
 
+def _inventory(spark: SparkSession, options: Namespace) -> None:
+    """Save the listing of a folder or bucket as a table like store_objects."""
+    print(save_table(list_objects(spark, options.input), options.output).count(), "objects")
+
+
 def _flower_report(spark: SparkSession, options: Namespace) -> None:
     """Print the report on a folder of CSV sheets with flower measurements."""
     reports.report_on_sheets(spark, options.folder).show()
@@ -179,6 +185,7 @@ def _parser() -> ArgumentParser:
     option("--save", metavar="LOCATION", help="replace this Parquet table with all faults")
 
     command("crop-table", _crop_table, places, selection)
+    command("inventory", _inventory, places)
 
     option = command("flower-report", _flower_report)
     option("folder")

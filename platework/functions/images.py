@@ -12,7 +12,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platework.functions.boxes import GEOMETRY, Size, or_no_boxes
+from platework.functions.boxes import GEOMETRY, MAX_JPEG_SIDE, Size, or_no_boxes
 from platework.jvm import call_java
 
 # JPEG quality from 1 to 100. Crops are there to keep the original's detail, and at 75 the ringing
@@ -45,8 +45,8 @@ def render(
     """
     if not (1 <= resized_quality <= 100 and 1 <= crop_quality <= 100):
         raise ValueError("a JPEG quality must be from 1 to 100")
-    if size is not None and min(size) < 1:
-        raise ValueError(f"both sides must be positive, not {size}")
+    if size is not None and not all(1 <= side <= MAX_JPEG_SIDE for side in size):
+        raise ValueError(f"both sides must be from 1 to {MAX_JPEG_SIDE}, not {size}")
     width, height = (F.lit(side).cast("int") for side in size or (None, None))
     rectangles = F.array() if labels is None else F.transform(or_no_boxes(labels), _rectangle)
     arguments = (content, width, height, F.lit(resized_quality), rectangles, F.lit(crop_quality))

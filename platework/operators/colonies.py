@@ -18,41 +18,28 @@ FEATURES = (
     "red",
     "green",
     "blue",
-    "red_over_green",
-    "blue_over_green",
-    "red_over_blue",
-    "red_over_dish",
-    "green_over_dish",
-    "blue_over_dish",
+    "red_minus_green",
+    "blue_minus_green",
+    "red_minus_blue",
+    "red_minus_dish",
+    "green_minus_dish",
+    "blue_minus_dish",
 )
 
 
 def with_features(crops: DataFrame) -> DataFrame:
     """Replace the ``content`` of rows from ``crop_rows`` by the columns ``FEATURES``, never null."""
     measures = F.col("measures")
-    everywhere = range(GRID * GRID)
-    colours = {
-        name: F.coalesce(
-            images.mean_colour(measures, name, MIDDLE), images.mean_colour(measures, name, everywhere)
-        )
-        for name in images.GREY_WEIGHTS
+    dish = {name: images.mean_colour(measures, name, CORNERS) for name in images.GREY_WEIGHTS}
+    # The middle cell of a crop only a few pixels wide can be empty. The last corner never is.
+    colours = {name: F.coalesce(images.mean_colour(measures, name, MIDDLE), dish[name]) for name in dish}
+    comparisons = {
+        "relative_width": F.col("width") / F.col("img_w"),
+        "relative_height": F.col("height") / F.col("img_h"),
+        "red_minus_green": colours["red"] - colours["green"],
+        "blue_minus_green": colours["blue"] - colours["green"],
+        "red_minus_blue": colours["red"] - colours["blue"],
+        **{f"{name}_minus_dish": colours[name] - dish[name] for name in dish},
     }
-    contrasts = {
-        f"{name}_over_dish": F.col(name) - images.mean_colour(measures, name, CORNERS)
-        for name in colours
-    }
-    return (
-        crops.withColumn("measures", images.measure(F.col("content"), GRID))
-        .withColumns(colours)
-        .withColumns(
-            {
-                "relative_width": F.col("width") / F.col("img_w"),
-                "relative_height": F.col("height") / F.col("img_h"),
-                "red_over_green": F.col("red") - F.col("green"),
-                "blue_over_green": F.col("blue") - F.col("green"),
-                "red_over_blue": F.col("red") - F.col("blue"),
-                **contrasts,
-            }
-        )
-        .drop("content", "measures")
-    )
+    measured = crops.withColumn("measures", images.measure(F.col("content"), GRID))
+    return measured.withColumns(colours | comparisons).drop("content", "measures")

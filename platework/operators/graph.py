@@ -21,6 +21,9 @@ from platework.scratch import materialize
 ARCS_PER_PARTITION = 4_000_000
 PARTS_PER_PARTITION = 8
 
+# A hub has more arcs than one part, so there are fewer hubs than this and their list can be broadcast.
+MAX_PARTS = 100_000
+
 # Most rows of values, a few numbers each, that are copied to every executor instead of being shuffled.
 BROADCAST_ROWS = 100_000
 
@@ -51,7 +54,7 @@ class Network:
         return replace(self, arcs=materialize(remaining, "arcs"))
 
     def _to_all_parts(self, rows: DataFrame) -> DataFrame:
-        parts = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+        parts = F.expr("explode(sequence(0, n_parts - 1))")
         return _with_part_counts(rows, self.hubs).withColumn("part", parts).drop("n_parts")
 
 
@@ -68,8 +71,7 @@ def open_network(links: DataFrame) -> Iterator[Network]:
 
     cores = links.sparkSession.sparkContext.defaultParallelism
     partitions = max(cores, math.ceil(n_arcs / ARCS_PER_PARTITION))
-    # A hub has more arcs than one part, so this size keeps the hubs few enough to broadcast.
-    part_size = max(math.ceil(n_arcs / min(partitions * PARTS_PER_PARTITION, BROADCAST_ROWS)), 1)
+    part_size = max(math.ceil(n_arcs / min(partitions * PARTS_PER_PARTITION, MAX_PARTS)), 1)
     n_parts = F.ceil(F.col("degree") / part_size).cast("int").alias("n_parts")
     large, n_hubs = _save_counted(degrees.select("user_id", n_parts).where("n_parts > 1"), "hubs")
     hubs = large if n_hubs else None
@@ -108,7 +110,7 @@ def shortest_paths(links: DataFrame, n_landmarks: int) -> DataFrame:
                 network = network.without_arcs_from(reached.where(F.col("count") == n_landmarks))
                 next_pruning *= 2
             levels.append(frontier)
-            level = _next_level(network.send(frontier, n_reached), levels[-2:])
+            level = _next_level(network.send(frontier, n_reached), levels)
 
 
 def communities(links: DataFrame, iterations: int) -> DataFrame:
@@ -130,40 +132,29 @@ def communities(links: DataFrame, iterations: int) -> DataFrame:
     return look_up(labels, sizes, "community").select("user_id", "community", "community_size")
 
 
-def _next_level(sent: DataFrame, last_levels: list[DataFrame]) -> DataFrame:
+def _next_level(sent: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """The users one hop beyond the frontier, from the rows that it has ``sent``.
 
     Links run both ways, so a neighbour of the frontier is new unless it is in one of the last two
     levels. Earlier levels are never read again.
     """
-    offers = sent.select(
-        F.col("neighbour").alias("user_id"),
-        "landmark",
-        (F.col("hops") + 1).alias("hops"),
-        F.col("user_id").alias("next_user"),
-    )
-    known = [level.withColumn("known", F.lit(True)) for level in last_levels]
+    offers = sent.selectExpr("neighbour AS user_id", "landmark", "hops + 1 AS hops", "user_id AS next_user")
     return (
-        reduce(DataFrame.unionByName, known, offers.withColumn("known", F.lit(False)))
+        reduce(DataFrame.unionByName, levels[-2:], offers)
         .groupBy("user_id", "landmark")
-        .agg(
-            F.min("hops").alias("hops"),
-            F.min("next_user").alias("next_user"),
-            F.bool_or("known").alias("known"),
-        )
-        .where(~F.col("known"))
-        .drop("known")
+        .agg(F.min("hops").alias("hops"), F.min("next_user").alias("next_user"))
+        .where(F.col("hops") == len(levels))
     )
 
 
 def _vote(sent: DataFrame, labels: DataFrame) -> DataFrame:
-    heard = sent.select(F.col("neighbour").alias("user_id"), "community")
+    """Each user's next label. Both steps reduce within tasks first, so a hub receives few rows."""
     return (
-        heard.unionByName(labels)
+        labels.unionByName(sent.selectExpr("neighbour AS user_id", "community"))
         .groupBy("user_id", "community")
         .agg(F.count("*").alias("votes"))
         .groupBy("user_id")
-        .agg(F.min_by("community", F.struct(-F.col("votes"), "community")).alias("community"))
+        .agg(F.expr("min_by(community, struct(-votes, community)) AS community"))
     )
 
 

@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from platework import storage
 from platework.functions import paths
 from platework.jvm import call_java
+from platework.schemas import STORE_OBJECT
+
+# Reader options for a tree of files. A mounted folder is read without Hadoop's checksum layer, which
+# cannot open a file with a colon in its name.
+TREE_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def scan_files(
@@ -23,12 +32,16 @@ def scan_files(
     Only ``subfolder`` of the root is searched. Empty files and hidden paths are not found. Files
     are opened only if ``content`` is used.
     """
-    found = spark.read.format("binaryFile").load(
-        storage.literal(f"{root}/{subfolder}"), pathGlobFilter=pattern, recursiveFileLookup=True
-    )
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, **TREE_OPTIONS)
+    found = reader.load(storage.literal(f"{root}/{subfolder}"))
     return with_relative_path(found, root).withColumnRenamed("modificationTime", "modified_at")
 
 
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """What ``scan_files`` finds, in the columns of a bucket inventory, for ``operators.inventory``."""
+    return scan_files(spark, root).select("path", "length", "modified_at").toDF(*STORE_OBJECT.names)
+
+
 def with_relative_path(scan: DataFrame, root: str) -> DataFrame:
     """Set ``path`` to each row's file, unescaped and relative to ``root``; drop hidden files."""
     folder = unquote(urlsplit(storage.uri(scan.sparkSession, root)).path).rstrip("/")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from platework import storage
-from platework.sources.folders import scan_files, with_relative_path
+from platework.sources.folders import TREE_OPTIONS, scan_files, with_relative_path
 
 _PATTERN = "*.csv"
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -79,14 +79,8 @@ def _read_text(spark: SparkSession, root: str, n_columns: int) -> DataFrame:
 
 
 def _scan(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    return spark.read.csv(
-        storage.literal(root),
-        schema=schema,
-        header=True,
-        escape='"',
-        pathGlobFilter=_PATTERN,
-        recursiveFileLookup=True,
-    )
+    reader = spark.read.options(header=True, escape='"', pathGlobFilter=_PATTERN, **TREE_OPTIONS)
+    return reader.csv(storage.literal(root), schema)
 
 
 def _field(place: int) -> str:

@@ -65,6 +65,18 @@ def test_crop_table(run, capsys):
     assert capsys.readouterr().out == "1 crops\n"
 
 
+def test_an_inventory_shows_which_samples_are_still_pending(spark, run, tmp_path):
+    def pending():
+        run("inventory @store @tables/store_objects.parquet")
+        run("query pending_samples @tables --save @pending")
+        return spark.read.parquet(str(tmp_path / "pending")).collect()
+
+    write_tree(tmp_path / "store/plates", read_tree(tmp_path / "in"))
+    assert pending() == [("plates/a/1.json", "new")]
+    run("prepare @store @store/output --prefix plates/ --outcomes @outcomes")
+    assert pending() == []
+
+
 def test_flower_report(run, tmp_path, capsys):
     write_tree(tmp_path / "sheets", flower_sheets())
     run("flower-report @sheets")
