@@ -1,4 +1,7 @@
-"""Reports on a catalogue of plates: one row per upload of an annotation, as in ``schemas.PLATE``."""
+"""Reports on a catalogue of plates: one row per upload of an annotation, as in ``schemas.PLATE``.
+
+A report needs only the fields of a box that it speaks of, so ``load_plates`` may leave the others out.
+"""
 
 from collections.abc import Sequence
 
@@ -53,7 +56,7 @@ def crop_rectangles(plates: DataFrame) -> DataFrame:
     box = F.col("box")
     inside = boxes.has_area(box) & ~boxes.is_off_canvas(box, _real_size())
     return (
-        explode_boxes(_narrow(plates, *boxes.GEOMETRY))
+        explode_boxes(plates)
         .where(boxes.has_values(box))
         .withColumn("corners", boxes.corners(box))
         .select("upload_id", "pos", "corners.*", F.when(_has_size(), inside).alias("inside"))
@@ -65,7 +68,7 @@ def scaled_area_by_class(plates: DataFrame, target: Size = TARGET_SIZE) -> DataF
     box = F.col("box")
     scaled_area = boxes.area(boxes.rescale_box(box, _real_size(), target, ["width", "height"]))
     return (
-        explode_boxes(_narrow(plates, "class", "width", "height").where(_has_size()))
+        explode_boxes(plates.where(_has_size()))
         .groupBy("background", box["class"].alias("class"))
         .agg(
             F.count("*").alias("n_boxes"),
@@ -78,8 +81,7 @@ def scaled_area_by_class(plates: DataFrame, target: Size = TARGET_SIZE) -> DataF
 def mean_box_size(plates: DataFrame) -> DataFrame:
     """Boxes and their mean width and height, per background and class."""
     return (
-        _narrow(plates, "class", "width", "height")
-        .select("background", F.inline("labels"))
+        plates.select("background", F.inline("labels"))
         .groupBy("background", "class")
         .agg(
             F.count("*").alias("n_boxes"),
@@ -97,8 +99,7 @@ def box_area_quantiles(plates: DataFrame, percents: Sequence[int]) -> DataFrame:
     sides = F.struct("width", "height")
     areas = F.percentile_approx(boxes.area(sides), [percent / 100 for percent in percents], 10_000)
     return (
-        _narrow(plates, "class", "width", "height")
-        .select(F.inline("labels"))
+        plates.select(F.inline("labels"))
         .where(boxes.has_area(sides))
         .groupBy("class")
         .agg(F.count("*").alias("n_boxes"), areas.alias("area"))
@@ -128,7 +129,7 @@ def rescaling_faults(
         )
 
     return (
-        explode_boxes(_narrow(plates, *boxes.GEOMETRY).where(_has_size()))
+        explode_boxes(plates.where(_has_size()))
         .where(boxes.has_values(F.col("box")))
         .groupBy("background")
         .agg(F.array(*map(faults, sources)).alias("faults"))
@@ -153,7 +154,7 @@ def mismatches(plates: DataFrame) -> DataFrame:
 
 def claimed_keys(plates: DataFrame) -> DataFrame:
     """One row of ``path`` and ``output_key`` for each file that a path's newest upload asks for."""
-    return _claims(latest_versions(_narrow(plates, "class", "id")), F.col("labels"))
+    return _claims(latest_versions(plates), F.col("labels"))
 
 
 def key_clashes(plates: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def key_clashes(plates: DataFrame) -> DataFrame:
     """
     may_clash = (F.count("*") > 1) | F.bool_or(_repeats_a_box_id())
     suspects = plates.groupBy("sample_id").agg(may_clash.alias("may_clash")).where("may_clash")
-    newest = look_up(latest_versions(_narrow(plates, "class", "id")), suspects, "sample_id")
+    newest = look_up(latest_versions(plates), suspects, "sample_id")
     return (
         _claims(newest, F.when(F.col("may_clash"), F.col("labels")))
         .groupBy("output_key", "path")
@@ -198,8 +199,3 @@ def _real_size() -> RowSize:
 
 def _has_size() -> Column:
     return (F.col("img_w") > 0) & (F.col("img_h") > 0)
-
-
-def _narrow(plates: DataFrame, *fields: str) -> DataFrame:
-    """Keep only the named fields of each box, in a form that lets the scan skip the others."""
-    return plates.withColumn("labels", F.arrays_zip(*(f"labels.{name}" for name in fields)))

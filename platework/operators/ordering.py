@@ -2,14 +2,20 @@
 
 import json
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platework.scratch import materialize
 
+# Arrow batches whose values are joined at a time: a million rows with Spark's default batch size.
+BATCHES_PER_PIECE = 100
+
 
 def with_row_ids(
     table: DataFrame, order: Sequence[str], name: str = "row_id", start: int = 0
@@ -20,7 +26,8 @@ def with_row_ids(
     added. Rows that tie take consecutive numbers in no set order. The sorted ranges are saved at
     once, because Spark draws their bounds by sampling and would draw others the next time.
     """
-    ranked = materialize(_sorted(table, order).withColumn("_range", F.spark_partition_id()), "ranked")
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranked = materialize(_sorted(table, order).withColumns(places), "ranked")
     # One row per partition, however many rows the table has.
     ranges = ranked.groupBy("_range").agg(F.count("*"), F.min("_place")).collect()
 
@@ -33,29 +40,30 @@ def with_row_ids(
 
 
 def value_pieces(table: DataFrame, key: str, order: str, value: str, separator: str = ",") -> DataFrame:
-    """Each key's non-null values as text in ascending ``order``, in pieces of one Arrow batch at most.
+    """Each key's non-null values as text in ascending ``order``, in pieces of bounded size.
 
-    Gives the key, ``piece`` (ascending with the order), ``n_values`` and ``values``. The sorted rows
-    are joined as they stream past; ``collect_list`` would sort and shuffle them all a second time.
+    Gives the key, ``piece`` (ascending with the order), ``n_values`` and ``values``. Tasks take ranges
+    of the order, not keys, so a frequent key is shared by all of them. Each joins its sorted rows as
+    they stream past, where ``collect_list`` would sort and shuffle them a second time.
     """
-    # Keys need only lie together, and their hashes sort faster than they do.
-    hashed = table.select(F.xxhash64(key).alias("_hash"), order, key, value)
-    single_values = _sorted(hashed, hashed.columns).select(
-        key,
-        F.col("_place").alias("piece"),
-        F.col(value).isNotNull().cast("bigint").alias("n_values"),
-        F.coalesce(F.concat(F.lit(separator), F.col(value).cast("string")), F.lit("")).alias("values"),
-    )
 
     def join_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            in_order = pa.table(batch).group_by(key, use_threads=False)
-            runs = in_order.aggregate([("piece", "min"), ("n_values", "sum"), ("values", "list")])
-            columns = [runs[key], runs["piece_min"], runs["n_values_sum"]]
-            texts = pc.binary_join(runs["values_list"], pa.scalar("", batch["values"].type))
-            yield from pa.table([*columns, texts], names=batch.schema.names).to_batches()
-
-    joined = single_values.mapInArrow(join_each_key, single_values.schema)
+        first_piece = TaskContext.get().partitionId() << 32
+        for piece, stretch in enumerate(batched(batches, BATCHES_PER_PIECE), first_piece):
+            rows = pa.Table.from_batches(stretch)
+            nothing = pa.scalar("", rows["entry"].type)
+            rows = rows.append_column("text", rows["entry"].fill_null(nothing))
+            # A single thread keeps each list in the order of the rows.
+            runs = rows.group_by("key", use_threads=False).aggregate([("entry", "count"), ("text", "list")])
+            texts = pc.binary_join(runs["text_list"], nothing)
+            pieces = [runs["key"], pa.repeat(piece, len(runs)), runs["entry_count"], texts]
+            yield from pa.table(pieces, names=schema.names).to_batches()
+
+    schema = StructType([table.schema[key], *StructType.fromDDL("piece long, n_values long, values string")])
+    columns = [order, key, value]
+    entry = F.concat(F.lit(separator), F.col(value).cast("string"))
+    entries = _sorted(table.select(*columns), columns).select(key, entry).toDF("key", "entry")
+    joined = entries.mapInArrow(join_each_key, schema)
     return joined.withColumn("values", F.substr("values", F.lit(len(separator) + 1)))
 
 
@@ -80,7 +88,7 @@ def value_lists(
 
 
 def _sorted(table: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort the rows across partitions and add ``_place``, which ascends with gaps between partitions.
+    """Sort the rows within and across partitions.
 
     The input partition breaks ties, so even a mass of equal rows is shared between tasks. Unlike
     a random number, it is the same when a lost task runs again.
@@ -90,5 +98,4 @@ def _sorted(table: DataFrame, order: Sequence[str]) -> DataFrame:
         .repartitionByRange(*order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
-        .withColumn("_place", F.monotonically_increasing_id())
     )

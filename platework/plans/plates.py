@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platework.functions import paths
-from platework.functions.boxes import ASSUMED_SOURCE_SIZE
+from platework.functions.boxes import ASSUMED_SOURCE_SIZE, GEOMETRY
 from platework.operators import catalogue
 from platework.operators.tables import run_sql
 from platework.schemas import BOX
 from platework.scratch import scratch_path
-from platework.sources.tables import load_table, save_table
+from platework.sources.tables import load_plates, load_table, save_table
+
+CLASS_AND_SIDES = ("class", "width", "height")
+ID_AND_CLASS = ("id", "class")
 
 STEM_SQL = r"regexp_replace(string_split(path, '/')[-1], '\.json$', '')"
 
@@ -99,7 +102,7 @@ RESCALE_BOXES_TRUE_SIZE_SQL = f"""
 
 def crop_rectangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rectangle of pixels that each box cuts, and whether it lies inside the photograph."""
-    return catalogue.crop_rectangles(_plates(spark, data_dir))
+    return catalogue.crop_rectangles(load_plates(spark, data_dir, GEOMETRY))
 
 
 CROP_RECTANGLES_SQL = f"""
@@ -114,7 +117,7 @@ CROP_RECTANGLES_SQL = f"""
 
 def scaled_area_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """After resizing to 1024 by 1024: boxes, plates and box area per background and class."""
-    return catalogue.scaled_area_by_class(_plates(spark, data_dir))
+    return catalogue.scaled_area_by_class(load_plates(spark, data_dir, CLASS_AND_SIDES))
 
 
 SCALED_AREA_BY_CLASS_SQL = f"""
@@ -129,7 +132,7 @@ SCALED_AREA_BY_CLASS_SQL = f"""
 
 def mean_box_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean colony width and height per background and class."""
-    return catalogue.mean_box_size(_plates(spark, data_dir))
+    return catalogue.mean_box_size(load_plates(spark, data_dir, CLASS_AND_SIDES))
 
 
 MEAN_BOX_SIZE_SQL = f"""
@@ -141,12 +144,12 @@ MEAN_BOX_SIZE_SQL = f"""
 
 def approx_box_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of crop areas in each class, at five percentiles."""
-    return catalogue.box_area_quantiles(_plates(spark, data_dir), [5, 25, 50, 75, 95])
+    return catalogue.box_area_quantiles(load_plates(spark, data_dir, CLASS_AND_SIDES), [5, 25, 50, 75, 95])
 
 
 def rescaled_box_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boxes that leave the canvas or collapse, under the assumed source size and the real one."""
-    return catalogue.rescaling_faults(_plates(spark, data_dir))
+    return catalogue.rescaling_faults(load_plates(spark, data_dir, GEOMETRY))
 
 
 RESCALED_BOX_FAULTS_SQL = f"""
@@ -191,7 +194,7 @@ ANNOTATION_MISMATCHES_SQL = f"""
 
 def output_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output files that several samples or boxes would write over each other."""
-    return catalogue.key_clashes(_plates(spark, data_dir))
+    return catalogue.key_clashes(load_plates(spark, data_dir, ID_AND_CLASS))
 
 
 OUTPUT_KEY_CLASHES_SQL = f"""

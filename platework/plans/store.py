@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from platework.operators import batching, catalogue, inventory
 from platework.operators.ordering import with_row_ids
-from platework.plans.plates import CLAIMED_KEYS_SQL
-from platework.sources.tables import load_table
+from platework.plans.plates import CLAIMED_KEYS_SQL, ID_AND_CLASS
+from platework.sources.tables import load_plates, load_table
 
 SOURCE_PREFIX = "plates/"
 OUTPUT_PREFIX = "output/"
@@ -131,7 +131,7 @@ DATASET_STORAGE_SQL = """
 
 def verify_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output files that are missing, empty or stray, judged by the newest uploads in ``plates``."""
-    expected = catalogue.claimed_keys(load_table(spark, data_dir, "plates"))
+    expected = catalogue.claimed_keys(load_plates(spark, data_dir, ID_AND_CLASS))
     return inventory.verify_outputs(_objects(spark, data_dir), expected, OUTPUT_PREFIX)
 
 

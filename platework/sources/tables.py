@@ -4,8 +4,10 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from platework import storage
+from platework.schemas import BOX, PLATE
 
 # What a table's folder holds: data files, partition folders, and markers of commits.
 _TABLE_ENTRY = re.compile(r"part-.*|.*\.(parquet|orc)|\w+=.*|[._].*", re.DOTALL)
@@ -21,6 +23,16 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(storage.literal(table_path(data_dir, name)))
 
 
+def load_plates(spark: SparkSession, data_dir: str, box_fields: Sequence[str]) -> DataFrame:
+    """Read the table ``plates`` with only the named fields of each box.
+
+    Left to itself, Spark reads all fields of an exploded struct as soon as two of them are used.
+    """
+    labels = StructField("labels", ArrayType(StructType([BOX[name] for name in box_fields])))
+    schema = StructType([labels if column.name == labels.name else column for column in PLATE])
+    return spark.read.schema(schema).parquet(storage.literal(table_path(data_dir, "plates")))
+
+
 def save_table(
     table: DataFrame, location: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Pixels: what is cut, how it is resized, and which files count as readable."""
 
 import struct
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -59,6 +60,15 @@ def test_resizing_stretches_the_whole_picture_without_a_border(render, pictures,
     assert np.abs(resized.astype(int) - (200, 120, 40)).max() <= 3
 
 
+def test_no_pixel_of_one_photograph_reaches_the_next_in_its_task(spark, pictures):
+    draw = np.random.default_rng(1)
+    shapes = [(*draw.integers(1, 400, 2), draw.choice([1, 3])) for _ in range(60)]
+    rows = [(level, pictures.encode(np.full(shape, level))) for level, shape in zip(cycle([20, 240]), shapes)]
+    one_task = spark.createDataFrame(rows, "level int, content binary").coalesce(1)
+    for level, rendering in one_task.select("level", images.render(F.col("content"), (50, 70))).collect():
+        assert np.abs(pictures.decode(rendering.resized).astype(int) - level).max() <= 1
+
+
 def test_resizing_neither_turns_nor_mirrors(render, pictures):
     resized = render(pictures.encode(gradient(900, 300)), (100, 200)).resized
     assert mean_difference(pictures.decode(resized), gradient(100, 200)) < 2
