@@ -16,7 +16,7 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def carried(columns: Sequence[str] | None) -> Column:
+def carried(columns: Sequence[str] | None = None) -> Column:
     """The named input columns, or all, as one struct ``row``, where no working column can clash."""
     return F.struct(*(columns or ["*"])).alias("row")
 
