@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from platework import storage
-from platework.scratch import scratch_path
+from platework.scratch import lasting_path
 
 _BASE_CLASS = "RowFunction"
 
@@ -48,7 +48,7 @@ def _compile(context: SparkContext, source: str) -> JavaObject:
         for name, bytecode in compiler.getBytecodes().items():
             archive.writestr(name.replace(".", "/") + ".class", bytecode)
     spark = SparkSession.active()
-    location = scratch_path(spark, source) + ".jar"
+    location = lasting_path(spark, source) + ".jar"
     storage.write_bytes(spark, location, jar.getvalue())
     context._jsc.addJar(storage.uri(spark, location))
     return compiler.getClassLoader()

@@ -27,7 +27,7 @@ def with_row_ids(
     once, because Spark draws their bounds by sampling and would draw others the next time.
     """
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    ranked = materialize(_sorted(table, order).withColumns(places), "ranked")
+    ranked = materialize(sort_in_ranges(table, order).withColumns(places), "ranked")
     # One row per partition, however many rows the table has.
     ranges = ranked.groupBy("_range").agg(F.count("*"), F.min("_place")).collect()
 
@@ -62,7 +62,7 @@ def value_pieces(table: DataFrame, key: str, order: str, value: str, separator:
     schema = StructType([table.schema[key], *StructType.fromDDL("piece long, n_values long, values string")])
     columns = [order, key, value]
     entry = F.concat(F.lit(separator), F.col(value).cast("string"))
-    entries = _sorted(table.select(*columns), columns).select(key, entry).toDF("key", "entry")
+    entries = sort_in_ranges(table.select(*columns), columns).select(key, entry).toDF("key", "entry")
     joined = entries.mapInArrow(join_each_key, schema)
     return joined.withColumn("values", F.substr("values", F.lit(len(separator) + 1)))
 
@@ -87,15 +87,15 @@ def value_lists(
     )
 
 
-def _sorted(table: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort the rows within and across partitions.
+def sort_in_ranges(table: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """Sort the rows within and across partitions, of which there are at most ``ranges`` if it is given.
 
     The input partition breaks ties, so even a mass of equal rows is shared between tasks. Unlike
     a random number, it is the same when a lost task runs again.
     """
     return (
         table.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*([ranges] if ranges else []), *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
@@ -12,13 +15,20 @@ from platework.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused location that lasts as long as the enclosing ``temporary_scratch``, or the application."""
+    folder = _block_folder.get()
+    return _unused(folder, purpose) if folder else lasting_path(spark, purpose)
+
+
+def lasting_path(spark: SparkSession, purpose: str) -> str:
     """An unused location below ``spark.checkpoint.dir`` that lasts until the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    folder = _application_folder(context, shared or _default_folder(spark))
-    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+    return _unused(_application_folder(context, shared or _default_folder(spark)), purpose)
 
 
 def materialize(table: DataFrame, purpose: str) -> DataFrame:
@@ -27,11 +37,33 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, fixes values that a second run would change, and tells the optimizer
     the table's true size.
     """
-    location = scratch_path(table.sparkSession, purpose)
+    return _save(table, scratch_path(table.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Give back all scratch space that is taken inside the block, when the block ends.
+
+    Yields a function like ``materialize`` for the results that must outlast the block.
+    """
+    results = scratch_path(spark, "results")
+    with storage.disposable_folder(spark, lasting_path(spark, "work")) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield lambda table, purpose: _save(table, _unused(results, purpose))
+        finally:
+            _block_folder.reset(outer)
+
+
+def _save(table: DataFrame, location: str) -> DataFrame:
     table.write.parquet(location)
     return table.sparkSession.read.schema(table.schema).parquet(storage.literal(location))
 
 
+def _unused(folder: str, purpose: str) -> str:
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
 def _default_folder(spark: SparkSession) -> str:
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -60,6 +61,17 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return path.toString()
 
 
+@contextmanager
+def disposable_folder(spark: SparkSession, name_start: str) -> Iterator[str]:
+    """Make a new folder whose location begins with ``name_start``, and remove it when the block ends."""
+    file_system, path = _resolve(spark, f"{name_start}-{uuid.uuid4().hex}")
+    file_system.mkdirs(path)
+    try:
+        yield path.toString()
+    finally:
+        file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     file_system = path.getFileSystem(settings(spark))
