@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platework.scratch import materialize
+from platework.llm.tables import look_up
+from platework.scratch import materialize, temporary_scratch
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable from it, for every node that is not a root.
 
-    ``links`` has the columns ``high`` and ``low``, with high > low. The number of rounds grows with the
-    logarithm of a component's size. Each round is saved, so a lost executor repeats only part of one.
+    ``links`` has the columns ``high`` and ``low``, with high > low. The number of steps grows with the
+    logarithm of a component's size. Each step is saved, so a lost executor repeats only part of one.
     """
-    links = materialize(links, "links")
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with temporary_scratch(links.sparkSession) as keep:
+        links = materialize(links, "links")
+        while not _are_stars(links):
+            links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        return keep(links.select(F.col("high").alias("node"), F.col("low").alias("root")), "roots")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Point each link's high end at the smallest neighbour of its low end."""
+    """Point each link's high end at the smallest neighbour of its low end, which may have most links."""
     smallest = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    moved = look_up(links, smallest, "low").select("high", F.coalesce("smallest", "low").alias("low"))
     return moved.distinct()
 
 

@@ -25,6 +25,9 @@ RESULTS = (*MEASURES, "base_failed", "kept", "host", "host_verdict", "host_failu
 # The prior weighs as much as this many documents, at least and at most.
 PRIOR_WEIGHTS = (4.0, 1000.0)
 
+# A host with this many documents has half a vote on the prior, and not even the largest has a whole one.
+HALF_VOTE_DOCS = 20
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -59,20 +62,27 @@ class BetaPrior:
     mean: float
     weight: float
 
+    @staticmethod
+    def moments(failed: Column, docs: Column) -> Column:
+        """The sums over hosts that ``from_moments`` takes."""
+        vote, rate = docs / (docs + HALF_VOTE_DOCS), failed / docs
+        terms = (vote, vote**2, vote / docs, vote**2 / docs, vote * rate, vote * rate**2)
+        return F.array(*map(F.sum, terms))
+
     @classmethod
-    def from_moments(
-        cls, hosts: int, docs: int, docs_squared: float, failed: int, failed_times_rate: float
-    ) -> "BetaPrior":
-        """Match the beta-binomial's moments to sums over hosts (Kleinman, 1973).
+    def from_moments(cls, sums: Sequence[float | None]) -> "BetaPrior":
+        """Match the weighted moments of the beta-binomial distribution (Kleinman, 1973).
 
         Only the spread of rates beyond what sampling explains counts as a difference between hosts.
         """
+        votes, votes_squared, noise, noise_times_vote, rates, rates_squared = sums
         lightest, heaviest = PRIOR_WEIGHTS
-        if not hosts:
+        if not votes:
             return cls(0.0, lightest)
-        mean = failed / docs
-        room = mean * (1 - mean) * (docs - docs_squared / docs - (hosts - 1))
-        excess = failed_times_rate - failed * mean - mean * (1 - mean) * (hosts - 1)
+        mean = rates / votes
+        sampling = mean * (1 - mean) * (noise - noise_times_vote / votes)
+        room = mean * (1 - mean) * (votes - votes_squared / votes) - sampling
+        excess = rates_squared - rates * mean - sampling
         weight = room / excess - 1 if room > 0 and excess > 0 else heaviest
         return cls(mean, min(max(weight, lightest), heaviest))
 
@@ -96,7 +106,7 @@ def apply_host_rules(
     texts = docs.select(carried(keep), domain(F.col(source)).alias("host"), "text")
     measured = materialize(measure(texts), "measured")
     failures = rules.failures()
-    judged = look_up(measured, judge_hosts(measured, rules), "host", spread_by=F.struct(*MEASURES))
+    judged = look_up(measured, judge_hosts(measured, rules), "host")
     verdict = F.coalesce("host_verdict", F.lit("unknown"))
     base_failed = failures["too_short"] | failures["repetitive"]
     host_rejects = (verdict == "blocked") | ((verdict == "watched") & reduce(or_, failures.values()))
@@ -159,10 +169,8 @@ def judge_hosts(measured: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _priors(hosts: DataFrame, rules: list[str]) -> dict[str, BetaPrior]:
-    docs = F.col("n_docs")
-    sizes = [F.count("*"), F.sum(docs), F.sum(docs**2)]
-    moments = [F.struct(*sizes, F.sum(rule), F.sum(F.col(rule) ** 2 / docs)) for rule in rules]
-    return {rule: BetaPrior.from_moments(*sums) for rule, sums in zip(rules, hosts.agg(*moments).first())}
+    sums = hosts.agg(*(BetaPrior.moments(F.col(rule), F.col("n_docs")).alias(rule) for rule in rules)).first()
+    return {rule: BetaPrior.from_moments(sums[rule]) for rule in rules}
 
 
 def _sorted_windows(words: Column) -> Column:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 from operator import xor
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,10 @@ from platework.llm.tables import carried, look_up, shuffle_partitions, unpacked
 from platework.llm.tasks import ship_package
 from platework.scratch import materialize
 
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+RESULTS = ("fingerprint", "component_id")
+
+# How many fingerprints may have the same home on average. Each visitor is compared with all of them.
+MAX_MEAN_AT_HOME = 64
 
 # For each value of a byte, its eight bits from the lowest up.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -38,7 +42,12 @@ class HammingCode:
     with four, 2**11 and 36; with six, 2**57 and 652.
     """
 
-    checks: int = 5
+    checks: int
+
+    @classmethod
+    def for_size(cls, n_fingerprints: int) -> "HammingCode":
+        """Five checks, until comparisons at crowded anchors would cost more than the copies of six."""
+        return cls(5 if n_fingerprints <= MAX_MEAN_AT_HOME << 26 else 6)
 
     @property
     def length(self) -> int:
@@ -77,11 +86,7 @@ class HammingCode:
 
 
 def find_near_duplicates(
-    docs: DataFrame,
-    shingle_words: int = 3,
-    max_distance: int = 2,
-    code: HammingCode = HammingCode(),
-    keep: Sequence[str] | None = None,
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Every row of ``docs``, with its columns in ``keep`` (by default all), ``fingerprint`` and
     ``component_id``: the smallest ``doc_id`` reachable over links of at most ``max_distance`` bits.
@@ -91,21 +96,17 @@ def find_near_duplicates(
     whose votes tie is 0. Repeated rows all come back. A row without an id is linked too, and its
     ``component_id`` is null only if no row in its component has one. No rows give no rows.
     """
-    grouped = _with_components(docs, shingle_words, max_distance, code, keep)
-    return unpacked(grouped, ["fingerprint", "component_id"])
+    grouped = _with_firsts(docs, shingle_words, max_distance, keep)
+    return unpacked(grouped.withColumn("component_id", F.col("first.doc_id")), RESULTS)
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, code: HammingCode = HammingCode()
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row of each component of ``find_near_duplicates``, unchanged: that with the smallest id.
 
     If several rows have that id, or none has an id, still only one of them stays.
     """
-    grouped = _with_components(docs, shingle_words, max_distance, code, None)
-    firsts = grouped.where(F.col("root").isNotNull() & F.col("doc_id").eqNullSafe(F.col("component_id")))
-    one_each = firsts.groupBy("root").agg(F.min_by("row", "fingerprint").alias("row"))
-    return unpacked(grouped.where(F.col("root").isNull()).select("row").union(one_each.select("row")))
+    grouped = _with_firsts(docs, shingle_words, max_distance, None)
+    return unpacked(grouped.where(F.col("first") == F.col("rank")))
 
 
 def with_fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -114,7 +115,7 @@ def with_fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
     Words are split at ASCII white space and A to Z is lowered. A text with fewer words than a shingle
     is one shingle. Spark hashes the shingles, with its seed of 42, and NumPy counts the bits.
     """
-    lowered = F.translate(F.coalesce("text", F.lit("")), _CAPITALS, _CAPITALS.lower())
+    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
     words = F.col("words")
 
     def shingle_hash(first: Column) -> Column:
@@ -127,7 +128,7 @@ def with_fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
     return split.withColumn("fingerprint", F.arrow_udf(_majority_bits, "long")(hashes)).drop("words")
 
 
-def near_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode = HammingCode()) -> DataFrame:
+def near_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode) -> DataFrame:
     """Each pair ``high`` > ``low`` of distinct fingerprints within ``max_distance`` bits, once."""
     visitors = code.anchors(fingerprints, max_distance).withColumnRenamed("fingerprint", "high")
     at_home = code.anchors(fingerprints, 0).withColumnRenamed("fingerprint", "low")
@@ -137,22 +138,26 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode = H
     return visitors.join(at_home.hint("merge"), "anchor").where(near).select(high, low)
 
 
-def _with_components(
-    docs: DataFrame, shingle_words: int, max_distance: int, code: HammingCode, keep: Sequence[str] | None
+def _with_firsts(
+    docs: DataFrame, shingle_words: int, max_distance: int, keep: Sequence[str] | None
 ) -> DataFrame:
-    """``root`` names a row's component, and is null if the row is alone in it."""
-    texts = docs.select(carried(keep), "doc_id", "text")
+    """Give each row a ``rank`` of its own that sorts by id, and ``first``, the lowest in its component."""
+    serial = F.monotonically_increasing_id().alias("serial")
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", serial).alias("rank")
+    texts = docs.select(carried(keep), rank, "text")
     rows = materialize(with_fingerprints(texts, shingle_words), "fingerprinted")
-    merged = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    merged = rows.groupBy("fingerprint").agg(F.min("rank").alias("rank"), F.count("*").alias("n_rows"))
     distinct = materialize(merged, "fingerprints")
+
     spread = distinct.select("fingerprint").repartition(shuffle_partitions(docs), "fingerprint")
-    roots = component_roots(near_pairs(spread, max_distance, code)).withColumnRenamed("node", "fingerprint")
+    links = near_pairs(spread, max_distance, HammingCode.for_size(distinct.count()))
+    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
 
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    sizes = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("n_rows").alias("size"))
-    members = rooted.join(sizes.where(F.col("size") > 1), "root").select("fingerprint", "root", "component_id")
-    grouped = look_up(rows, members, "fingerprint", spread_by="doc_id")
-    return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    groups = rooted.groupBy("root").agg(F.min("rank").alias("first"), F.sum("n_rows").alias("size"))
+    members = look_up(rooted, groups.where(F.col("size") > 1), "root").where(F.col("size").isNotNull())
+    grouped = look_up(rows, members.select("fingerprint", "first"), "fingerprint")
+    return grouped.withColumn("first", F.coalesce("first", "rank"))
 
 
 def _majority_bits(hashes: pa.Array) -> pa.Array:
@@ -160,6 +165,7 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
     places = np.arange(8, dtype=np.uint16) << 8
     majorities = np.zeros((len(hashes), 8, 8), bool)
     for row, own in enumerate(hashes):
-        tally = np.bincount((own.values.to_numpy().view(np.uint8).reshape(-1, 8) + places).ravel(), None, 2048)
+        cells = own.values.to_numpy().view(np.uint8).reshape(-1, 8) + places
+        tally = np.bincount(cells.ravel(), minlength=8 * 256)
         majorities[row] = 2 * (tally.reshape(8, 256) @ _BITS) > len(own)
     return pa.array(np.packbits(majorities, axis=2, bitorder="little").ravel().view(np.int64))

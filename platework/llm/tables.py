@@ -10,6 +10,9 @@ from platework.scratch import materialize
 # A look-up table is broadcast while its rows, as JSON, are measured to be no larger than this.
 BROADCAST_BYTES = 16 << 20
 
+# A frequent key is cut into parts of which this many would fill one task.
+SALTS_PER_TASK = 4
+
 
 def shuffle_partitions(table: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
@@ -27,19 +30,29 @@ def unpacked(table: DataFrame, results: Sequence[str] = ()) -> DataFrame:
     return table.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
-def look_up(rows: DataFrame, entries: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+def look_up(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
     """Left join with ``entries``, which has one row per ``key``, however often a key occurs in ``rows``.
 
-    Small entries are broadcast. Otherwise the rows of a key are salted by ``spread_by`` over all
-    tasks, and an entry is copied only to the salts that its key really has.
+    Small entries are broadcast. Otherwise each frequent key gets salts in proportion to its rows, and its
+    entry is copied to all of them. The salt follows a row's partition, so a repeated task draws the same.
     """
     entries = materialize(entries, "entries")
     size = entries.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if (size or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(entries), key, "left")
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
-    copies = salted.select(key, "salt").distinct().join(entries, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+    all_salts = SALTS_PER_TASK * shuffle_partitions(rows)
+    rows_per_salt = max(rows.count() / all_salts, 1)
+    needs = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("salts"))
+    # Fewer than all_salts keys can have more than rows_per_salt rows.
+    frequent = F.broadcast(materialize(needs.where(F.col("salts") > 1), "frequent"))
+    salts = F.coalesce("salts", F.when(F.isnull(key), all_salts), F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(frequent, key, "left").withColumn("salt", salt).drop("salts")
+
+    copies = salted(entries, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.spark_partition_id() % salts).join(copies, [key, "salt"], "left").drop("salt")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from platework import storage
-from platework.scratch import scratch_path
+from platework.scratch import lasting_path
 
 type Batches = Iterator[pa.RecordBatch]
 
@@ -42,14 +42,19 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def decoded(values: pa.Array) -> list[str]:
     """The texts of a ``utf8`` column. Bytes that are not UTF-8 become U+FFFD."""
-    return [value.decode(errors="replace") for value in values.to_pylist()]
+    return [value.decode(errors="replace") for value in values.to_numpy(zero_copy_only=False)]
 
 
-def map_texts(function: Callable[[list[str]], Sequence], result: pa.DataType, text: Column | str) -> Column:
-    """The column that ``function`` gives, called on lists of texts in which null is empty."""
+def map_texts(
+    function: Callable[[list[str]], Sequence],
+    result: pa.DataType,
+    text: Column | str,
+    max_bytes: int = SLICE_BYTES,
+) -> Column:
+    """The column that ``function`` gives, called on ``slices`` of the texts, in which null is empty."""
 
     def apply(values: pa.Array) -> pa.Array:
-        results = [pa.array(function(decoded(values[part])), result) for part in slices(values)]
+        results = [pa.array(function(decoded(values[part])), result) for part in slices(values, max_bytes)]
         return pa.chunked_array(results, result).combine_chunks()
 
     ship_package(SparkSession.active().sparkContext)
@@ -70,7 +75,7 @@ def ship_package(context: SparkContext) -> None:
         for name, source in _sources(resources.files("platework"), "platework"):
             archive.writestr(name, source)
     spark = SparkSession.active()
-    location = scratch_path(spark, "library") + ".zip"
+    location = lasting_path(spark, "library") + ".zip"
     storage.write_bytes(spark, location, packed.getvalue())
     context.addPyFile(storage.uri(spark, location))
 

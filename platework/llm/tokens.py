@@ -11,18 +11,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from platework.llm import files
-from platework.llm.tasks import Batches, decoded, slices
+from platework.llm.tasks import Batches, decoded, map_texts, slices
 
 # Text that is encoded at a time, and the words whose ids a worker remembers (about 30 bytes each).
 ENCODE_BYTES = 6 << 20
 REMEMBERED_WORDS = 600_000
 
 # A tokenizer is used word by word only if that leaves the ids of this text unchanged.
-_PROBE = "It's  a test,\n\n of 12 345 Wörds  ΟΔΟΣ é ́x .\n\tand:\r\n<|x|> 字 in the end.\n "
+_PROBE = "It's  a test,\n\n of 12 345 Wörds\u00a0 ΟΔΟΣ e\u0301 \u0301x .\n\tand:\r\n<|x|> 字 in the end.\n "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,7 +43,7 @@ class SharedTokenizer:
         """Read the file at ``path``. ``end_id`` is put after the ids of every text."""
         with files.open_file(path) as source:
             definition = source.read().decode()
-        largest = max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id or 0)
+        largest = max([*Tokenizer.from_str(definition).get_vocab().values(), end_id or 0])
         id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         return cls(spark.sparkContext.broadcast(definition), id_type, end_id)
 
@@ -64,6 +64,14 @@ class SharedTokenizer:
                 ids, bounds = self.encode(batch["text"][part])
                 yield from zip(batch["doc_id"][part].to_pylist(), np.split(ids, bounds[1:-1]))
 
+    def count(self, text: Column | str) -> Column:
+        """How many ids ``encode`` gives for each text."""
+
+        def counts(texts: list[str]) -> np.ndarray:
+            return np.diff(self.encode(pa.array(texts).cast(pa.binary()))[1])
+
+        return map_texts(counts, pa.int64(), text, ENCODE_BYTES)
+
 
 class _Encoder:
     """Cuts texts into words, looks them up among those seen before, and encodes only the new ones."""
@@ -137,7 +145,8 @@ def _phrases(words: list[str], max_words: int = 64) -> Iterator[list[str]]:
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line end that does not follow white space. No byte is dropped.
+    """Cut before each space or line end that does not follow white space, and before a comma or full stop
+    that follows a small letter. No byte is dropped.
 
     Returns the words, and the number of each text's first word with the total after it.
     """
@@ -151,6 +160,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data), bool)
     is_cut[spaces[last > 0x20]] = True
     is_cut[doubtful] = False
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    is_cut[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
     is_cut[origins] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])

@@ -11,6 +11,10 @@ from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+
+# A stretch of a text, in code points from 0 and without its end.
+SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 # An odd multiplier, so that its powers have inverses modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
