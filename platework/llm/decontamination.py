@@ -1,14 +1,15 @@
 """Finding benchmark items in documents by greedy string tiling, also when their parts are reordered.
 
-The benchmark is indexed by its runs of a few words, in blocks of bounded size that every task gets.
-Joining a document's runs with the index gives seeds. Where the seeds of an item could reach the
-threshold, the two texts are tiled with running Karp-Rabin (Wise, 1993). Documents are never shuffled.
+The benchmark is indexed by its runs of a few words, in blocks of bounded size that every task gets, one
+at a time. Joining a document's runs with the index gives seeds. Where the seeds of an item could reach
+the threshold, the two texts are tiled with running Karp-Rabin (Wise, 1993). No seed is ever shuffled.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platework.llm.tables import carried, look_up, unpacked
 from platework.llm.tasks import decoded, map_texts, utf8
-from platework.llm.words import HashIndex, Words, rolling_hashes, runs
+from platework.llm.words import SPAN, HashIndex, Words, rolling_hashes, runs
+from platework.scratch import materialize
 
-_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-LEAK = pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.list_(_SPAN))])
+LEAK = pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.list_(SPAN))])
 
 
 class Tile(NamedTuple):
@@ -44,16 +46,22 @@ def find_contamination(
     An item of ``benchmark`` (``item_id``, ``text``) has leaked into a document if tiles of ``min_match``
     words or more cover at least ``min_coverage`` of its words; case and punctuation do not count.
     ``leaks`` lists those items by id with their tiles as spans of the document, and ``coverage`` is the
-    highest among them, or 0.
+    highest among them, or 0. A benchmark above ``block_bytes`` takes one pass over ``docs`` per block.
 
     A null or empty document is clean, and a long one is searched whole. An item that is null or has fewer
     than ``min_match`` words matches nothing, and a repeated one counts once. Of equally long matches the
     earlier is marked. Ids may be null, repeated rows all come back, and either table may be empty.
     """
-    blocks = _blocks(benchmark, min_match, block_bytes)
-    leaks = F.sort_array(F.concat(*(_leaks(block, min_coverage) for block in blocks)))
-    coverage = F.coalesce(F.array_max(leaks["coverage"]), F.lit(0.0))
-    return docs.withColumns({"contaminated": F.size(leaks) > 0, "coverage": coverage, "leaks": leaks})
+    items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text"))
+    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0]
+    n_blocks = math.ceil((size or 1) / block_bytes)
+    blocks = (_share_block(items, number, n_blocks, min_match) for number in range(n_blocks))
+    if n_blocks == 1:
+        return docs.withColumns(_results(_leaks(next(blocks), min_coverage)))
+    texts = docs.select(carried(), "text", F.sha2(utf8("text"), 256).alias("digest"))
+    searched = look_up(texts.drop("text"), _leaks_by_digest(texts, blocks, min_coverage), "digest")
+    results = _results(F.coalesce("leaks", F.array()))
+    return unpacked(searched.withColumns(results), list(results))
 
 
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[Tile]:
@@ -123,7 +131,8 @@ class _Block:
     def of(cls, items: pa.Table, min_match: int) -> "_Block":
         words = Words.of(decoded(items["text"]))
         places, seeds = words.grams(min_match)
-        return cls(items["item_id"].to_pylist(), words.hashes, words.bounds, min_match, places, HashIndex(seeds))
+        item_ids = items["item_id"].to_pylist()
+        return cls(item_ids, words.hashes, words.bounds, min_match, places, HashIndex(seeds))
 
     def candidates(self, seeds: np.ndarray, min_coverage: float) -> np.ndarray:
         """The items that ``seeds`` cover enough. Tiles lie within seeds, so no other item can leak."""
@@ -151,15 +160,26 @@ class _Block:
         return found
 
 
-def _blocks(benchmark: DataFrame, min_match: int, block_bytes: int) -> Iterator[Broadcast]:
-    """The benchmark is measured first, and dealt by hash into blocks of about ``block_bytes``."""
-    items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text"))
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0]
-    n_blocks = math.ceil((size or 1) / block_bytes)
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(_Block.of(block.distinct().toArrow(), min_match))
+def _share_block(items: DataFrame, number: int, n_blocks: int, min_match: int) -> Broadcast:
+    """Items are dealt to the blocks by hash, so the copies of one meet in the same block."""
+    block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
+    return items.sparkSession.sparkContext.broadcast(_Block.of(block.distinct().toArrow(), min_match))
 
 
 def _leaks(block: Broadcast, min_coverage: float) -> Column:
     return map_texts(lambda texts: block.value.leaks(texts, min_coverage), pa.list_(LEAK), "text")
+
+
+def _leaks_by_digest(texts: DataFrame, blocks: Iterable[Broadcast], min_coverage: float) -> DataFrame:
+    """One pass over the texts per block. Its findings are saved, so that the block can be let go."""
+    passes = []
+    for block in blocks:
+        found = texts.select("digest", F.explode(_leaks(block, min_coverage)).alias("leak"))
+        passes.append(materialize(found.distinct(), "leaks"))
+        block.destroy()
+    return reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list("leak").alias("leaks"))
+
+
+def _results(leaks: Column) -> dict[str, Column]:
+    coverage = F.coalesce(F.array_max(leaks["coverage"]), F.lit(0.0))
+    return {"contaminated": F.size(leaks) > 0, "coverage": coverage, "leaks": F.sort_array(leaks)}

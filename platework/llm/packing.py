@@ -18,6 +18,9 @@ _NUMBERS = [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_to
 _PIECES = pa.schema([*_NUMBERS, ("ids", pa.binary())])
 PACKED = pa.schema([*_NUMBERS, ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
 
+# The share of its capacity from which a window is left as it is.
+FULL_ENOUGH = 0.98
+
 # A window's total length, a tie-break, and the items in it.
 type _Window = tuple[int, int, list[int]]
 
@@ -73,29 +76,34 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     padding = F.when(F.bit_count(length) == 1, 0).otherwise(capacity - length).cast("int")
     pads = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), padding))
     ids = F.aggregate("pieces", F.lit(b""), lambda joined, piece: F.concat(joined, piece["ids"]))
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(F.sum("length").alias("n_tokens"), ordered)
-        .select("sequence_id", length, F.col("pieces.offset").alias("offsets"), F.concat(ids, pads).alias("ids"))
-    )
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered)
+    offsets = F.col("pieces.offset").alias("offsets")
+    return sequences.select("sequence_id", length, offsets, F.concat(ids, pads).alias("ids"))
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The positions in ``lengths``, divided into near-equal windows of at most ``capacity``.
 
     Differencing starts with the fewest windows that could hold everything. Whenever some exceed the
-    capacity, it starts again with as many more as their excess would fill.
+    capacity, the count rises by as many as their excess would fill, and all windows that are not
+    ``FULL_ENOUGH`` already are differenced again.
     """
-    if any(length > capacity for length in lengths):
-        raise ValueError(f"an item is longer than the capacity of {capacity}")
-    full = [[item] for item, length in enumerate(lengths) if length == capacity]
-    partial = {item: length for item, length in enumerate(lengths) if length < capacity}
-    n_windows, excess, windows = 0, sum(partial.values()), []
-    while excess:
-        n_windows += math.ceil(excess / capacity)
-        windows = difference(partial, n_windows)
+    if not all(0 < length <= capacity for length in lengths):
+        raise ValueError(f"every length must be from 1 to the capacity of {capacity}")
+    closed = [[item] for item, length in enumerate(lengths) if length == capacity]
+    waiting = {item: length for item, length in enumerate(lengths) if length < capacity}
+    n_windows = math.ceil(sum(lengths) / capacity)
+    while waiting:
+        windows = difference(waiting, n_windows - len(closed))
         excess = sum(max(total - capacity, 0) for total, _, _ in windows)
-    return full + [sorted(items) for _, _, items in sorted(windows, reverse=True)]
+        n_windows += math.ceil(excess / capacity)
+        waiting = {}
+        for total, _, items in windows:
+            if not excess or FULL_ENOUGH * capacity <= total <= capacity:
+                closed.append(sorted(items))
+            else:
+                waiting |= {item: lengths[item] for item in items}
+    return closed
 
 
 def difference(lengths: dict[int, int], n_windows: int) -> list[_Window]:

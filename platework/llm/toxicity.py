@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from platework.llm.tables import labelled_sample
 from platework.llm.tasks import Batches, decoded, map_batches, map_texts, slices, utf8
-from platework.llm.words import HashIndex, Words, scramble
+from platework.llm.words import SPAN, HashIndex, Words, scramble
 from platework.scratch import materialize
 
 # The prior's weight as a share of the training words, spread over the words by their frequency.
@@ -30,7 +30,7 @@ MIN_ODDS = 4.0
 # Near copies among the training documents are recognised by this many bands of two min-hashes.
 COPY_BANDS = 4
 
-_SEGMENTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
+_SEGMENTS = pa.list_(pa.struct([*SPAN, ("score", pa.float64()), ("text_length", pa.int64())]))
 _COUNTS = pa.schema([(name, pa.int64()) for name in ("word", "clean", "toxic")])
 
 
@@ -66,8 +66,8 @@ class Lexicon:
         shared = min(self._log_odds(rest[None], shares)[0], -1e-3)
         return np.append(np.where(telling, own, shared), shared)
 
-    def segments(self, texts: list[str], scores: np.ndarray) -> list[list[tuple[int, int, float]]]:
-        """The span and score of all maximal segments of each text."""
+    def segments(self, texts: list[str], scores: np.ndarray) -> list[list[tuple[int, int, float, int]]]:
+        """The span and score of all maximal segments of each text, with the length of that text."""
         words = Words.of(texts)
         places, entries = self.index.join(words.hashes)
         values = np.full(len(words.hashes), scores[-1])
@@ -75,7 +75,8 @@ class Lexicon:
         found = [[] for _ in texts]
         for text in np.unique(words.owners[values > 0]):
             segments = maximal_segments(values[words.bounds[text] : words.bounds[text + 1]])
-            found[text] = [(*words.span(text, start, stop), score) for start, stop, score in segments]
+            for start, stop, score in segments:
+                found[text].append((*words.span(text, start, stop), score, len(texts[text])))
         return found
 
     def _log_odds(self, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -90,15 +91,15 @@ class ChanceLaw:
     rate: float
     decay: float
 
-    def log_expected(self, score: Column, length: Column) -> Column:
-        """The logarithm of how many segments of ``score`` a clean text of ``length`` would have."""
-        return F.log(self.rate * (length + 1)) - self.decay * score
+    def log_expected(self, segment: Column) -> Column:
+        """The logarithm of how many such segments a clean text of the same length would have."""
+        return F.log(self.rate * segment["text_length"]) - self.decay * segment["score"]
 
-    def evidence(self, segments: Column, length: Column) -> Column:
+    def evidence(self, segments: Column) -> Column:
         """The sum of -ln p over a text's segments, p being the Gumbel tail 1 - exp(-expected)."""
 
         def add(total: Column, segment: Column) -> Column:
-            rarity = self.log_expected(segment["score"], length)
+            rarity = self.log_expected(segment)
             return total - F.when(rarity < -30, rarity).otherwise(F.log(-F.expm1(-F.exp(rarity))))
 
         return F.aggregate(segments, F.lit(0.0), add)
@@ -106,10 +107,14 @@ class ChanceLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, its law of chance segments, and the logistic curve from evidence to probability."""
+    """A lexicon, its law of chance segments, and the logistic curve from evidence to probability.
+
+    ``floor`` is the share of toxic documents among those in which the lexicon finds nothing.
+    """
 
     lexicon: Lexicon
     chance: ChanceLaw
+    floor: float
     intercept: float
     slope: float
 
@@ -136,13 +141,13 @@ def train_toxicity(
         scores = lexicon.scores(without=value)
         segments = map_texts(lambda texts: shared.value.segments(texts, scores), _SEGMENTS, "text")
         own = sample.where(F.col("label") == value)
-        return own.select("label", _length().alias("length"), segments.alias("segments"))
+        return own.select("label", F.length("text").alias("length"), segments.alias("segments"))
 
     scanned = materialize(left_out(0).union(left_out(1)), "segments")
     chance = _fit_chance(scanned.where(F.col("label") == 0))
-    feature = F.round(F.log1p(chance.evidence(F.col("segments"), F.col("length"))), 2)
+    feature = F.round(F.log1p(chance.evidence(F.col("segments"))), 2)
     bins = scanned.groupBy(feature).agg(F.count("*"), F.sum("label")).collect()
-    return ToxicityModel(lexicon, chance, *_fit_logistic(sorted(bins)))
+    return ToxicityModel(lexicon, chance, *_calibrate(sorted(bins)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
@@ -156,17 +161,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     shared, scores = docs.sparkSession.sparkContext.broadcast(model.lexicon), model.lexicon.scores()
     segments = map_texts(lambda texts: shared.value.segments(texts, scores), _SEGMENTS, "text")
 
-    def rated(length: Column) -> Column:
-        def with_e_value(segment: Column) -> Column:
-            return segment.withField("e_value", F.exp(model.chance.log_expected(segment["score"], length)))
-
-        return F.filter(F.transform(segments, with_e_value), lambda found: found["e_value"] <= significance)
+    def rated(segment: Column) -> Column:
+        e_value = F.exp(model.chance.log_expected(segment))
+        return segment.withField("e_value", e_value).dropFields("text_length")
 
-    # The length is bound as a lambda's argument, or Spark would count the text again for each segment.
-    length = F.array(_length())
-    evidence = F.transform(length, lambda known: model.chance.evidence(segments, known))[0]
-    score = 1 / (1 + F.exp(-model.intercept - model.slope * F.log1p(evidence)))
-    return docs.withColumns({"score": score, "passages": F.transform(length, rated)[0]})
+    passages = F.filter(F.transform(segments, rated), lambda found: found["e_value"] <= significance)
+    curve = 1 / (1 + F.exp(-model.intercept - model.slope * F.log1p(model.chance.evidence(segments))))
+    return docs.withColumns({"score": F.greatest(curve, F.lit(model.floor)), "passages": passages})
 
 
 def maximal_segments(scores: np.ndarray) -> list[Segment]:
@@ -192,10 +193,6 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     return [Segment(start, stop, high - low) for start, stop, low, high, _ in stack]
 
 
-def _length() -> Column:
-    return F.coalesce(F.length("text"), F.lit(0))
-
-
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """Drop the documents that share a band with a smaller id of the same label. The sample is bounded."""
     keys = map_texts(_band_keys, pa.list_(pa.int64()), "text")
@@ -254,12 +251,16 @@ def _fit_chance(clean: DataFrame) -> ChanceLaw:
     return ChanceLaw(rate=segments / length, decay=segments / score)
 
 
-def _fit_logistic(bins: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
-    """Intercept and slope for rows of (feature, documents, toxic ones), by damped Newton steps.
+def _calibrate(bins: Sequence[tuple[float, int, int]]) -> tuple[float, float, float]:
+    """Floor, intercept and slope for rows of (feature, documents, toxic ones), by damped Newton steps.
 
-    A weak Gaussian prior keeps both finite when the labels separate perfectly.
+    Toxic documents without evidence are explained by the floor, so they do not flatten the curve. A weak
+    Gaussian prior keeps the curve finite when the labels separate perfectly.
     """
     feature, documents, toxic = np.array(bins, float).reshape(-1, 3).T
+    missed = toxic * (feature == 0)
+    floor = (missed.sum() + 0.5) / (documents[feature == 0].sum() + 1)
+    documents, toxic = documents - missed, toxic - missed
     design, weights, prior = np.column_stack([np.ones_like(feature), feature]), np.zeros(2), 0.05
     for _ in range(100):
         expected = 1 / (1 + np.exp(-design @ weights))
@@ -267,4 +268,4 @@ def _fit_logistic(bins: Sequence[tuple[float, int, int]]) -> tuple[float, float]
         curvature = (design.T * documents * expected * (1 - expected)) @ design + prior * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         weights += step / max(1.0, np.abs(step).max())
-    return float(weights[0]), max(float(weights[1]), 0.0)
+    return float(floor), float(weights[0]), max(float(weights[1]), 0.0)
