@@ -16,7 +16,7 @@ from platework.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, THRESHOLD,
 from platework.llm.simhash import drop_near_duplicates
 from platework.llm.tables import carried, unpacked
 from platework.llm.tokens import tokenizer_file
-from platework.scratch import materialize
+from platework.scratch import temporary_scratch
 from platework.sources.tables import load_table
 
 
@@ -76,5 +76,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result is saved as Parquet and read again."""
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with temporary_scratch(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir), name)
     return docs

@@ -9,13 +9,18 @@ go to scratch space; call the operator itself to keep them.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platework.llm.chat import conversation_digests, format_conversations
 from platework.llm.decontamination import find_contamination
 from platework.llm.host_rules import apply_host_rules
+from platework.llm.licenses import scan_licenses
 from platework.llm.packing import pack_documents
 from platework.llm.quality import QualityModel, score_quality, train_quality
 from platework.llm.simhash import find_near_duplicates
+from platework.llm.token_files import read_token_files, write_token_files
 from platework.llm.tokens import tokenizer_file
 from platework.llm.toxicity import score_toxicity, train_toxicity
+from platework.llm.warc import index_pages, read_archives, write_archives
+from platework.scratch import materialize, scratch_path
 from platework.sources.tables import load_table
 
 # The score from which a classifier predicts label 1.
@@ -26,6 +31,8 @@ QUALITY_FOLD = (5, 0)
 TOXICITY_FOLD = (4, 2)
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 1
+FILE_TOKENIZER, FILE_END_ID = "word_bpe_49k.json", 2
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +62,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(*_predictions(TOXICITY_FOLD), "passages")
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``licenses`` that each document states, with the coverage and spans of every finding."""
+    return scan_licenses(load_table(spark, data_dir, "documents")).select("doc_id", "licenses", "findings")
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and read back each one's place, length and CRC-32."""
+    location = scratch_path(spark, "tokens")
+    docs = load_table(spark, data_dir, "documents")
+    write_token_files(docs, location, tokenizer_file(FILE_TOKENIZER), FILE_END_ID)
+    return read_token_files(spark, location).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format and save conversations, and read back digests of each one's turns and loss mask."""
+    formatted = format_conversations(turns, tokenizer_file(CHAT_TOKENIZER))
+    return conversation_digests(materialize(formatted, "conversations"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, and read back each one's record and the digest of its payload."""
+    archives = write_archives(load_table(spark, data_dir, "pages"), scratch_path(spark, "archives"))
+    return index_pages(read_archives(archives)).drop("archive", "offset")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality. A fifth is held out."""
     docs = load_table(spark, data_dir, "documents")
