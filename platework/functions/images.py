@@ -20,6 +20,9 @@ from platework.jvm import call_java
 RESIZED_QUALITY = 75
 CROP_QUALITY = 90
 
+# Most bytes of pixels that a task decodes at a time: 16 megapixels. Larger pictures are taken in strips.
+HELD_BYTES = 48 * 2**20
+
 # Weight of each colour in a pixel's grey (ITU-R BT.601).
 GREY_WEIGHTS = {"red": 0.299, "green": 0.587, "blue": 0.114}
 
@@ -28,6 +31,10 @@ _MEASURES = (
     "width int, height int, channels int, error string, "
     "cells array<struct<pixels: bigint, red: bigint, green: bigint, blue: bigint>>"
 )
+_REGIONS = (
+    "img_w int, img_h int, error string, "
+    "regions array<struct<x: int, y: int, width: int, height: int, pixels: int, contrast: int>>"
+)
 
 
 def render(
@@ -36,12 +43,13 @@ def render(
     labels: Column | None = None,
     resized_quality: int = RESIZED_QUALITY,
     crop_quality: int = CROP_QUALITY,
+    bicubic: bool = False,
 ) -> Column:
     """Decode an image once and give ``(img_w, img_h, error, resized, crops)``.
 
-    ``resized`` is the whole picture stretched to ``size``, or null without a size. ``crops`` holds
-    one JPEG per box of ``labels``, cut from the original and black beyond its edges. The result
-    is null where ``content`` is.
+    ``resized`` is the whole picture stretched to ``size``, or null without a size; ``bicubic`` makes it
+    sharper and slower than the bilinear default. ``crops`` holds one JPEG per box of ``labels``, cut from
+    the original and black beyond its edges. The result is null where ``content`` is.
     """
     if not (1 <= resized_quality <= 100 and 1 <= crop_quality <= 100):
         raise ValueError("a JPEG quality must be from 1 to 100")
@@ -49,8 +57,8 @@ def render(
         raise ValueError(f"both sides must be from 1 to {MAX_JPEG_SIDE}, not {size}")
     width, height = (F.lit(side).cast("int") for side in size or (None, None))
     rectangles = F.array() if labels is None else F.transform(or_no_boxes(labels), _rectangle)
-    arguments = (content, width, height, F.lit(resized_quality), rectangles, F.lit(crop_quality))
-    return call_java("Jpeg.Render", _RENDERING, *arguments)
+    arguments = (content, HELD_BYTES, width, height, bicubic, resized_quality, rectangles, crop_quality)
+    return call_java("Jpeg.Render", _RENDERING, *map(F.lit, arguments))
 
 
 def measure(content: Column, grid: int = 1) -> Column:
@@ -59,7 +67,17 @@ def measure(content: Column, grid: int = 1) -> Column:
     ``cells`` divides the picture into ``grid`` by ``grid`` parts, row by row, and holds the pixel
     count and colour sums of each. The result is null where ``content`` is.
     """
-    return call_java("Jpeg.Measure", _MEASURES, content, F.lit(grid))
+    return call_java("Jpeg.Measure", _MEASURES, content, F.lit(HELD_BYTES), F.lit(grid))
+
+
+def even_regions(content: Column, size: Size, edge: int = 10, min_pixels: int = 6) -> Column:
+    """Decode an image and give ``(img_w, img_h, error, regions)`` for the picture resized to ``size``.
+
+    A region is a patch of at least ``min_pixels`` that ends where colours change by ``edge``, summed over
+    red, green and blue. It has its box, its number of ``pixels`` and its ``contrast`` to what lies around.
+    """
+    arguments = (content, HELD_BYTES, *size, edge, min_pixels)
+    return call_java("Regions.Even", _REGIONS, *map(F.lit, arguments))
 
 
 def mean_colour(measures: Column, colour: str, cells: Iterable[int] = (0,)) -> Column:

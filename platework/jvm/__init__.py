@@ -12,43 +12,56 @@ from importlib import resources
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platework import storage
 from platework.scratch import lasting_path
 
-_BASE_CLASS = "RowFunction"
+# The source file that each one builds on.
+_PARENTS = {"Jpeg": "RowFunction", "Json": "RowFunction", "Store": "RowFunction", "Regions": "Jpeg"}
 
 
-def call_java(
-    name: str, return_type: str, *arguments: Column, setup: tuple[JavaObject, ...] = ()
-) -> Column:
+def call_java(name: str, return_type: str, *arguments: Column, setup: tuple[JavaObject, ...] = ()) -> Column:
     """Apply the UDF ``Source.Class``, constructed from ``setup``, to a row of ``arguments``."""
-    context = SparkSession.active().sparkContext
-    source, function = name.split(".")
-    loader = _compile(context, source)
-    constructor = loader.loadClass(f"platework.{source}${function}").getConstructors()[0]
-    parameters = context._gateway.new_array(context._jvm.Object, len(setup))
-    parameters[:] = setup
     row = F.struct(*(argument.alias(f"_{place}") for place, argument in enumerate(arguments)))
-    call = constructor.newInstance(parameters).of(row._jc, return_type)
-    return Column(call).alias(function.lower())
+    return Column(_construct(name, setup).of(row._jc, return_type)).alias(name.split(".")[1].lower())
 
 
-@cache
-def _compile(context: SparkContext, source: str) -> JavaObject:
-    """Compile one source file, ship it to the executors and return its class loader."""
-    compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
-    if source != _BASE_CLASS:
-        compiler.setParentClassLoader(_compile(context, _BASE_CLASS))
-    compiler.cook(resources.files(__name__).joinpath(f"{source}.java").read_text("utf-8"))
+def flat_map_java(name: str, schema: str, rows: DataFrame, setup: tuple[JavaObject, ...] = ()) -> DataFrame:
+    """All rows that the function ``Source.Class`` streams for each of ``rows``, however many they are."""
+    sql = rows.sparkSession._jvm.org.apache.spark.sql
+    encoder = sql.Encoders.row(sql.types.StructType.fromDDL(schema))
+    return DataFrame(rows._jdf.flatMap(_construct(name, setup), encoder), rows.sparkSession)
+
+
+def compile_java(spark: SparkSession, text: str, parent: JavaObject | None = None) -> JavaObject:
+    """Compile a source text, ship its classes to the executors and return their class loader."""
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+    if parent:
+        compiler.setParentClassLoader(parent)
+    compiler.cook(text)
     jar = io.BytesIO()
     with zipfile.ZipFile(jar, "w") as archive:
         for name, bytecode in compiler.getBytecodes().items():
             archive.writestr(name.replace(".", "/") + ".class", bytecode)
-    spark = SparkSession.active()
-    location = lasting_path(spark, source) + ".jar"
+    location = lasting_path(spark, "classes") + ".jar"
     storage.write_bytes(spark, location, jar.getvalue())
-    context._jsc.addJar(storage.uri(spark, location))
+    spark.sparkContext._jsc.addJar(storage.uri(spark, location))
     return compiler.getClassLoader()
+
+
+def _construct(name: str, setup: tuple[JavaObject, ...]) -> JavaObject:
+    context = SparkSession.active().sparkContext
+    source, function = name.split(".")
+    constructor = _load(context, source).loadClass(f"platework.{source}${function}").getConstructors()[0]
+    parameters = context._gateway.new_array(context._jvm.Object, len(setup))
+    parameters[:] = setup
+    return constructor.newInstance(parameters)
+
+
+@cache
+def _load(context: SparkContext, source: str) -> JavaObject:
+    parent = _load(context, _PARENTS[source]) if source in _PARENTS else None
+    text = resources.files(__name__).joinpath(f"{source}.java").read_text("utf-8")
+    return compile_java(SparkSession.active(), text, parent)

@@ -11,13 +11,22 @@ class Pictures:
         self.jvm = spark._jvm
         self.handover = str(folder / "pixels")
 
-    def encode(self, pixels, file_format="jpeg"):
+    def encode(self, pixels, file_format="jpeg", progressive=False, quality=75):
         height, width, channels = pixels.shape
         kinds = self.jvm.java.awt.image.BufferedImage
         image = kinds(width, height, kinds.TYPE_3BYTE_BGR if channels == 3 else kinds.TYPE_BYTE_GRAY)
         image.getRaster().setDataElements(0, 0, width, height, pixels.astype(np.uint8).tobytes())
         output = self.jvm.java.io.ByteArrayOutputStream()
-        assert self.jvm.javax.imageio.ImageIO.write(image, file_format, output)
+        imageio = self.jvm.javax.imageio
+        writer = imageio.ImageIO.getImageWritersByFormatName(file_format).next()
+        options = writer.getDefaultWriteParam()
+        options.setProgressiveMode(int(progressive))
+        options.setCompressionMode(imageio.ImageWriteParam.MODE_EXPLICIT)
+        options.setCompressionQuality(quality / 100)
+        stream = imageio.stream.MemoryCacheImageOutputStream(output)
+        writer.setOutput(stream)
+        writer.write(None, imageio.IIOImage(image, None, None), options)
+        stream.close()
         return bytes(output.toByteArray())
 
     def decode(self, content):

@@ -129,13 +129,49 @@ def test_other_numbers_of_channels_are_not_readable(render, pictures, channels):
     assert "channel" in render(content[: frame_at + 2] + frame + content[frame_at + 13 :]).error
 
 
-def test_pictures_too_large_to_hold_fail_their_own_row(render, pictures):
+@pytest.mark.parametrize("side", [100, 60000])
+def test_a_false_header_fails_its_own_row(render, pictures, side):
     content = pictures.encode(gradient(40, 30))
     size_at = content.index(b"\xff\xc0") + 5
-    # A made-up header that claims 60,000 by 60,000 pixels.
-    inflated = content[:size_at] + struct.pack(">HH", 60000, 60000) + content[size_at + 4 :]
+    # A made-up header that claims more pixels than the file has.
+    inflated = content[:size_at] + struct.pack(">HH", side, side) + content[size_at + 4 :]
     assert "pixels" in render(inflated).error
-    assert "pixels" in render(content, boxes=[box(width=65500, height=65500)]).error
+
+
+def test_a_picture_of_hundreds_of_megapixels_is_cut_and_read(render, pictures):
+    white = pictures.encode(np.full((80, 80, 1), 255))
+    [huge] = render(white, boxes=[box(x=-13_920, y=0, width=14_000, height=14_000)]).crops
+    rendering = render(huge, (175, 175), [box(x=13_912, y=0, width=16, height=8)])
+    assert (rendering.img_w, rendering.img_h) == (14_000, 14_000)
+    assert (pictures.decode(rendering.crops[0]) > 128).sum() == 64
+    assert np.argwhere(pictures.decode(rendering.resized) > 128).tolist() == [[0, 174, 0]]
+
+
+@pytest.mark.parametrize(("channels", "progressive"), [(1, False), (3, False), (3, True)])
+def test_a_picture_taken_in_strips_gives_what_it_gives_whole(
+    spark, render, pictures, monkeypatch, channels, progressive
+):
+    def results():
+        measures = spark.range(1).select(images.measure(F.lit(content), grid=3)).first()[0]
+        return measures, render(content, (20, 20), boxes), render(content[:-10]).error
+
+    content = pictures.encode(gradient(203, 301, channels), progressive=progressive)
+    boxes = [box(y=280, height=40), box(), box(x=-8, y=-8, width=216, height=320), box(y=150)]
+    whole_measures, whole, _ = results()
+    monkeypatch.setattr(images, "HELD_BYTES", 203 * 37 * channels)
+    measures, in_strips, error_if_cut = results()
+    assert measures == whole_measures and in_strips.crops == whole.crops and error_if_cut
+    assert mean_difference(pictures.decode(in_strips.resized), pictures.decode(whole.resized)) < 2
+
+
+def test_bicubic_resizing_keeps_an_edge_sharper_and_adds_no_border(render, pictures):
+    content = pictures.encode(np.repeat([[[60]] * 8 + [[200]] * 8], 16, axis=0))
+    soft, sharp = (
+        pictures.decode(render(content, (128, 128), bicubic=bicubic, resized_quality=100).resized).astype(int)
+        for bicubic in (False, True)
+    )
+    assert sharp[64, 66] - sharp[64, 61] > soft[64, 66] - soft[64, 61] + 5
+    assert np.abs(sharp[:, [0, -1], 0] - [60, 200]).max() <= 2
 
 
 def test_null_content_gives_null(render):
