@@ -4,6 +4,7 @@
 turns numbers into text, and cannot tell a null from an absent key. Variants keep all of that.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import and_
 
@@ -27,8 +28,12 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(content: Column) -> Column:
-    """The variant of bytes that are exactly one JSON value in plain UTF-8; otherwise null."""
+def parse_document(content: Column, schema: StructType) -> Column:
+    """The variant of bytes that are exactly one JSON value in plain UTF-8; otherwise null.
+
+    Spark's parser refuses very long texts, numbers and keys and very deep nesting. An object that it
+    refuses is read once more without those limits, leaving out the keys that ``schema`` does not name.
+    """
     # The parser stops after one value, so the text is read as a list that ends in the text's own
     # hash. The hash comes second only if the text was one value with nothing after it.
     seal = F.xxhash64(content).cast("string")
@@ -37,7 +42,8 @@ def parse_document(content: Column) -> Column:
     sealed = F.filter(
         F.array(listed), lambda values: F.try_variant_get(values, "$[1]", "string") == seal
     )
-    return F.variant_get(F.get(sealed, 0), "$[0]", "variant")
+    known_values = call_java("Json.KnownValues", "variant", text, F.lit(list(_paths(schema))))
+    return F.coalesce(F.variant_get(F.get(sealed, 0), "$[0]", "variant"), known_values)
 
 
 def conforms(value: Column, data_type: DataType) -> Column:
@@ -71,6 +77,16 @@ def with_key(content: Column, key: str, value: Column) -> Column:
     return call_java("Json.SetKey", "string", content.cast("string"), F.lit(key), F.to_json(value))
 
 
+def _paths(data_type: DataType, path: str = "") -> Iterator[str]:
+    yield path
+    match data_type:
+        case StructType():
+            for field in data_type:
+                yield from _paths(field.dataType, f"{path}/{field.name}")
+        case ArrayType(elementType=entry_type):
+            yield from _paths(entry_type, f"{path}/[]")
+
+
 def _fields_conform(keys: Column, schema: StructType) -> Column:
     checks = (conforms(keys[field.name], field.dataType) for field in schema)
     return reduce(and_, checks, keys.isNotNull())

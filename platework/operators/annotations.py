@@ -10,10 +10,10 @@ from platework.schemas import ANNOTATION, BOX
 VALID = "valid"
 
 
-def read_annotations(files: DataFrame) -> DataFrame:
+def read_annotations(files: DataFrame, *carried: str) -> DataFrame:
     """Parse the ``.json`` files among rows of ``path`` and ``content``.
 
-    Gives ``path``, ``stem``, ``content``, ``parsable`` and the fields of the annotation schema.
+    Gives ``path``, ``stem``, ``content``, the ``carried`` columns, ``parsable`` and the annotation's fields.
     A file is parsable if it is one JSON object in plain UTF-8 whose known keys are absent, null or
     of their type; the fields of any other file are null. Absent ``labels`` read as an empty list.
     """
@@ -24,12 +24,13 @@ def read_annotations(files: DataFrame) -> DataFrame:
     lacks_labels = annotation.isNotNull() & F.try_variant_get(document, "$.labels", "variant").isNull()
     return (
         files.where(paths.is_annotation(path))
-        .withColumn("document", _once(documents.parse_document(F.col("content"))))
+        .withColumn("document", _once(documents.parse_document(F.col("content"), ANNOTATION)))
         .withColumn("annotation", _once(typed))
         .select(
             "path",
             paths.stem(path).alias("stem"),
             "content",
+            *carried,
             annotation.isNotNull().alias("parsable"),
             *(annotation[name].alias(name) for name in ANNOTATION.names if name != "labels"),
             F.when(lacks_labels, F.array()).otherwise(annotation["labels"]).alias("labels"),
