@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from platework import storage
 from platework.errors import NothingToProcessError
 from platework.functions.boxes import TARGET_SIZE, Size
-from platework.jobs import batches, datasets, payloads, reports
+from platework.functions.paths import SEGMENTATION_FOLDER
+from platework.jobs import batches, datasets, payloads, reports, store
 from platework.operators import batching, outputs
 from platework.operators.samples import Recipe
 from platework.plans import named_queries
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         options.run(build_session(), options)
-    except NothingToProcessError as error:
+    except (NothingToProcessError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -71,10 +72,24 @@ def _splits(spark: SparkSession, options: Namespace) -> None:
     print(report)
 
 
+def _resume(spark: SparkSession, options: Namespace) -> None:
+    """Prepare only the samples whose outputs are absent, unfinished or older than their sources."""
+    storage.make_folder(spark, options.output)
+    written = list_objects(spark, options.output, SEGMENTATION_FOLDER)
+    places = (options.input, options.prefix, options.output)
+    print(datasets.resume_pending(spark, *places, written, _recipe(options), options.outcomes))
+
+
+def _prepare_packed(spark: SparkSession, options: Namespace) -> None:
+    """Write the datasets from a table that the command pack has made."""
+    places = (options.input, options.output)
+    print(datasets.prepare_sample_table(spark, *places, _recipe(options), options.outcomes))
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Write the datasets as annotations arrive."""
     if options.inbox:
-        arrivals = stream_uploads(spark, options.inbox, options.batch_size)
+        arrivals = stream_uploads(spark, options.inbox, options.manifests)
     else:
         arrivals = stream_annotation_folder(spark, options.input, options.batch_size)
     locations = (options.input, options.output, options.outcomes, options.checkpoint)
@@ -98,7 +113,17 @@ def _crop_table(spark: SparkSession, options: Namespace) -> None:
 
 def _inventory(spark: SparkSession, options: Namespace) -> None:
     """Save the listing of a folder or bucket as a table like store_objects."""
-    print(save_table(list_objects(spark, options.input), options.output).count(), "objects")
+    print(store.save_inventory(spark, options.input, options.output, options.prefix).count(), "objects")
+
+
+def _upload(spark: SparkSession, options: Namespace) -> None:
+    """Copy a folder into a store, skipping the files that are there already."""
+    print(store.upload_folder(spark, options.input, options.output, options.prefix), "files copied")
+
+
+def _pack(spark: SparkSession, options: Namespace) -> None:
+    """Save a folder's annotations, each beside its photograph, as one Parquet table."""
+    print(store.pack_samples(spark, options.input, options.output).count(), "samples")
 
 
 def _flower_report(spark: SparkSession, options: Namespace) -> None:
@@ -128,6 +153,7 @@ def _recipe(options: Namespace) -> Recipe:
         crops=options.datasets != "segmentation",
         target_size=options.target_size,
         source_size=options.source_size,
+        bicubic=options.bicubic,
     )
 
 
@@ -151,8 +177,10 @@ def _parser() -> ArgumentParser:
     places.add_argument("input", help="folder or bucket of photographs and annotations")
     places.add_argument("output", help="where the results go")
 
-    selection = ArgumentParser(add_help=False)
-    selection.add_argument("--prefix", default="", help="take only paths that start with this")
+    prefix = ArgumentParser(add_help=False)
+    prefix.add_argument("--prefix", default="", help="take only paths that start with this")
+
+    selection = ArgumentParser(add_help=False, parents=[prefix])
     selection.add_argument("--inventory", help="Parquet table of object_key values; saves listing")
 
     recipe = ArgumentParser(add_help=False)
@@ -160,8 +188,11 @@ def _parser() -> ArgumentParser:
     recipe.add_argument("--datasets", choices=["both", "segmentation", "classification"])
     recipe.add_argument("--target-size", type=_size, default=TARGET_SIZE, metavar="WxH")
     recipe.add_argument("--source-size", type=_size, metavar="WxH", help="default: each real size")
+    recipe.add_argument("--bicubic", action="store_true", help="resize sharper and slower than bilinear")
 
     command("prepare", _prepare, places, selection, recipe)
+    command("prepare-packed", _prepare_packed, places, recipe)
+    command("resume", _resume, places, prefix, recipe)
 
     option = command("batches", _batches, places, selection, recipe)
     option("--ledger", required=True, help="folder in which finished batches are recorded")
@@ -174,8 +205,9 @@ def _parser() -> ArgumentParser:
 
     option = command("stream", _stream, places, recipe)
     option("--checkpoint", required=True, help="folder in which the stream saves its progress")
-    option("--inbox", help="folder of upload records; default: watch the input folder")
-    option("--batch-size", type=int, default=batching.BATCH_SIZE)
+    option("--inbox", help="folder of upload manifests; default: watch the input folder")
+    option("--manifests", type=int, default=1, help="manifests per batch from an inbox")
+    option("--batch-size", type=int, default=batching.BATCH_SIZE, help="files per batch from a watched folder")
     option("--every", help="interval such as '1 minute'; default: stop when all has been read")
 
     option = command("check", _check)
@@ -185,7 +217,11 @@ def _parser() -> ArgumentParser:
     option("--save", metavar="LOCATION", help="replace this Parquet table with all faults")
 
     command("crop-table", _crop_table, places, selection)
-    command("inventory", _inventory, places)
+    command("inventory", _inventory, places, prefix)
+    command("pack", _pack, places)
+
+    option = command("upload", _upload, places)
+    option("--prefix", default="", help="what every key in the store starts with")
 
     option = command("flower-report", _flower_report)
     option("folder")

@@ -72,6 +72,12 @@ def annotation_path(image_path: Column) -> Column:
     return F.concat(without_ending(image_path, IMAGE_ENDING), F.lit(ANNOTATION_ENDING))
 
 
+def safe_name(text: Column) -> Column:
+    """``text`` if it is short and plain; otherwise its plain start and a hash, which any store can take."""
+    plain = F.regexp_replace(F.left(text, F.lit(40)), r"[^A-Za-z0-9 .-]|[ .]\z", "-")
+    return F.when(plain == text, text).otherwise(F.concat(plain, F.lit("~"), F.hex(F.xxhash64(text))))
+
+
 def image_key(sample_stem: Column) -> Column:
     """Where a sample's resized image goes."""
     return F.concat(F.lit(IMAGES_FOLDER), sample_stem, F.lit(IMAGE_ENDING))

@@ -3,30 +3,34 @@
 Clashes are found over the whole collection first, so the files do not depend on the division.
 """
 
-import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platework import storage
-from platework.jobs.datasets import RunReport, keep_outcomes, run_planned
+from platework.jobs.datasets import RunReport, keep_outcomes, run_planned, run_scope
 from platework.operators.batching import (
     BATCH_SIZE,
     SPLIT_SEED,
     SPLIT_WEIGHTS,
+    in_splits,
     with_batch_ids,
     with_split_ids,
 )
-from platework.operators.samples import OK, Recipe, plan_samples, render_samples, save_samples
-from platework.scratch import materialize
+from platework.operators.samples import OK, RECOVERABLE, Recipe, plan_samples, render_samples, save_samples
+from platework.schemas import OUTCOME
+from platework.scratch import materialize_counted
 from platework.sources import folders
-from platework.sources.collection import Collection
+from platework.sources.collection import BROADCAST_PATHS, Collection
 
 SEGMENTATION_ONLY = Recipe(crops=False)
 
-# With more batches than this, a task takes several.
-MAX_TASKS = 100_000
+# Every batch has a task of its own, so more batches than this take several Spark jobs.
+BATCHES_PER_JOB = 100_000
+
+_RECORD = f"fingerprint string, outcomes array<{OUTCOME.simpleString()}>"
 
 
 def prepare_in_batches(
@@ -41,28 +45,27 @@ def prepare_in_batches(
 
     Each batch is one Spark task, and batches run side by side. As soon as a task has written its
     files, it records their outcomes in the folder ``ledger``, so a stop loses only the batches
-    under way. A batch runs again if its annotations, the recipe or the output root have changed;
-    photographs are not compared, so use a new ledger after replacing any.
+    under way. A batch runs again if its annotations, the recipe or the output root have changed.
+    Of a finished one, only the samples that lacked a sound photograph or were refused by the store
+    are tried again.
 
     The report covers every batch, whichever run finished it; outcomes carry their ``batch_id``.
     """
-    samples = with_batch_ids(plan_samples(collection.annotation_files, recipe), "path", batch_size)
-    batches = _fingerprints(samples, f"{storage.uri(samples.sparkSession, output_root)} {recipe}")
-    records = batches.withColumn("record", folders.read_file(ledger, _record_key()).cast("string"))
-    is_finished = F.get_json_object("record", "$.fingerprint").eqNullSafe(F.col("fingerprint"))
-    unfinished = records.where(~is_finished).drop("record")
-
-    tasks = min(max(math.ceil(samples.count() / batch_size), 1), MAX_TASKS)
-    task = (F.col("batch_id") % tasks).cast("int")
-    pending = materialize(samples.join(unfinished, "batch_id").withColumn("task", task), "pending")
-    payloads = render_samples(collection.images.attach(pending, tasks, "task"), recipe)
-    outcomes = save_samples(payloads, output_root, recipe, "task", "fingerprint", "batch_id")
-    finished = _records(outcomes)
-    texts = finished.select(_record_key().alias("path"), F.to_json("record").alias("content"))
-    folders.write_files(texts, ledger)
-
-    record = F.from_json("record", finished.schema["record"].dataType)
-    return keep_outcomes(records.select(F.inline(record["outcomes"])), outcomes_path)
+    spark = collection.annotation_files.sparkSession
+    with run_scope(spark, outcomes_path) as outcomes_path:
+        samples = with_batch_ids(plan_samples(collection.annotation_files, recipe), "path", batch_size)
+        progress = _progress(samples, ledger, f"{storage.uri(spark, output_root)} {recipe}")
+        batches, n_batches = materialize_counted(progress, "batches")
+        per_job = max(min(BATCHES_PER_JOB, BROADCAST_PATHS // batch_size), 1)
+        for first in range(0, n_batches, per_job):
+            tasks = min(per_job, n_batches - first)
+            due = _due(samples, batches.where(F.col("batch_id").between(first, first + tasks - 1)))
+            placed = due.withColumn("task", (F.col("batch_id") - first).cast("int"))
+            payloads = render_samples(collection.images.attach_in_tasks(placed, tasks), recipe)
+            outcomes = save_samples(payloads, output_root, recipe, "task", "batch_id", "fingerprint", "earlier")
+            folders.write_files(_records(outcomes), ledger)
+        recorded = batches.withColumn("record", _read_record(ledger))
+        return keep_outcomes(recorded.select("batch_id", F.inline("record.outcomes")), outcomes_path)
 
 
 def summarise_batches(outcomes: DataFrame) -> DataFrame:
@@ -93,26 +96,49 @@ def prepare_in_splits(
     """
     if only is not None and not set(only) <= set(range(len(weights))):
         raise ValueError(f"splits are numbered from 0 to {len(weights) - 1}, not {only}")
-    planned = with_split_ids(plan_samples(collection.annotation_files, recipe), "path", weights, seed)
-    chosen = planned if only is None else planned.where(F.col("split_id").isin(*only))
-    return run_planned(chosen, collection, output_root, recipe, outcomes_path, "split_id")
+    with run_scope(collection.annotation_files.sparkSession, outcomes_path) as outcomes_path:
+        planned = with_split_ids(plan_samples(collection.annotation_files, recipe), "path", weights, seed)
+        if only is not None:
+            planned = planned.where(F.col("split_id").isin(*only))
+            images = collection.images.only(lambda path: in_splits(path, only, weights, seed))
+            collection = replace(collection, images=images)
+        return run_planned(planned, collection, output_root, recipe, outcomes_path, "split_id")
+
+
+def _progress(samples: DataFrame, ledger: str, run_settings: str) -> DataFrame:
+    """Per batch, ``n_samples``, a ``fingerprint`` of all that decides its files, and its ``settled`` outcomes."""
+    work = F.xxhash64(F.to_json(F.struct("*")), F.lit(run_settings))
+    batches = samples.groupBy("batch_id").agg(
+        F.count("*").alias("n_samples"), F.hex(F.bit_xor(work)).alias("fingerprint")
+    )
+    settled = F.filter("record.outcomes", lambda outcome: ~outcome["status"].isin(*RECOVERABLE))
+    still_holds = F.col("record.fingerprint") == F.col("fingerprint")
+    recorded = batches.withColumn("record", _read_record(ledger))
+    return recorded.withColumn("settled", F.when(still_holds, settled).otherwise(F.array())).drop("record")
 
 
-def _fingerprints(samples: DataFrame, run_settings: str) -> DataFrame:
-    """Per batch, a hash of its annotations and of everything else that decides its files."""
-    work = F.xxhash64("path", "content", "key_clash", F.lit(run_settings))
-    return samples.groupBy("batch_id").agg(F.hex(F.bit_xor(work)).alias("fingerprint"))
+def _due(samples: DataFrame, batches: DataFrame) -> DataFrame:
+    """The samples of the batches with work left. One with an ``earlier`` outcome asks for no photograph."""
+    unfinished = batches.where(F.size("settled") < F.col("n_samples"))
+    earlier = unfinished.select(F.explode("settled").alias("earlier")).select("earlier.path", "earlier")
+    due = samples.join(unfinished.select("batch_id", "fingerprint"), "batch_id").join(earlier, "path", "left")
+    return due.withColumn("image_path", F.when(F.isnull("earlier"), F.col("image_path")))
 
 
 def _records(outcomes: DataFrame) -> DataFrame:
-    """Per batch, its ``record`` for the ledger: the fingerprint and the list of its outcomes.
+    """Per batch, the ``path`` and ``content`` of its record: the fingerprint and the list of its outcomes.
 
     The outcomes are already partitioned by task, so no shuffle comes between a batch's files and
     its record, and a batch does not wait for the others to be recorded.
     """
-    outcome = F.struct(*outcomes.drop("task", "fingerprint").columns)
-    record = F.struct("fingerprint", F.collect_list(outcome).alias("outcomes"))
-    return outcomes.groupBy("task", "batch_id", "fingerprint").agg(record.alias("record"))
+    outcome = F.coalesce("earlier", F.struct(*OUTCOME.names))
+    record = F.to_json(F.struct("fingerprint", F.collect_list(outcome).alias("outcomes")))
+    records = outcomes.groupBy("task", "batch_id", "fingerprint").agg(record.alias("content"))
+    return records.select(_record_key().alias("path"), "content")
+
+
+def _read_record(ledger: str) -> Column:
+    return F.from_json(folders.read_file(ledger, _record_key()).cast("string"), _RECORD)
 
 
 def _record_key() -> Column:

@@ -5,16 +5,26 @@ task or a whole run can be repeated: it replaces the same files and adds none.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from platework import storage
 from platework.functions.boxes import TARGET_SIZE, Size
+from platework.operators import inventory
 from platework.operators.runs import ERRORS_SHOWN
-from platework.operators.samples import OK, Recipe, plan_samples, render_samples, save_samples
-from platework.scratch import materialize, scratch_path
-from platework.sources.collection import Collection, from_folder, open_collection, task_count
+from platework.operators.samples import OK, Recipe, judge_samples, plan_samples, render_samples, save_samples
+from platework.scratch import materialize, scratch_path, temporary_scratch
+from platework.sources.collection import (
+    BROADCAST_BYTES,
+    Collection,
+    from_folder,
+    open_collection,
+    open_with_listing,
+)
 from platework.sources.tables import save_table
 
 logger = logging.getLogger(__name__)
@@ -49,11 +59,12 @@ def prepare_datasets(
 ) -> RunReport:
     """Prepare every sample at ``location`` whose path starts with ``prefix``.
 
-    ``location`` is a folder or bucket of files, or a folder with the two file tables. Raises
-    ``NothingToProcessError`` if it has no such annotation.
+    ``location`` is a folder or bucket of files, a folder with the two file tables, or ``catalog:`` and the
+    name of a database with them. Raises ``NothingToProcessError`` if it has no such annotation.
     """
-    collection = open_collection(spark, location, prefix).non_empty()
-    return prepare_collection(collection, output_root, recipe, outcomes_path)
+    with run_scope(spark, outcomes_path) as outcomes_path:
+        collection = open_collection(spark, location, prefix).non_empty()
+        return prepare_collection(collection, output_root, recipe, outcomes_path)
 
 
 def prepare_folder(
@@ -63,8 +74,58 @@ def prepare_folder(
     recipe: Recipe = Recipe(),
     outcomes_path: str | None = None,
 ) -> RunReport:
-    """Prepare every sample found at any depth below ``input_root``, a folder all executors share."""
-    return prepare_collection(from_folder(spark, input_root), output_root, recipe, outcomes_path)
+    """Prepare every sample that is not hidden at any depth below a folder that all executors share."""
+    with run_scope(spark, outcomes_path) as outcomes_path:
+        collection = from_folder(spark, input_root, hidden=False)
+        return prepare_collection(collection, output_root, recipe, outcomes_path)
+
+
+def prepare_sample_table(
+    spark: SparkSession,
+    location: str,
+    output_root: str,
+    recipe: Recipe = Recipe(),
+    outcomes_path: str | None = None,
+) -> RunReport:
+    """Prepare every row of a table from ``store.pack_samples`` in the task that reads it.
+
+    Only the paths whose keys clash are joined in, by a broadcast while they are measured to fit one.
+    """
+    rows = spark.read.parquet(storage.literal(location))
+    with run_scope(spark, outcomes_path) as outcomes_path:
+        planned = plan_samples(rows.select("path", "content"), recipe)
+        clashing = materialize(planned.where("key_clash").select("path", "key_clash"), "clashes")
+        if (clashing.agg(F.sum(F.octet_length("path") + 64)).first()[0] or 0) <= BROADCAST_BYTES:
+            clashing = F.broadcast(clashing)
+        samples = judge_samples(rows, recipe, "image", "image_refusal").join(clashing, "path", "left")
+        return keep_outcomes(save_samples(render_samples(samples, recipe), output_root, recipe), outcomes_path)
+
+
+def resume_pending(
+    spark: SparkSession,
+    location: str,
+    prefix: str,
+    output_root: str,
+    written: DataFrame,
+    recipe: Recipe = Recipe(),
+    outcomes_path: str | None = None,
+) -> RunReport:
+    """Prepare only the samples whose outputs are absent, unfinished or older than their sources.
+
+    ``written`` is the listing of ``output_root``, with keys relative to it. Outcomes carry the ``reason``
+    why they were pending. Clashes are judged over all annotations below ``prefix``, and one whose
+    photograph has not come yet is left for a later run. Having nothing to do is no error.
+    """
+    if not recipe.segmentation:
+        raise ValueError("a sample counts as finished by its segmentation files, so the recipe must make them")
+    with run_scope(spark, outcomes_path) as outcomes_path:
+        collection, sources = open_with_listing(spark, location, prefix)
+        # A file that is out of date goes last, so that a sample stays pending until all are written.
+        pending = inventory.pending_pairs(inventory.pair_sidecars(sources, prefix), written).select(
+            F.col("annotation_key").alias("path"), "reason", F.col("labels_are_current").alias("image_last")
+        )
+        planned = plan_samples(collection.annotation_files, recipe).join(pending, "path")
+        return run_planned(planned, collection, output_root, recipe, outcomes_path, "reason")
 
 
 def prepare_collection(
@@ -77,8 +138,9 @@ def prepare_collection(
 
     The outcomes replace the table at ``outcomes_path``, or go to scratch space without one.
     """
-    planned = plan_samples(collection.annotation_files, recipe)
-    return run_planned(planned, collection, output_root, recipe, outcomes_path)
+    with run_scope(collection.annotation_files.sparkSession, outcomes_path) as outcomes_path:
+        planned = plan_samples(collection.annotation_files, recipe)
+        return run_planned(planned, collection, output_root, recipe, outcomes_path)
 
 
 def build_segmentation(
@@ -99,26 +161,34 @@ def build_classification(
     return prepare_collection(collection, output_root, Recipe(segmentation=False), outcomes_path)
 
 
+@contextmanager
+def run_scope(spark: SparkSession, outcomes_path: str | None) -> Iterator[str]:
+    """Yield where a run's outcomes go, and free all its other scratch space when it ends."""
+    outcomes_path = outcomes_path or scratch_path(spark, "outcomes")
+    with temporary_scratch(spark):
+        yield outcomes_path
+
+
 def run_planned(
     planned: DataFrame,
     collection: Collection,
     output_root: str,
     recipe: Recipe,
-    outcomes_path: str | None,
+    outcomes_path: str,
     *carried: str,
 ) -> RunReport:
     """Render and save rows from ``plan_samples``, keeping the ``carried`` columns in the outcomes."""
     samples = materialize(planned, "samples")
-    payloads = render_samples(collection.images.attach(samples, task_count(samples)), recipe)
+    payloads = render_samples(collection.images.attach(samples), recipe)
     return keep_outcomes(save_samples(payloads, output_root, recipe, *carried), outcomes_path)
 
 
-def keep_outcomes(outcomes: DataFrame, outcomes_path: str | None) -> RunReport:
+def keep_outcomes(outcomes: DataFrame, outcomes_path: str) -> RunReport:
     """Compute ``outcomes`` once into a table, and log the report on them."""
     ok = F.col("status") == OK
     tally = Observation()
     counted = outcomes.observe(tally, F.count("*").alias("planned"), F.count_if(ok).alias("succeeded"))
-    saved = save_table(counted, outcomes_path or scratch_path(outcomes.sparkSession, "outcomes"))
+    saved = save_table(counted, outcomes_path)
     failures = saved.where(~ok).orderBy("path").select("line").take(ERRORS_SHOWN)
     report = RunReport(saved, errors=[row.line for row in failures], **tally.get)
     logger.info("%s", report)

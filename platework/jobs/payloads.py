@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platework.functions import paths
 from platework.functions.images import CROP_QUALITY
-from platework.operators.annotations import read_annotations, validate
-from platework.operators.samples import OK, Recipe, crop_rows, render_samples
+from platework.operators.samples import OK, Recipe, crop_rows, judge_samples, render_samples
 from platework.scratch import materialize
-from platework.sources.collection import Collection, task_count
+from platework.sources.collection import Collection
 from platework.sources.tables import save_table
 
 
@@ -37,11 +37,13 @@ def save_crop_table(collection: Collection, location: str, quality: int = CROP_Q
     """Replace the table at ``location`` with all crops, partitioned by class, and return it.
 
     This is the form to train from at scale: a few large files where the classification dataset
-    has one per colony. Each task writes its own crops, so a frequent class causes no skew.
+    has one per colony. Each task writes its own crops, so a frequent class causes no skew. The
+    folders are named by ``class_folder``, since not every ``class`` would survive as a name.
     """
-    return save_table(cut_crops(collection, quality), location, partition_by=["class"])
+    crops = cut_crops(collection, quality).withColumn("class_folder", paths.safe_name(F.col("class")))
+    return save_table(crops, location, partition_by=["class_folder"])
 
 
 def _render(collection: Collection, recipe: Recipe) -> DataFrame:
-    samples = materialize(validate(read_annotations(collection.annotation_files)), "samples")
-    return render_samples(collection.images.attach(samples, task_count(samples)), recipe)
+    samples = materialize(judge_samples(collection.annotation_files, recipe), "samples")
+    return render_samples(collection.images.attach(samples), recipe)

@@ -30,43 +30,44 @@ def work_list(objects: DataFrame, prefix: str, ending: str = paths.ANNOTATION_EN
     return matches.select(key, paths.without_prefix(key, prefix).alias("relative_key"))
 
 
-def match_sidecars(objects: DataFrame, prefix: str) -> DataFrame:
+def match_sidecars(objects: DataFrame, prefix: str, earlier: DataFrame | None = None) -> DataFrame:
     """One row per sample below ``prefix`` that has an annotation, an image or both.
 
     Gives ``annotation_key`` and ``image_key``, the files' times ``annotation_at`` and ``image_at``,
     null for a file that is not there, and ``image_bytes``. Grouping by the image's key reads the
-    listing once, where a join would read it twice, and works on a stream as well.
+    listing once, where a join would read it twice. ``earlier`` rows of this kind are merged in.
     """
     key, time = F.col("object_key"), F.col("modified_at")
     is_annotation, is_image = paths.is_annotation(key, prefix), paths.is_image(key, prefix)
-    return (
-        objects.where(is_annotation | is_image)
-        .groupBy(F.coalesce(paths.sidecar_path(key), key).alias("image_key"))
-        .agg(
-            F.max(F.when(is_annotation, time)).alias("annotation_at"),
-            F.max(F.when(is_image, time)).alias("image_at"),
-            F.max(F.when(is_image, F.col("size_bytes"))).alias("image_bytes"),
-        )
-        .withColumn("annotation_key", paths.annotation_path(F.col("image_key")))
+    halves = objects.where(is_annotation | is_image).select(
+        F.coalesce(paths.sidecar_path(key), key).alias("image_key"),
+        F.when(is_annotation, time).alias("annotation_at"),
+        F.when(is_image, time).alias("image_at"),
+        F.when(is_image, F.col("size_bytes")).alias("image_bytes"),
     )
+    if earlier is not None:
+        halves = halves.union(earlier.select(*halves.columns))
+    merged = halves.groupBy("image_key").agg(*(F.max(name).alias(name) for name in halves.columns[1:]))
+    return merged.withColumn("annotation_key", paths.annotation_path(F.col("image_key")))
 
 
 def pair_sidecars(objects: DataFrame, prefix: str) -> DataFrame:
+    """The ``complete_pairs`` among the objects below ``prefix``."""
+    return complete_pairs(match_sidecars(objects, prefix))
+
+
+def complete_pairs(matched: DataFrame) -> DataFrame:
     """The samples that have both files: their keys, ``stem``, ``image_bytes``, ``ready_at`` and ``gap_us``.
 
     ``ready_at`` is the later of the files' times, and ``gap_us`` the image's minus the annotation's.
     """
-    return (
-        match_sidecars(objects, prefix)
-        .dropna(subset=["annotation_at", "image_at"])
-        .select(
-            "annotation_key",
-            "image_key",
-            paths.stem(F.col("annotation_key")).alias("stem"),
-            "image_bytes",
-            F.greatest("annotation_at", "image_at").alias("ready_at"),
-            (F.unix_micros("image_at") - F.unix_micros("annotation_at")).alias("gap_us"),
-        )
+    return matched.dropna(subset=["annotation_at", "image_at"]).select(
+        "annotation_key",
+        "image_key",
+        paths.stem(F.col("annotation_key")).alias("stem"),
+        "image_bytes",
+        F.greatest("annotation_at", "image_at").alias("ready_at"),
+        (F.unix_micros("image_at") - F.unix_micros("annotation_at")).alias("gap_us"),
     )
 
 
@@ -83,26 +84,40 @@ def orphan_images(objects: DataFrame, prefix: str) -> DataFrame:
 
 
 def pending_samples(objects: DataFrame, prefix: str, output_prefix: str) -> DataFrame:
-    """Paired samples that need work, with the ``reason``: ``new``, ``unfinished`` or ``stale``.
+    """``annotation_key`` and ``reason`` of the ``pending_pairs`` in a store of both sources and outputs."""
+    pending = pending_pairs(pair_sidecars(objects, prefix), objects_below(objects, output_prefix))
+    return pending.select("annotation_key", "reason")
 
-    A sample is judged by its two segmentation files, which a run writes last. An empty output
-    counts as absent, and one older than either source file as stale.
-    """
+
+def objects_below(objects: DataFrame, prefix: str) -> DataFrame:
+    """The objects below ``prefix``, with keys relative to it."""
     key = F.col("object_key")
-    stem = paths.segmented_stem(paths.without_prefix(key, output_prefix))
+    return objects.where(key.startswith(prefix)).withColumn("object_key", paths.without_prefix(key, prefix))
+
+
+def pending_pairs(pairs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The ``pairs`` that need work, with the ``reason``: ``new``, ``unfinished`` or ``stale``.
+
+    A sample is judged by its two segmentation files in the listing ``outputs``, which a run writes
+    last. An empty output counts as absent, and one older than either source file as stale.
+    ``labels_are_current`` is true where only the resized image is at fault.
+    """
+    key, time = F.col("object_key"), F.col("modified_at")
+    labels_at = F.max(F.when(key.startswith(paths.LABELS_FOLDER), time))
     written = (
-        objects.where(key.startswith(output_prefix + paths.SEGMENTATION_FOLDER) & (F.col("size_bytes") > 0))
-        .groupBy(stem.alias("stem"))
-        .agg(F.count("*").alias("n_written"), F.min("modified_at").alias("written_at"))
+        outputs.where(key.startswith(paths.SEGMENTATION_FOLDER) & (F.col("size_bytes") > 0))
+        .groupBy(paths.segmented_stem(key).alias("stem"))
+        .agg(F.count("*").alias("n_written"), F.min(time).alias("written_at"), labels_at.alias("labels_at"))
     )
     reason = (
         F.when(F.col("n_written").isNull(), "new")
         .when(F.col("n_written") == 1, "unfinished")
         .when(F.col("written_at") < F.col("ready_at"), "stale")
     )
+    labels_are_current = (F.col("labels_at") >= F.col("ready_at")).alias("labels_are_current")
     return (
-        look_up(pair_sidecars(objects, prefix), written, "stem")
-        .select("annotation_key", reason.alias("reason"))
+        look_up(pairs, written, "stem")
+        .select("annotation_key", reason.alias("reason"), labels_are_current)
         .where(F.col("reason").isNotNull())
     )
 

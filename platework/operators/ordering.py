@@ -1,26 +1,48 @@
 """Total orders over tables too large for one task: dense ids and ordered lists."""
 
 import json
-from collections.abc import Iterator, Sequence
-from itertools import batched
+import math
+from bisect import bisect_right
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from platework.scratch import materialize
 
-# Arrow batches whose values are joined at a time: a million rows with Spark's default batch size.
-BATCHES_PER_PIECE = 100
 
+@dataclass(frozen=True)
+class NumberedRows:
+    """A table saved in sorted ranges. Range ``n`` begins at ``first_ids[n]`` and at ``first_places[n]``."""
 
-def with_row_ids(
-    table: DataFrame, order: Sequence[str], name: str = "row_id", start: int = 0
-) -> DataFrame:
-    """Number the rows without gaps by ascending ``order``, nulls first.
+    ranked: DataFrame
+    name: str
+    first_ids: list[int]
+    first_places: list[int]
+
+    def all(self) -> DataFrame:
+        """Every row with its id."""
+        return self._with_ids(self.ranked)
+
+    def between(self, low: int, high: int) -> DataFrame:
+        """The rows with ids in ``[low, high)``. The scan skips the stored rows that lie elsewhere."""
+        place = F.col("_place")
+        return self._with_ids(self.ranked.where((place >= self._place(low)) & (place < self._place(high))))
+
+    def _place(self, row_id: int) -> int:
+        number = max(bisect_right(self.first_ids, row_id) - 1, 0)
+        return min(self.first_places[number] + row_id - self.first_ids[number], 2**63 - 1)
+
+    def _with_ids(self, rows: DataFrame) -> DataFrame:
+        shifts = [first_id - first_place for first_id, first_place in zip(self.first_ids, self.first_places)]
+        shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+        return rows.withColumn(self.name, F.col("_place") + shift).drop("_range", "_place")
+
+
+def number_rows(table: DataFrame, order: Sequence[str], name: str = "row_id", start: int = 0) -> NumberedRows:
+    """Number the rows once, without gaps, by ascending ``order`` with nulls first.
 
     Each task sorts and numbers one range of the order, and the sizes of the earlier ranges are
     added. Rows that tie take consecutive numbers in no set order. The sorted ranges are saved at
@@ -29,42 +51,46 @@ def with_row_ids(
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     ranked = materialize(sort_in_ranges(table, order).withColumns(places), "ranked")
     # One row per partition, however many rows the table has.
-    ranges = ranked.groupBy("_range").agg(F.count("*"), F.min("_place")).collect()
+    ranges = {row[0]: row[1:] for row in ranked.groupBy("_range").agg(F.count("*"), F.min("_place")).collect()}
 
-    shifts = [0] * (max((row["_range"] for row in ranges), default=0) + 1)
-    for number, size, first_place in sorted(ranges):
-        shifts[number] = start - first_place
+    first_ids, first_places = [], []
+    for number in range(max(ranges, default=0) + 1):
+        size, first_place = ranges.get(number, (0, 0))
+        first_ids.append(start)
+        first_places.append(first_place)
         start += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
-    return ranked.withColumn(name, F.col("_place") + shift).drop("_range", "_place")
+    return NumberedRows(ranked, name, first_ids, first_places)
+
+
+def with_row_ids(table: DataFrame, order: Sequence[str], name: str = "row_id", start: int = 0) -> DataFrame:
+    """All rows with the ids of ``number_rows``."""
+    return number_rows(table, order, name, start).all()
 
 
 def value_pieces(table: DataFrame, key: str, order: str, value: str, separator: str = ",") -> DataFrame:
-    """Each key's non-null values as text in ascending ``order``, in pieces of bounded size.
+    """Each key's non-null values as text by the ascending number ``order``, in pieces.
 
-    Gives the key, ``piece`` (ascending with the order), ``n_values`` and ``values``. Tasks take ranges
-    of the order, not keys, so a frequent key is shared by all of them. Each joins its sorted rows as
-    they stream past, where ``collect_list`` would sort and shuffle them a second time.
+    Gives the key, ``piece`` (ascending with the order), ``n_values`` and ``values``. Quantiles cut the
+    order into as many ranges as a shuffle has tasks, so a frequent key is shared by all of them. A number
+    that is frequent itself becomes a bound, and the rows that tie on a bound stay divided as they are read.
     """
-
-    def join_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_piece = TaskContext.get().partitionId() << 32
-        for piece, stretch in enumerate(batched(batches, BATCHES_PER_PIECE), first_piece):
-            rows = pa.Table.from_batches(stretch)
-            nothing = pa.scalar("", rows["entry"].type)
-            rows = rows.append_column("text", rows["entry"].fill_null(nothing))
-            # A single thread keeps each list in the order of the rows.
-            runs = rows.group_by("key", use_threads=False).aggregate([("entry", "count"), ("text", "list")])
-            texts = pc.binary_join(runs["text_list"], nothing)
-            pieces = [runs["key"], pa.repeat(piece, len(runs)), runs["entry_count"], texts]
-            yield from pa.table(pieces, names=schema.names).to_batches()
-
-    schema = StructType([table.schema[key], *StructType.fromDDL("piece long, n_values long, values string")])
-    columns = [order, key, value]
-    entry = F.concat(F.lit(separator), F.col(value).cast("string"))
-    entries = sort_in_ranges(table.select(*columns), columns).select(key, entry).toDF("key", "entry")
-    joined = entries.mapInArrow(join_each_key, schema)
-    return joined.withColumn("values", F.substr("values", F.lit(len(separator) + 1)))
+    n_ranges = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = table.approxQuantile(order, [step / n_ranges for step in range(n_ranges)], 0.1 / n_ranges)
+    splits = sorted({-math.inf, 0.0, *bounds, math.inf})
+    ranges = Bucketizer(splits=splits, inputCol=order, outputCol="range").transform(table[key, order, value])
+    on_bound = F.col(order).cast("double").isin(bounds)
+    tie = F.when(on_bound, F.struct(order, F.spark_partition_id()))
+    piece = F.struct("range", (~on_bound).alias("past_bound"), tie.alias("tie"))
+    entries = F.sort_array(F.collect_list(F.struct(order, value)))
+    return (
+        ranges.withColumn("range", F.col("range").cast("int"))
+        .withColumn("piece", piece)
+        .groupBy(key, "piece")
+        .agg(
+            F.count(value).alias("n_values"),
+            F.array_join(entries[value].cast("array<string>"), separator).alias("values"),
+        )
+    )
 
 
 def value_lists(

@@ -1,15 +1,13 @@
-"""Read a run's files back from the store, to see what is really there.
+"""Read a run's files back from the store, to see what is really there."""
 
-The keys come from the run's outcomes, so a class folder with a billion crops is never listed.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platework import storage
 from platework.functions import boxes, images, paths
 from platework.functions.boxes import TARGET_SIZE, Size
-from platework.sources.collection import task_count
-from platework.sources.folders import read_file
+from platework.sources.collection import spread
+from platework.sources.folders import list_objects, read_file
 
 # Scaling up can take a value past 32 bits.
 _WRITTEN_ANNOTATION = (
@@ -18,8 +16,15 @@ _WRITTEN_ANNOTATION = (
 )
 
 
-def describe_files(outcomes: DataFrame, output_root: str) -> DataFrame:
-    """Open every file of a run: ``output_key``, ``kind`` and ``n_bytes``, null if it is gone.
+def describe_folder(spark: SparkSession, output_root: str) -> DataFrame:
+    """``describe_files`` for whatever lies below ``output_root``, whether a run wrote it or not."""
+    storage.make_folder(spark, output_root)
+    keys = list_objects(spark, output_root).select(F.col("object_key").alias("output_key"))
+    return describe_files(keys, output_root)
+
+
+def describe_files(keys: DataFrame, output_root: str) -> DataFrame:
+    """Open the file at each ``output_key``, and give its ``kind`` and ``n_bytes``, null if it is gone.
 
     JPEGs have their decoded ``width``, ``height`` and ``mean_grey``, and annotations their
     ``labels``. These are null for a file that cannot be read.
@@ -27,8 +32,7 @@ def describe_files(outcomes: DataFrame, output_root: str) -> DataFrame:
     key, content = F.col("output_key"), F.col("content")
     is_labels = paths.output_kind(key) == "labels"
     return (
-        _spread(outcomes)
-        .select(F.explode("output_keys").alias("output_key"))
+        spread(keys, "output_key")
         .withColumn("content", read_file(output_root, key))
         .withColumn("measures", images.measure(F.when(~is_labels, content)))
         .select(
@@ -60,7 +64,7 @@ def find_faults(outcomes: DataFrame, output_root: str, size: Size = TARGET_SIZE)
         "collapsed": F.exists("labels", lambda box: ~boxes.has_area(box)),
     }
     found = F.array(*(F.when(applies, finding) for finding, applies in findings.items()))
-    files = describe_files(outcomes, output_root)
+    files = describe_files(outcomes.select(F.explode("output_keys").alias("output_key")), output_root)
     return files.select("output_key", F.explode(F.array_compact(found)).alias("finding"))
 
 
@@ -73,7 +77,7 @@ def written_boxes(outcomes: DataFrame, output_root: str) -> DataFrame:
     entries = F.posexplode_outer(written_labels(F.col("content"))).alias("place", "box")
     pos = F.coalesce(F.col("place") + 1, F.lit(0))
     return (
-        _spread(outcomes)
+        spread(outcomes, "path")
         .where(F.array_contains("output_keys", key))
         .withColumn("content", read_file(output_root, key))
         .where(F.col("content").isNotNull())
@@ -85,8 +89,3 @@ def written_boxes(outcomes: DataFrame, output_root: str) -> DataFrame:
 def written_labels(document: Column) -> Column:
     """The boxes of an annotation that this library wrote."""
     return F.from_json(document.cast("string"), _WRITTEN_ANNOTATION)["labels"]
-
-
-def _spread(outcomes: DataFrame) -> DataFrame:
-    """Outcomes are tiny beside the files that they name, so their own size gives too few tasks."""
-    return outcomes.repartition(task_count(outcomes), "path")

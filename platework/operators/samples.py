@@ -13,12 +13,12 @@ from platework.functions.boxes import TARGET_SIZE, Size
 from platework.functions.status import status_line
 from platework.operators.annotations import VALID, read_annotations, validate
 from platework.scratch import materialize
-from platework.sources.folders import write_file
+from platework.sources.folders import write_together
 
 OK = "ok"
 
-# Longest name of a file or folder that common file systems take.
-MAX_NAME_BYTES = 255
+# Failures that lie with the photograph or the store, and may end while the annotation stays as it is.
+RECOVERABLE = ("no_image", "read_refused", "bad_image", "write_refused")
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Recipe:
 
     ``segmentation`` asks for the image resized to ``target_size`` with its rescaled annotation,
     and ``crops`` for one full-resolution image per box. Boxes are scaled from the photograph's
-    real size unless ``source_size`` fixes one for all.
+    real size unless ``source_size`` fixes one for all. Resizing is bilinear unless ``bicubic``.
     """
 
     segmentation: bool = True
@@ -36,6 +36,7 @@ class Recipe:
     source_size: Size | None = None
     resized_quality: int = images.RESIZED_QUALITY
     crop_quality: int = images.CROP_QUALITY
+    bicubic: bool = False
 
     def __post_init__(self) -> None:
         if not (self.segmentation or self.crops):
@@ -50,7 +51,7 @@ def plan_samples(annotation_files: DataFrame, recipe: Recipe) -> DataFrame:
     ``key_clash`` is true for a valid annotation that claims an output key which is claimed again,
     by itself or by another valid annotation.
     """
-    judged = materialize(judge_for_writing(annotation_files, recipe), "annotations")
+    judged = materialize(judge_samples(annotation_files, recipe), "annotations")
     keys = F.when(F.col("verdict") == VALID, _output_keys(recipe)).otherwise(F.array())
     # Counting the keys that a sample has to itself needs only aggregates, which shrink a key with
     # millions of claims inside each task. Joining the claims to the contested keys would not.
@@ -67,14 +68,29 @@ def plan_samples(annotation_files: DataFrame, recipe: Recipe) -> DataFrame:
     return flagged.drop("n_uncontested")
 
 
-def judge_for_writing(annotation_files: DataFrame, recipe: Recipe) -> DataFrame:
-    """Read and validate annotations, also rejecting a class too long to name its crop folder."""
-    judged = validate(read_annotations(annotation_files))
-    if not recipe.crops:
-        return judged
-    too_long = F.exists("labels", lambda box: F.octet_length(box["class"]) > MAX_NAME_BYTES)
-    verdict = F.when((F.col("verdict") == VALID) & too_long, "long_class")
-    return judged.withColumn("verdict", F.coalesce(verdict, "verdict"))
+def judge_samples(annotation_files: DataFrame, recipe: Recipe, *carried: str) -> DataFrame:
+    """Read and validate annotations, keeping only the ``carried`` columns and what rendering needs.
+
+    The raw text goes no further. Of a valid annotation there remain its ``labels`` and, if it is to be
+    rewritten, its ``other_keys`` as a small document. ``refusal`` says why a file could not be read.
+    """
+    if "refusal" not in annotation_files.columns:
+        annotation_files = annotation_files.withColumn("refusal", F.lit(None).cast("string"))
+    is_valid = F.col("verdict") == VALID
+    without_boxes = documents.with_key(F.col("content"), "labels", F.array())
+    return validate(read_annotations(annotation_files, "refusal", *carried)).select(
+        "path",
+        "stem",
+        paths.sidecar_path(F.col("path")).alias("image_path"),
+        "refusal",
+        "verdict",
+        "box_pos",
+        "sample_id",
+        "colonies_number",
+        F.when(is_valid, F.col("labels")).alias("labels"),
+        F.when(is_valid & F.lit(recipe.segmentation), without_boxes).alias("other_keys"),
+        *carried,
+    )
 
 
 def render_samples(samples: DataFrame, recipe: Recipe) -> DataFrame:
@@ -82,16 +98,19 @@ def render_samples(samples: DataFrame, recipe: Recipe) -> DataFrame:
 
     Adds ``status``, ``error``, ``img_w``, ``img_h``, ``scaled_labels``, the new ``document``, and
     the JPEGs ``resized`` and ``crops``. ``status`` is the first that applies of ``no_image``,
-    ``bad_annotation``, ``key_clash`` (if that column is there), ``bad_image`` and ``ok``. Only an
-    ``ok`` sample has a payload, and only the others have an ``error``.
+    ``read_refused``, ``bad_annotation``, ``key_clash``, ``bad_image`` and ``ok``. Only an ``ok`` sample
+    has a payload, and only the others have an ``error``.
     """
-    clashes = F.col("key_clash") if "key_clash" in samples.columns else F.lit(False)
-    missing = F.concat(F.lit("no image at "), paths.sidecar_path(F.col("path")))
+    image_refusal = _optional(samples, "image_refusal", "string")
+    refusal = F.coalesce("refusal", image_refusal)
+    missing = F.concat(F.lit("no image at "), "image_path")
     invalid = F.concat_ws(" at box ", F.concat(F.lit("bad annotation, "), "verdict"), "box_pos")
+    contested = F.lit("an output key is claimed more than once")
     obstacle = F.coalesce(
-        _failure(F.col("image").isNull(), "no_image", missing),
+        _failure(F.col("image").isNull() & image_refusal.isNull(), "no_image", missing),
+        _failure(refusal.isNotNull(), "read_refused", refusal),
         _failure(F.col("verdict") != VALID, "bad_annotation", invalid),
-        _failure(clashes, "key_clash", F.lit("an output key is claimed more than once")),
+        _failure(_optional(samples, "key_clash", "boolean"), "key_clash", contested),
     )
     rendering = images.render(
         F.when(F.col("obstacle").isNull(), F.col("image")),
@@ -99,52 +118,59 @@ def render_samples(samples: DataFrame, recipe: Recipe) -> DataFrame:
         F.col("labels") if recipe.crops else None,
         recipe.resized_quality,
         recipe.crop_quality,
+        recipe.bicubic,
     )
     rendered = samples.withColumn("obstacle", obstacle).withColumn("rendering", rendering)
 
     failure = F.coalesce("obstacle", _failure(F.col("error").isNotNull(), "bad_image", F.col("error")))
     source_size = recipe.source_size or (F.col("img_w"), F.col("img_h"))
     scaled = boxes.rescale_labels(F.col("labels"), source_size, recipe.target_size)
-    document = documents.with_key(F.col("content"), "labels", F.col("scaled_labels"))
+    document = documents.with_key(F.col("other_keys"), "labels", F.col("scaled_labels"))
     has_resized = F.col("resized").isNotNull()
     return (
         rendered.select("*", "rendering.*")
         .withColumns({"status": F.coalesce(failure["status"], F.lit(OK)), "error": failure["error"]})
         .withColumn("scaled_labels", F.when(has_resized, scaled))
         .withColumn("document", F.when(has_resized, document))
-        .drop("image", "content", "obstacle", "rendering")
+        .drop("image", "other_keys", "obstacle", "rendering")
     )
 
 
 def save_samples(payloads: DataFrame, output_root: str, recipe: Recipe, *carried: str) -> DataFrame:
     """Write each payload's files as its outcome row is computed.
 
-    A sample's files all exist in memory before the first is written, and its annotation goes
-    last, so a stored annotation proves that the sample is complete. An outcome has the ``carried``
-    columns, ``path``, ``stem``, ``status``, ``error``, the status ``line``, ``img_w``, ``img_h``,
-    ``n_boxes``, ``label_area``, the distinct ``output_keys`` written and their number ``n_files``.
+    A sample's files all exist in memory before the first is written, and its annotation goes last, so a
+    stored annotation proves that the sample is complete. Where ``image_last`` is true, the resized image
+    takes that place. A sample whose keys the store will not take is ``write_refused``.
+
+    An outcome has the ``carried`` columns, ``path``, ``stem``, ``status``, ``error``, the status ``line``,
+    ``img_w``, ``img_h``, ``n_boxes``, ``label_area``, the distinct ``output_keys`` written and their
+    number ``n_files``.
     """
     ok = F.col("status") == OK
-    contents = F.col("crops")
-    if recipe.segmentation:
-        contents = F.concat(contents, F.array("resized", F.col("document").cast("binary")))
-    written = F.zip_with(
-        _output_keys(recipe), contents, lambda key, content: write_file(output_root, key, content)
-    )
-    output_keys = F.when(ok, F.array_distinct(written)).otherwise(F.array())
-    return payloads.withColumn("output_keys", output_keys).select(
-        *carried,
-        "path",
-        "stem",
-        "status",
-        "error",
-        status_line(F.col("stem"), F.col("error")).alias("line"),
-        "img_w",
-        "img_h",
-        F.when(ok, F.size("labels")).alias("n_boxes"),
-        boxes.total_area(F.col("scaled_labels")).alias("label_area"),
-        "output_keys",
-        F.size("output_keys").alias("n_files"),
+    image_last = _optional(payloads, "image_last", "boolean")
+    closing = F.array("resized", F.col("document").cast("binary"))
+    contents = _in_writing_order(recipe, F.col("crops"), closing, image_last)
+    refusal = F.when(ok, write_together(output_root, _output_keys(recipe, image_last), contents))
+    status = F.when(F.col("refusal").isNotNull(), "write_refused").otherwise(F.col("status"))
+    return (
+        payloads.withColumn("refusal", refusal)
+        .withColumns({"status": status, "error": F.coalesce("error", "refusal")})
+        .withColumn("output_keys", F.when(ok, F.array_distinct(_output_keys(recipe))).otherwise(F.array()))
+        .select(
+            *carried,
+            "path",
+            "stem",
+            "status",
+            "error",
+            status_line(F.col("stem"), F.col("error")).alias("line"),
+            "img_w",
+            "img_h",
+            F.when(ok, F.size("labels")).alias("n_boxes"),
+            F.when(ok, boxes.total_area(F.col("scaled_labels"))).alias("label_area"),
+            "output_keys",
+            F.size("output_keys").alias("n_files"),
+        )
     )
 
 
@@ -171,11 +197,19 @@ def crop_rows(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _output_keys(recipe: Recipe) -> Column:
-    """A sample's keys in the order of writing: crops, image, annotation."""
-    crops = [paths.crop_keys(F.col("sample_id"), F.col("labels"))] if recipe.crops else []
-    segmentation = [paths.segmentation_keys(F.col("stem"))] if recipe.segmentation else []
-    return F.concat(*crops, *segmentation)
+def _output_keys(recipe: Recipe, image_last: Column | bool = False) -> Column:
+    crops = paths.crop_keys(F.col("sample_id"), F.col("labels"))
+    return _in_writing_order(recipe, crops, paths.segmentation_keys(F.col("stem")), F.lit(image_last))
+
+
+def _in_writing_order(recipe: Recipe, crops: Column, image_and_labels: Column, image_last: Column) -> Column:
+    closing = F.when(image_last, F.reverse(image_and_labels)).otherwise(image_and_labels)
+    asked = [(recipe.crops, crops), (recipe.segmentation, closing)]
+    return F.concat(*(files for is_asked, files in asked if is_asked))
+
+
+def _optional(table: DataFrame, name: str, data_type: str) -> Column:
+    return F.col(name) if name in table.columns else F.lit(None).cast(data_type)
 
 
 def _failure(applies: Column, status: str, error: Column) -> Column:

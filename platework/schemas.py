@@ -1,4 +1,4 @@
-"""Declared schemas of annotations and of the tables that are read as streams."""
+"""Declared schemas of annotations, of outcomes and of the tables that are read as streams."""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -50,6 +51,16 @@ STORE_OBJECT = (
     .add("modified_at", TimestampType())
 )
 
+OUTCOME = (
+    StructType([StructField(name, StringType()) for name in ("path", "stem", "status", "error", "line")])
+    .add("img_w", IntegerType())
+    .add("img_h", IntegerType())
+    .add("n_boxes", IntegerType())
+    .add("label_area", LongType())
+    .add("output_keys", ArrayType(StringType()))
+    .add("n_files", IntegerType())
+)
+
 LOG_LINE = (
     StructType()
     .add("run_id", LongType())

@@ -8,7 +8,8 @@ from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from platework import storage
 from platework.session import is_local
@@ -40,19 +41,27 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     return _save(table, scratch_path(table.sparkSession, purpose))
 
 
+def materialize_counted(table: DataFrame, purpose: str, counts: Column | bool = True) -> tuple[DataFrame, int]:
+    """``materialize`` the table, and count on the way the rows for which ``counts`` holds."""
+    size = Observation()
+    saved = materialize(table.observe(size, F.count_if(F.lit(counts)).alias("n_rows")), purpose)
+    return saved, size.get["n_rows"]
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Give back all scratch space that is taken inside the block, when the block ends.
 
     Yields a function like ``materialize`` for the results that must outlast the block.
     """
-    results = scratch_path(spark, "results")
-    with storage.disposable_folder(spark, lasting_path(spark, "work")) as folder:
-        outer = _block_folder.set(folder)
-        try:
-            yield lambda table, purpose: _save(table, _unused(results, purpose))
-        finally:
-            _block_folder.reset(outer)
+    results, folder = scratch_path(spark, "results"), lasting_path(spark, "work")
+    storage.make_folder(spark, folder)
+    outer = _block_folder.set(folder)
+    try:
+        yield lambda table, purpose: _save(table, _unused(results, purpose))
+    finally:
+        _block_folder.reset(outer)
+        storage.remove_if_own(spark, folder)
 
 
 def _save(table: DataFrame, location: str) -> DataFrame:

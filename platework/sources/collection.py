@@ -5,18 +5,19 @@ task that decodes them: fetched by name from a folder, or joined from a table.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platework import storage
 from platework.errors import NothingToProcessError
 from platework.functions import paths
-from platework.schemas import FILE
+from platework.schemas import BOX, STORE_OBJECT
 from platework.sources import folders
-from platework.sources.tables import load_table, table_path
+from platework.sources.tables import CATALOG, load_table, table_path
 
 ANNOTATION_TABLE = "annotation_files"
 IMAGE_TABLE = "image_files"
@@ -24,29 +25,33 @@ IMAGE_TABLE = "image_files"
 # A minute or two of decoding for full-size photographs, which is all that a lost task costs.
 SAMPLES_PER_TASK = 500
 
-# Most bytes of annotation text that are copied to every executor.
-BROADCAST_BYTES = 64 * 2**20
+# What is copied to every executor at most: bytes of judged samples, or else hashes of their paths.
+BROADCAST_BYTES = 128 * 2**20
+BROADCAST_PATHS = 4_000_000
 
 
 @dataclass(frozen=True)
 class ImageFolder:
-    """Photographs as files below ``root``. They are neither listed nor shuffled."""
+    """Photographs as files below ``root``. They are fetched by name and never shuffled."""
 
     root: str
 
-    def attach(self, samples: DataFrame, tasks: int, task_column: str | None = None) -> DataFrame:
-        """Add each sample's ``image``, null if it is missing, spread over ``tasks`` partitions.
+    def only(self, is_wanted: Callable[[Column], Column]) -> Self:
+        """The folder itself, since no photograph is read unless a sample asks for it."""
+        return self
 
-        With ``task_column``, that integer column chooses each sample's partition.
-        """
-        if task_column:
-            return self.fetch(samples.repartitionById(tasks, task_column))
-        return self.fetch(samples.repartition(tasks, "path"))
+    def attach(self, samples: DataFrame) -> DataFrame:
+        """Add the ``image`` at each sample's ``image_path``, null if it is missing."""
+        return self.fetch(spread(samples, "path"))
+
+    def attach_in_tasks(self, samples: DataFrame, tasks: int) -> DataFrame:
+        """Like ``attach``, in the partition that each sample's integer ``task`` names."""
+        return self.fetch(samples.repartitionById(tasks, "task"))
 
     def fetch(self, samples: DataFrame) -> DataFrame:
-        """Add each sample's ``image`` in the task that already has the sample."""
-        image = folders.read_file(self.root, paths.sidecar_path(F.col("path")))
-        return samples.withColumn("image", image)
+        """Add each sample's ``image``, or its ``image_refusal``, in the task that already has the sample."""
+        fetched = samples.withColumn("image", folders.fetch_file(self.root, F.col("image_path")))
+        return fetched.withColumns({"image": F.col("image.content"), "image_refusal": F.col("image.refusal")})
 
 
 @dataclass(frozen=True)
@@ -54,31 +59,55 @@ class ImageTable:
     """Photographs as a stored table with a unique ``path`` and its ``content``."""
 
     files: DataFrame
-    broadcast_bytes: int = BROADCAST_BYTES
 
-    def attach(self, samples: DataFrame, tasks: int, task_column: str | None = None) -> DataFrame:
-        """Add each sample's ``image``, null if it is missing, like ``ImageFolder.attach``.
+    def only(self, is_wanted: Callable[[Column], Column]) -> Self:
+        """The photographs whose annotation's path ``is_wanted``, filtered as they are scanned."""
+        return replace(self, files=self.files.where(is_wanted(paths.annotation_path(F.col("path")))))
 
-        The photographs stay where they are read if that keeps every core busy and the annotations
-        are measured to fit a broadcast. Otherwise they are shuffled once, unsorted, against a hash
-        table of annotations; a table bucketed by ``path`` is spared that shuffle too.
+    def attach(self, samples: DataFrame) -> DataFrame:
+        """Add the ``image`` at each sample's ``image_path``, null if it is missing.
+
+        The photographs stay where they are read if that keeps every core busy and the samples are
+        measured to fit a broadcast. Otherwise they are shuffled once, unsorted, against a hash table
+        of samples; a table bucketed by ``path`` is spared that shuffle at any size.
+        """
+        images, measured = self._within_reach(samples)
+        if _fills_cluster(images) and (measured.n_bytes or 0) <= BROADCAST_BYTES:
+            # A list per field takes half the room of a struct per box.
+            by_field = F.struct(*(F.col("labels")[name].alias(name) for name in BOX.names))
+            by_box = F.arrays_zip(*(F.col("labels")[name].alias(name) for name in BOX.names))
+            found = images.join(F.broadcast(samples.withColumn("labels", by_field)), "image_path")
+            missing = samples.join(images, "image_path", "left_anti")
+            return found.withColumn("labels", by_box).unionByName(missing, allowMissingColumns=True)
+        placed = samples.repartition(_tasks_for(samples, measured.n_samples), "image_path")
+        return placed.hint("shuffle_hash").join(images, "image_path", "left")
+
+    def attach_in_tasks(self, samples: DataFrame, tasks: int) -> DataFrame:
+        """Like ``attach``, in the partition that each sample's integer ``task`` names.
+
+        For up to ``BROADCAST_PATHS`` samples, a photograph learns its task where it is read, so it moves
+        once if it is wanted and otherwise not at all.
         """
-        wanted = samples.withColumn("image_path", paths.sidecar_path(F.col("path")))
-        images = self.files.select(F.col("path").alias("image_path"), F.col("content").alias("image"))
-        if (task_column or _fills_cluster(images)) and self._fits_broadcast(samples):
-            found = images.join(F.broadcast(wanted), "image_path")
-            missing = wanted.join(images, "image_path", "left_anti")
-            paired = found.unionByName(missing, allowMissingColumns=True)
-        else:
-            placed = wanted.repartition(tasks, "image_path").hint("shuffle_hash")
-            paired = placed.join(images, "image_path", "left")
-        if task_column:
-            paired = paired.repartitionById(tasks, task_column)
-        return paired.drop("image_path")
-
-    def _fits_broadcast(self, samples: DataFrame) -> bool:
-        size = F.sum(F.length("content") + F.octet_length("path"))
-        return (samples.agg(size).first()[0] or 0) <= self.broadcast_bytes
+        images, measured = self._within_reach(samples)
+        route = F.xxhash64("image_path").alias("route")
+        routes = samples.where(F.col("image_path").isNotNull()).select(route, "task")
+        routes = F.broadcast(routes) if measured.n_samples <= BROADCAST_PATHS else routes
+        routed = images.select("*", route).join(routes, "route").drop("route")
+        together = samples.unionByName(routed, allowMissingColumns=True).repartitionById(tasks, "task")
+        image = F.first("image", ignorenulls=True).over(Window.partitionBy("task", "image_path"))
+        return together.withColumn("image", image).where(F.col("path").isNotNull())
+
+    def _within_reach(self, samples: DataFrame) -> tuple[DataFrame, Row]:
+        """The photographs in the samples' range of paths, which the scan can skip to, and those measures."""
+        texts = F.octet_length(F.concat_ws("", "path", "image_path", "other_keys", "labels.class"))
+        measured = samples.agg(
+            F.count("*").alias("n_samples"),
+            F.sum(texts + 32 * F.zeroifnull(F.array_size("labels")) + 300).alias("n_bytes"),
+            F.min("image_path").alias("first"),
+            F.max("image_path").alias("last"),
+        ).first()
+        near = self.files.where(F.col("path").between(measured.first or "", measured.last or ""))
+        return near.select(F.col("path").alias("image_path"), F.col("content").alias("image")), measured
 
 
 @dataclass(frozen=True)
@@ -96,41 +125,46 @@ class Collection:
 
 
 def from_tables(spark: SparkSession, data_dir: str, prefix: str = "") -> Collection:
-    """The samples below ``prefix`` in the Parquet tables ``annotation_files`` and ``image_files``."""
+    """The samples below ``prefix`` in the tables ``annotation_files`` and ``image_files``."""
     path = F.col("path")
     annotations = load_files(spark, data_dir, ANNOTATION_TABLE).where(paths.is_annotation(path, prefix))
     images = load_table(spark, data_dir, IMAGE_TABLE).where(paths.is_image(path, prefix))
     return Collection(annotations, ImageTable(images))
 
 
-def from_folder(spark: SparkSession, root: str, prefix: str = "") -> Collection:
-    """The samples below ``prefix`` in a folder of files, without hidden or empty annotations."""
-    subfolder = prefix.rpartition("/")[0]
-    if storage.exists(spark, f"{root}/{subfolder}"):
-        found = folders.scan_files(spark, root, "*" + paths.ANNOTATION_ENDING, subfolder)
-    else:
-        found = spark.createDataFrame([], FILE)
-    annotations = found.select(*FILE.names).where(paths.is_annotation(F.col("path"), prefix))
-    return Collection(annotations, ImageFolder(root))
+def from_folder(spark: SparkSession, root: str, prefix: str = "", hidden: bool = True) -> Collection:
+    """The samples below ``prefix`` in a folder or bucket of files, with or without ``hidden`` paths."""
+    objects = folders.list_objects(spark, root, prefix)
+    return from_inventory(objects if hidden else objects.where(~paths.is_hidden(F.col("object_key"))), root)
 
 
 def from_inventory(objects: DataFrame, root: str, prefix: str = "") -> Collection:
     """The samples below ``prefix`` in a bucket, as named by the ``object_key`` of its inventory.
 
-    Nothing is listed, so this suits stores with more files than one machine can keep track of.
+    An annotation that the store will not hand over has a ``refusal`` in place of its content.
     """
-    path = F.col("object_key")
-    keys = objects.where(paths.is_annotation(path, prefix)).select(path.alias("path"))
-    placed = keys.repartition(task_count(keys), "path")
-    files = placed.withColumn("content", folders.read_file(root, F.col("path")))
+    key = F.col("object_key")
+    placed = spread(objects.where(paths.is_annotation(key, prefix)).select(key.alias("path")), "path")
+    files = placed.withColumn("file", folders.fetch_file(root, F.col("path"))).select("path", "file.*")
     return Collection(files, ImageFolder(root))
 
 
 def open_collection(spark: SparkSession, location: str, prefix: str = "") -> Collection:
     """The samples at ``location``: those in its two tables if it has them, or else its files."""
-    if storage.exists(spark, table_path(location, ANNOTATION_TABLE)):
-        return from_tables(spark, location, prefix)
-    return from_folder(spark, location, prefix)
+    opener = from_tables if _has_tables(spark, location) else from_folder
+    return opener(spark, location, prefix)
+
+
+def open_with_listing(spark: SparkSession, location: str, prefix: str = "") -> tuple[Collection, DataFrame]:
+    """``open_collection``, and its files as an inventory. Tables need ``length`` and ``modified_at``."""
+    if not _has_tables(spark, location):
+        objects = folders.list_objects(spark, location, prefix)
+        return from_inventory(objects, location), objects
+    annotations, images = (
+        load_table(spark, location, name).select("path", "length", "modified_at")
+        for name in (ANNOTATION_TABLE, IMAGE_TABLE)
+    )
+    return from_tables(spark, location, prefix), annotations.union(images).toDF(*STORE_OBJECT.names)
 
 
 def load_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -142,9 +176,17 @@ def load_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return files if _fills_cluster(files) else files.repartition(_cores(files) * 2, "path")
 
 
-def task_count(samples: DataFrame) -> int:
-    """How many tasks should share the work on ``samples``."""
-    return max(_cores(samples) * 2, math.ceil(samples.count() / SAMPLES_PER_TASK))
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that each stand for a file. By their own size they would get far too few tasks."""
+    return rows.repartition(_tasks_for(rows, rows.count()), key)
+
+
+def _tasks_for(table: DataFrame, n_files: int) -> int:
+    return max(_cores(table) * 2, math.ceil(n_files / SAMPLES_PER_TASK))
+
+
+def _has_tables(spark: SparkSession, location: str) -> bool:
+    return location.startswith(CATALOG) or storage.exists(spark, table_path(location, ANNOTATION_TABLE))
 
 
 def _fills_cluster(scan: DataFrame) -> bool:

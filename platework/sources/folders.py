@@ -4,6 +4,7 @@ A root is a mounted path, with or without ``file:``, or any URI that the session
 can reach, such as ``s3a://bucket/prefix``.
 """
 
+from functools import reduce
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -12,8 +13,12 @@ from pyspark.sql import functions as F
 
 from platework import storage
 from platework.functions import paths
-from platework.jvm import call_java
-from platework.schemas import STORE_OBJECT
+from platework.jvm import call_java, flat_map_java
+from platework.scratch import materialize_counted
+
+# Folders that one task lists before it leaves the rest to others, and the most tasks that list at once.
+FOLDERS_PER_WALK = 200
+MAX_WALKS = 10_000
 
 # Reader options for a tree of files. A mounted folder is read without Hadoop's checksum layer, which
 # cannot open a file with a colon in its name.
@@ -23,23 +28,39 @@ TREE_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_ENTRY = "object_key string, size_bytes bigint, modified_at bigint"
+
 
-def scan_files(
-    spark: SparkSession, root: str, pattern: str = "*", subfolder: str = ""
-) -> DataFrame:
+def scan_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """Find files by name at any depth: ``path``, ``modified_at``, ``length`` and ``content``.
 
-    Only ``subfolder`` of the root is searched. Empty files and hidden paths are not found. Files
-    are opened only if ``content`` is used.
+    This is Spark's own file scan: empty files and hidden paths are not found, and one machine keeps the
+    listing. ``list_objects`` has neither limit. Files are opened only if ``content`` is used.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, **TREE_OPTIONS)
-    found = reader.load(storage.literal(f"{root}/{subfolder}"))
+    found = reader.load(storage.literal(root))
     return with_relative_path(found, root).withColumnRenamed("modificationTime", "modified_at")
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """What ``scan_files`` finds, in the columns of a bucket inventory, for ``operators.inventory``."""
-    return scan_files(spark, root).select("path", "length", "modified_at").toDF(*STORE_OBJECT.names)
+def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """``object_key``, ``size_bytes`` and ``modified_at`` of every file whose key starts with ``prefix``.
+
+    Empty and hidden files count. Tasks stream the entries of their folders into a table, and hand on the
+    subfolders that they cannot finish to the tasks of the next pass, so no machine holds the listing.
+    """
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"no folder at {root}")
+    key, location, setup = F.col("object_key"), storage.uri(spark, root), (_shared_settings(spark),)
+    folders = spark.range(1, numPartitions=1).select(F.lit(prefix[: prefix.rfind("/") + 1]).alias("object_key"))
+    passes = []
+    while True:
+        walks = folders.select(F.lit(location), key, F.lit(prefix), F.lit(FOLDERS_PER_WALK))
+        found = flat_map_java("Store.Listing", _ENTRY, walks.toDF("root", "folder", "prefix", "budget"), setup)
+        entries, n_folders = materialize_counted(found, "listing", key.endswith("/"))
+        passes.append(entries.where(~key.endswith("/")))
+        if not n_folders:
+            return reduce(DataFrame.union, passes).withColumn("modified_at", F.timestamp_millis("modified_at"))
+        folders = entries.where(key.endswith("/")).repartition(min(n_folders, MAX_WALKS), key)
 
 
 def with_relative_path(scan: DataFrame, root: str) -> DataFrame:
@@ -51,27 +72,51 @@ def with_relative_path(scan: DataFrame, root: str) -> DataFrame:
     return named.where(~paths.is_hidden(F.col("path")))
 
 
-def read_file(root: str, key: Column) -> Column:
-    """The bytes of the file at ``key`` below ``root``, or null if there is none.
+def fetch_file(root: str, key: Column) -> Column:
+    """The ``content`` of the file at ``key`` below ``root``, or the ``refusal`` to read it, or neither.
 
-    Tasks fetch the files that their rows name, so the folder is never listed.
+    A refusal is lasting: the key is denied or cannot be named. Other faults fail the task, which Spark
+    retries. Tasks fetch the files that their rows name, so the folder is never listed. Give the result a
+    column of its own before reading both fields.
     """
-    return _call_store("Store.Read", "binary", root, key)
+    return _call_store("Store.Read", "content binary, refusal string", root, key)
+
+
+def read_file(root: str, key: Column) -> Column:
+    """The bytes of the file at ``key`` below ``root``, or null if none can be had."""
+    return fetch_file(root, key)["content"]
 
 
-def write_file(root: str, key: Column, content: Column) -> Column:
-    """Write ``content`` to ``key`` below ``root`` when evaluated, and give the key back.
+def write_together(root: str, keys: Column, contents: Column) -> Column:
+    """Write a list of files when evaluated, the last after all others; give the store's refusal or null.
 
-    Folders are made as needed and an earlier file is replaced, so a task can safely run again.
-    A key that leaves the root or a storage error fails the task.
+    Every folder and length of name is tried out first, so where the store refuses one of those, none of
+    the files is written. On a remote store, all files but the last are written side by side.
     """
-    return _call_store("Store.Write", "string", root, key, content.cast("binary"))
+    return _call_store("Store.WriteAll", "string", root, keys, contents)
 
 
 def write_files(files: DataFrame, root: str) -> int:
-    """Write every row's ``content`` to its ``path`` below ``root``; return the number of files."""
-    written = files.select(write_file(root, F.col("path"), F.col("content")).alias("key"))
-    return written.agg(F.count("key")).first()[0]
+    """Write every row's ``content`` to its ``path`` below ``root``; return the number of files.
+
+    Folders are made as needed and an earlier file is replaced, so a task can safely run again. Files are
+    dated ``modified_at`` if there is such a column. A key that leaves the root or any storage error
+    fails the task.
+    """
+    time = F.unix_millis("modified_at") if "modified_at" in files.columns else F.lit(None).cast("bigint")
+    written = _call_store("Store.Write", "string", root, F.col("path"), F.col("content").cast("binary"), time)
+    return _count(files, written)
+
+
+def copy_files(objects: DataFrame, root: str, target_root: str, target_prefix: str = "") -> int:
+    """Stream each ``object_key`` from ``root`` to below ``target_prefix``, replacing like ``write_files``."""
+    key, target = F.col("object_key"), F.lit(storage.uri(objects.sparkSession, target_root))
+    copied = _call_store("Store.Copy", "string", root, key, target, F.concat(F.lit(target_prefix), key))
+    return _count(objects, copied)
+
+
+def _count(rows: DataFrame, action: Column) -> int:
+    return rows.select(action.alias("key")).agg(F.count("key")).first()[0]
 
 
 def _call_store(name: str, return_type: str, root: str, *arguments: Column) -> Column:

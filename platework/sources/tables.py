@@ -9,8 +9,14 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from platework import storage
 from platework.schemas import BOX, PLATE
 
-# What a table's folder holds: data files, partition folders, and markers of commits.
-_TABLE_ENTRY = re.compile(r"part-.*|.*\.(parquet|orc)|\w+=.*|[._].*", re.DOTALL)
+# A "folder" of tables that begins like this names a database of the session's catalog instead.
+CATALOG = "catalog:"
+
+# What a Spark write leaves in a folder: data files, markers of commits, and checksums of both.
+_TABLE_FILE = re.compile(
+    r"\.?(part-\d+-.*|_SUCCESS|_(common_)?metadata)(\.crc)?|_temporary|\.spark-staging-.*", re.DOTALL
+)
+_PARTITION_FOLDER = re.compile(r"\w+=.*", re.DOTALL)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,7 +25,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``name`` from a folder of tables."""
+    """Read the table ``name`` from a folder of tables, or with its bucketing from ``catalog:<database>``."""
+    if data_dir.startswith(CATALOG):
+        return spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}")
     return spark.read.parquet(storage.literal(table_path(data_dir, name)))
 
 
@@ -38,12 +46,19 @@ def save_table(
 ) -> DataFrame:
     """Save ``table`` in place of the table at ``location``, and return it as read from there.
 
-    Spark clears a location that it overwrites, so one that holds other files is refused.
+    Spark clears a location that it overwrites, so one that holds anything but a single table
+    written by Spark is refused.
     """
-    for name in storage.names_descending(table.sparkSession, location):
-        if not _TABLE_ENTRY.fullmatch(name):
-            raise FileExistsError(f"{location} is not a table to replace: it holds {name}")
+    _require_table_or_nothing(table.sparkSession, location)
     writer = table.write.format(file_format).partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "static").mode("overwrite").save(location)
     reader = table.sparkSession.read.format(file_format).schema(table.schema)
     return reader.load(storage.literal(location)).select(*table.columns)
+
+
+def _require_table_or_nothing(spark: SparkSession, location: str) -> None:
+    for name in storage.names_descending(spark, location):
+        if _PARTITION_FOLDER.fullmatch(name) and storage.is_folder(spark, f"{location}/{name}"):
+            _require_table_or_nothing(spark, f"{location}/{name}")
+        elif not _TABLE_FILE.fullmatch(name):
+            raise FileExistsError(f"{location} is not a table to replace: it holds {name}")

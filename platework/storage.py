@@ -3,11 +3,13 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has made, which are the only ones that it may remove.
+_own_folders: set[str] = set()
+
 
 def settings(spark: SparkSession) -> JavaObject:
     """The Hadoop configuration that the session's own readers and writers use."""
@@ -35,6 +37,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isDirectory(path)
+
+
 def names_descending(spark: SparkSession, location: str) -> Iterator[str]:
     """The names in the folder at ``location`` from last to first, or that of the file there."""
     file_system, path = _resolve(spark, location)
@@ -61,15 +69,19 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return path.toString()
 
 
-@contextmanager
-def disposable_folder(spark: SparkSession, name_start: str) -> Iterator[str]:
-    """Make a new folder whose location begins with ``name_start``, and remove it when the block ends."""
-    file_system, path = _resolve(spark, f"{name_start}-{uuid.uuid4().hex}")
-    file_system.mkdirs(path)
-    try:
-        yield path.toString()
-    finally:
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder unless something is there already. Only a folder made here counts as own."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path) and file_system.mkdirs(path):
+        _own_folders.add(path.toString())
+
+
+def remove_if_own(spark: SparkSession, location: str) -> None:
+    """Remove a folder that ``make_folder`` made in this process, and leave anything else alone."""
+    file_system, path = _resolve(spark, location)
+    if path.toString() in _own_folders:
         file_system.delete(path, True)
+        _own_folders.remove(path.toString())
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from platework.operators.samples import Recipe, judge_for_writing, render_samples, save_samples
+from platework.operators.samples import Recipe, judge_samples, render_samples, save_samples
 from platework.sources.collection import ImageFolder
 from platework.streaming.sinks import start
 
@@ -26,7 +26,7 @@ def prepare_arrivals(
 
     Nothing is shuffled: the work is spread as ``arrivals`` is partitioned.
     """
-    samples = ImageFolder(image_root).fetch(judge_for_writing(arrivals, recipe))
+    samples = ImageFolder(image_root).fetch(judge_samples(arrivals, recipe))
     outcomes = save_samples(render_samples(samples, recipe), output_root, recipe)
     writer = outcomes.writeStream.format("parquet").option("path", outcomes_path)
     return start(writer, checkpoint, every)

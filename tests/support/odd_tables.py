@@ -14,6 +14,7 @@ from platework import schemas
 from tests.support.pictures import gradient
 
 INT_MAX = 2**31 - 1
+STORED_FILE = "path string, content binary, length bigint, modified_at timestamp, uploader string"
 
 # Names that differ only in case, spacing or Unicode form, and two that UTF-16 would sort in the
 # opposite order.
@@ -130,6 +131,24 @@ def collection_files(pictures):
     return annotations, images
 
 
+def stored_files(files, without_uploader):
+    return [
+        (path, content, len(content), at(0, 1500), None if path == without_uploader else "lab")
+        for path, content in files.items()
+    ]
+
+
+def output_objects():
+    """What earlier runs left: a finished, a stale and two unfinished samples."""
+    as_old, older = at(0, 1500), at(0, 1499)
+    files = {"plain": (as_old, 9, as_old), "grey": (older, 9, at(5)), "extra": (at(5), 0, at(5))}
+    rows = [("output/segmentation/labels/twin.json", 9, at(5)), ("segmentation/images/twin.jpg", 9, at(5))]
+    for stem, (image_at, labels_size, labels_at) in files.items():
+        rows.append((f"output/segmentation/images/{stem}.jpg", 9, image_at))
+        rows.append((f"output/segmentation/labels/{stem}.json", labels_size, labels_at))
+    return rows
+
+
 def plates():
     def plate(path, minutes, sample_id, labels, size=(4000, 1122), **others):
         entry = {"path": path, "modified_at": at(minutes, 1), "sample_id": sample_id, "labels": labels}
@@ -253,8 +272,9 @@ def write(folder, pictures):
     ]
     measurements = ", ".join(f"{name} double" for name in schemas.MEASUREMENTS)
     tables = {
-        "annotation_files": (schemas.FILE, annotations.items()),
-        "image_files": (schemas.FILE, images.items()),
+        "annotation_files": (STORED_FILE, stored_files(annotations, "plates/a/twin.json")),
+        "image_files": (STORED_FILE, stored_files(images, "plates/a/grey.jpg")),
+        "output_objects": (schemas.STORE_OBJECT, output_objects()),
         "plates": (schemas.PLATE, plates()),
         "store_objects": (schemas.STORE_OBJECT, store_objects()),
         "run_log": (schemas.LOG_LINE, run_log()),

@@ -2,6 +2,7 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from platework.errors import NothingToProcessError
-from platework.jobs import batches, datasets, payloads
+from platework.jobs import batches, datasets, payloads, store
 from platework.operators import outputs
 from platework.operators.samples import Recipe, plan_samples, render_samples, save_samples
 from platework.sources.collection import (
@@ -19,6 +20,7 @@ from platework.sources.collection import (
     from_inventory,
     from_tables,
 )
+from platework.sources.folders import list_objects
 from platework.sources.tables import load_table
 from tests.support.brute_force import is_hidden, load_samples, statuses, successes
 from tests.support.compare import keyed, read_rows, read_tree, write_tree
@@ -84,7 +86,7 @@ def test_tables_below_a_prefix(spark, odd_dir, samples, pictures, tmp_path):
 def test_folder(spark, tree, samples, pictures, tmp_path, scheme):
     output = tmp_path / "out %41 {x}"
     report = datasets.prepare_folder(spark, scheme + tree, f"{scheme}{output}", BOTH)
-    found = [sample for sample in samples if sample.content and not is_hidden(sample.path)]
+    found = [sample for sample in samples if not is_hidden(sample.path)]
     assert_prepared(report, output, found, pictures)
 
 
@@ -93,6 +95,18 @@ def test_a_prefix_may_end_inside_a_name(spark, tree):
     assert sorted(found) == [("plates/a/copy 1.json",), ("plates/a/copy 2.json",)]
 
 
+def test_a_bucket_of_files_includes_hidden_and_empty_annotations(spark, tree, samples, pictures, tmp_path):
+    report = datasets.prepare_datasets(spark, tree, "plates/", str(tmp_path), BOTH)
+    chosen = [sample for sample in samples if sample.path.startswith("plates/")]
+    assert_prepared(report, tmp_path, chosen, pictures)
+
+
+def test_a_packed_table_alone_gives_both_datasets(spark, tree, samples, pictures, tmp_path):
+    table, output = str(tmp_path / "table"), str(tmp_path / "out")
+    assert [store.pack_samples(spark, tree, table).count() for _ in range(2)] == [len(samples)] * 2
+    assert_prepared(datasets.prepare_sample_table(spark, table, output, BOTH), output, samples, pictures)
+
+
 def test_inventory_reaches_hidden_and_empty_files(spark, tree, samples, pictures, tmp_path):
     objects = spark.createDataFrame([(key,) for key in read_tree(tree)], "object_key string")
     report = datasets.prepare_collection(from_inventory(objects, tree), str(tmp_path), BOTH)
@@ -124,9 +138,10 @@ def test_a_task_lost_after_writing_leaves_each_file_and_outcome_once(spark, tidy
             raise OSError("lost")
 
     collection, output = from_folder(spark, str(tidy)), str(tmp_path / "out")
-    paired = collection.images.attach(plan_samples(collection.annotation_files, BOTH), tasks=3)
+    paired = collection.images.attach(plan_samples(collection.annotation_files, BOTH))
     outcomes = save_samples(render_samples(paired, BOTH), output, BOTH)
-    report = datasets.keep_outcomes(outcomes.mapInArrow(lose_first_attempts, outcomes.schema), None)
+    unreliable = outcomes.mapInArrow(lose_first_attempts, outcomes.schema)
+    report = datasets.keep_outcomes(unreliable, str(tmp_path / "outcomes"))
     assert report.succeeded == len(keyed(report.outcomes)) == 12
     assert len(read_tree(output)) == 36
 
@@ -144,13 +159,68 @@ def test_nothing_below_the_prefix_is_an_error(spark, tidy, tmp_path):
         datasets.prepare_datasets(spark, str(tidy), "elsewhere/", str(tmp_path / "out"))
 
 
-def test_a_class_too_long_for_a_folder_fails_only_its_sample(spark, tidy, tmp_path):
-    (tidy / "03.json").write_bytes(annotation(3, box(), box(2, "ñ" * 128)))
+def test_a_name_that_the_store_refuses_fails_its_sample_before_any_write(spark, tidy, tmp_path):
+    (tidy / "03.json").write_bytes(annotation(3, box(), box(2, "\u00f1" * 128)))
+    (tidy / "04.json").write_bytes(annotation(4, box(kind="x" * 255)))
     report = datasets.prepare_folder(spark, str(tidy), str(tmp_path / "out"), BOTH)
-    assert report.errors == ["ERROR en 03: bad annotation, long_class"]
+    failed = report.outcomes.where("status <> 'ok'").select("path", "status", "n_files")
+    assert failed.collect() == [("03.json", "write_refused", 0)]
     assert len(read_tree(tmp_path / "out")) == 33
 
 
+def test_a_sample_with_a_very_long_class_still_claims_its_keys(spark, tidy, tmp_path):
+    photograph = (tidy / "03.jpg").read_bytes()
+    write_tree(tidy, {"b/03.json": annotation(30, box(kind="x" * 256)), "b/03.jpg": photograph})
+    outcomes = datasets.prepare_folder(spark, str(tidy), str(tmp_path / "out"), BOTH).outcomes
+    assert [row.status for row in outcomes.where("stem = '03'").collect()] == ["key_clash"] * 2
+
+
+def test_a_run_frees_its_scratch_space(spark, tidy, tmp_path):
+    def scratch_tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+    before = scratch_tables()
+    datasets.prepare_datasets(spark, str(tidy), "", str(tmp_path / "out"), BOTH, str(tmp_path / "outcomes"))
+    assert scratch_tables() == before
+
+
+def test_listing_the_output_shows_a_stray_file(spark, tidy, tmp_path):
+    output = write_tree(tmp_path / "out", {"crops/_stray.jpg": b""})
+    datasets.prepare_folder(spark, str(tidy), output, BOTH)
+    assert keyed(outputs.describe_folder(spark, output)).keys() == read_tree(output).keys()
+
+
+def test_resuming_prepares_only_what_is_pending(spark, tidy, tmp_path):
+    def resume():
+        report = datasets.resume_pending(spark, str(tidy), "", output, list_objects(spark, output), BOTH)
+        return keyed(report.outcomes.select("stem", "reason", "status"))
+
+    output, late = write_tree(tmp_path / "out", {"notes": ""}), (tidy / "05.jpg").read_bytes()
+    (tidy / "05.jpg").unlink()
+    assert len(resume()) == 11
+    write_tree(tidy, {"05.jpg": late, "06.json": annotation(6), "b/07.json": annotation(70), "b/07.jpg": late})
+    Path(output, "segmentation/images/08.jpg").write_bytes(b"")
+    assert resume() == {
+        "05": ("new", "ok"),
+        "06": ("stale", "ok"),
+        "07": ("stale", "key_clash"),
+        "08": ("unfinished", "ok"),
+    }
+    (tidy / "b/07.json").unlink()
+    assert resume() == {}
+
+
+def test_a_sample_stopped_between_its_last_two_files_stays_pending(spark, tidy, tmp_path):
+    output = write_tree(tmp_path / "out", {"segmentation/labels/00.json": "current"})
+    written = list_objects(spark, output)
+    labels = Path(output, "segmentation/labels/00.json")
+    labels.unlink()
+    labels.mkdir()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        datasets.resume_pending(spark, str(tidy), "00", output, written, BOTH)
+    assert not Path(output, "segmentation/images/00.jpg").exists()
+
+
 def test_reading_back_finds_lost_and_damaged_files(spark, tidy, tmp_path):
     output = tmp_path / "out"
     outcomes = datasets.prepare_folder(spark, str(tidy), str(output), BOTH).outcomes
@@ -181,10 +251,11 @@ def test_outcomes_do_not_replace_a_folder_of_other_files(spark, tidy, tmp_path):
 
 
 def test_inventory_keys_without_a_file_fail_only_themselves(spark, tidy, tmp_path):
-    keys = ["01.json", "gone.json", "../in/02.json", "a//b.json"]
+    keys = ["01.json", "gone.json", "../in/02.json", "a//b.json", "x" * 300 + ".json"]
     objects = spark.createDataFrame([(key,) for key in keys], "object_key string")
     report = datasets.prepare_collection(from_inventory(objects, str(tidy)), str(tmp_path / "out"))
-    assert (report.planned, report.succeeded) == (4, 1)
+    found = dict(report.outcomes.select("path", "status").collect())
+    assert found == dict(zip(keys, ["ok", "no_image", "no_image", "no_image", "read_refused"]))
 
 
 def test_batches_and_splits_write_what_one_pass_writes(spark, odd_dir, tmp_path):
@@ -229,6 +300,23 @@ def test_a_stopped_run_keeps_its_finished_batches_and_a_restart_skips_them(spark
     assert read_tree(tmp_path / "out") == read_tree(tmp_path / "unbroken")
 
 
+def test_a_late_photograph_is_prepared_by_the_next_run_and_nothing_else_is(spark, tidy, tmp_path, monkeypatch):
+    def run():
+        output, ledger = str(tmp_path / "out"), str(tmp_path / "ledger")
+        return batches.prepare_in_batches(from_folder(spark, str(tidy)), output, ledger, 5, SEGMENTATION)
+
+    monkeypatch.setattr(batches, "BATCHES_PER_JOB", 2)
+    late = (tidy / "06.jpg").read_bytes()
+    (tidy / "06.jpg").unlink()
+    assert run().errors == ["ERROR en 06: no image at 06.jpg"]
+    finished = list(tmp_path.glob("out/segmentation/*/*"))
+    for file in finished:
+        os.utime(file, (0, 0))
+    (tidy / "06.jpg").write_bytes(late)
+    assert run().succeeded == 12 and len(read_tree(tmp_path / "out")) == 24
+    assert {file.stat().st_mtime for file in finished} == {0}
+
+
 def test_only_a_batch_whose_annotation_changed_runs_again(spark, tidy, tmp_path):
     def rewritten():
         for image in tmp_path.glob("out/segmentation/images/*"):
@@ -266,7 +354,15 @@ def test_the_crop_table_has_a_folder_per_class_and_a_rerun_replaces_it(spark, ti
     payloads.save_crop_table(from_folder(spark, str(tidy)), str(table))
     stored = payloads.save_crop_table(from_folder(spark, str(tidy), "1"), str(table))
     assert sorted(row.path for row in stored.collect()) == ["10.json", "11.json"]
-    assert sorted(path.name for path in table.glob("class=*")) == ["class=class 10", "class=class 11"]
+    assert {path.name for path in table.glob("*=*")} == {"class_folder=class 10", "class_folder=class 11"}
+
+
+def test_the_crop_table_returns_any_class_unchanged(spark, tidy, tmp_path):
+    classes = ["x" * 250, "x" * 3000, "__HIVE_DEFAULT_PARTITION__", "\u83cc", "\u5b57", "07"]
+    (tidy / "00.json").write_bytes(annotation(0, *(box(1, name) for name in classes)))
+    stored = payloads.save_crop_table(from_folder(spark, str(tidy), "00"), str(tmp_path / "crops"))
+    assert [row["class"] for row in stored.orderBy("pos").collect()] == classes
+    assert len(list(tmp_path.glob("crops/*=*"))) == len(classes)
 
 
 @pytest.mark.parametrize(
