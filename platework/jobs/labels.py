@@ -20,11 +20,11 @@ def merge_load(
     """Store the uploads in ``plates`` that are new, or newer than the entry for their path.
 
     Loads may come in any order and more than once. Only the keys and versions of the stored table
-    are read, and only the entries that win are written.
+    are read, only those of the load's paths are shuffled, and only the entries that win are written.
     """
     table = label_table(plates.sparkSession, location)
     if table.exists():
-        winners = superseding(plates, table.read().select("path", *VERSION)).drop("previous")
+        winners = superseding(plates, table.read_near(plates).select("path", *VERSION)).drop("previous")
     else:
         winners = latest_versions(plates)
     table.put(winners.withColumn("labels", boxes.rescale_labels(F.col("labels"), source, target)))

@@ -10,7 +10,7 @@ from platework.plans.store import SOURCE_PREFIX
 from platework.scratch import scratch_path
 from platework.sources.keyed import KeyedTable
 from platework.sources.tables import table_path
-from platework.streaming import aggregates, colonies
+from platework.streaming import aggregates, colonies, pairs
 from platework.streaming.sinks import keep_current
 from platework.streaming.sources import stream_table
 
@@ -18,7 +18,9 @@ from platework.streaming.sources import stream_table
 def stream_pair_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs released while the store's objects arrive."""
     uploads = _arrivals(spark, data_dir, "store_objects", schemas.STORE_OBJECT)
-    return _final(aggregates.ready_pairs(uploads, SOURCE_PREFIX), "annotation_key")
+    location = scratch_path(spark, "pairs")
+    pairs.keep_pairs(uploads, SOURCE_PREFIX, location, scratch_path(spark, "progress")).awaitTermination()
+    return pairs.released_pairs(spark, location).drop("batch")
 
 
 STREAM_PAIR_SIDECARS_SQL = """

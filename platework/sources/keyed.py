@@ -1,7 +1,7 @@
 """A Parquet table with one entry per key that is updated without changing a stored file."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from platework import storage
 from platework.operators.ranking import latest_per_key
 
+# Most keys that are copied to every executor, as one hash each, to pick their entries out of the table.
+BROADCAST_KEYS = 4_000_000
+
 _WHOLE = "whole"
 _CHANGES = "changes"
 _UPDATE_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{_WHOLE}|{_CHANGES})")
@@ -22,8 +25,9 @@ class KeyedTable:
     """A folder of numbered updates, each a Parquet folder that counts once it is committed.
 
     Most updates hold only the entries that they change. Every ``rewrite_every``-th holds the whole
-    table, which bounds the work of reading; older folders are then unused, and their owner may
-    remove them. A stop during an update leaves the table as it was. Use one writer at a time.
+    table, which bounds the work of reading. The update after it removes the older folders that this
+    process wrote; the last few of an earlier process are left to their owner. A stop during an update
+    leaves the table as it was. Use one writer at a time.
     """
 
     spark: SparkSession
@@ -50,6 +54,17 @@ class KeyedTable:
         """The current entries."""
         return self._entries()
 
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The current entries for the keys in ``wanted``, and perhaps others.
+
+        For a moderate number of keys the rest are dropped as they are scanned, so they are not shuffled.
+        """
+        if wanted.count() > BROADCAST_KEYS:
+            return self.read()
+        hashes = F.broadcast(wanted.select(F.xxhash64(*self.keys).alias("_hash")))
+        is_wanted = F.xxhash64(*self.keys) == F.col("_hash")
+        return self._entries(narrow=lambda stored: stored.join(hashes, is_wanted, "left_semi"))
+
     def put(self, entries: DataFrame) -> None:
         """Insert ``entries``, whose keys are distinct, in place of those stored under their keys."""
         if not self.exists():
@@ -64,8 +79,15 @@ class KeyedTable:
         self._write(entries, _WHOLE)
 
     def _write(self, entries: DataFrame, kind: str) -> None:
+        """What this update was based on stays, since a stream may have to make it again."""
+        oldest_in_use = min(self._updates(), default=0)
+        folder = f"{self.location}/{self._number():012d}-{kind}"
+        storage.make_folder(self.spark, folder)
         writer = entries.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.location}/{self._number():012d}-{kind}", mode="overwrite")
+        writer.parquet(folder, mode="overwrite")
+        for name in list(storage.names_descending(self.spark, self.location)):
+            if (update := _UPDATE_NAME.fullmatch(name)) and int(update["number"]) < oldest_in_use:
+                storage.remove_if_own(self.spark, f"{self.location}/{name}")
 
     def _number(self) -> int:
         if self.next_number is None:
@@ -84,7 +106,9 @@ class KeyedTable:
                     break
         return dict(sorted(updates.items()))
 
-    def _entries(self, *unsaved: DataFrame) -> DataFrame:
+    def _entries(
+        self, *unsaved: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    ) -> DataFrame:
         """The last whole table, less the keys that changed since, plus their latest entries."""
         folders = [storage.literal(folder) for folder in self._updates().values()]
         if not folders:
@@ -92,9 +116,9 @@ class KeyedTable:
         whole = self.spark.read.parquet(folders[0])
         changes = [*map(self.spark.read.schema(whole.schema).parquet, folders[1:]), *unsaved]
         if not changes:
-            return whole
+            return narrow(whole)
         numbered = (rows.withColumn("_update", F.lit(place)) for place, rows in enumerate(changes))
-        changed = reduce(DataFrame.unionByName, numbered)
+        changed = narrow(reduce(DataFrame.unionByName, numbered))
         same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
-        kept = whole.alias("old").join(changed.alias("new"), same_key, "left_anti")
+        kept = narrow(whole).alias("old").join(changed.alias("new"), same_key, "left_anti")
         return kept.unionByName(latest_per_key(changed, self.keys, ["_update"]).drop("_update"))

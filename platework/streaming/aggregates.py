@@ -8,19 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platework.functions import status
-from platework.operators.inventory import pair_sidecars
 
 PERIOD = "10 minutes"
 
 
-def ready_pairs(uploads: DataFrame, prefix: str) -> DataFrame:
-    """Each ``annotation_key`` in a stream of store objects, once its ``image_key`` has come too.
-
-    The state is one small entry per sample, in which a file waits for its partner without a time limit.
-    """
-    return pair_sidecars(uploads, prefix).select("annotation_key", "image_key", "ready_at", "gap_us")
-
-
 def run_progress(log: DataFrame, period: str = PERIOD) -> DataFrame:
     """``n_ok`` and ``n_failed`` per ``run_id`` and ``period_start`` in a stream of status lines."""
     line = F.col("line")

@@ -29,7 +29,7 @@ def keep_class_counts(
         versions = KeyedTable(spark, f"{location}/versions", ["path"]).before(number)
         counts = class_counts(spark, location).before(number)
         if versions.exists():
-            winners = superseding(uploads, versions.read()).persist()
+            winners = superseding(uploads, versions.read_near(uploads)).persist()
             moves = _moves(winners, "tally", 1).union(_moves(winners, "previous.tally", -1))
             moves = moves.unionByName(counts.read())
         else:

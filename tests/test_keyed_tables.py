@@ -1,5 +1,7 @@
 """Tables that are updated in place of their entries, and the merge of annotation uploads into one."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from platework.jobs import labels
 from platework.sources.keyed import KeyedTable
 from platework.sources.tables import load_table
-from tests.support.compare import keyed, read_rows
+from tests.support.compare import final_plan, keyed, read_rows, settings
 
 
 @pytest.fixture
@@ -31,6 +33,23 @@ def test_later_entries_replace_earlier_ones_across_rewrites(table, entries):
         assert keyed(table.read()) == {key: (value,) for key, value in expected.items()}
 
 
+def test_superseded_updates_of_this_process_are_removed_and_no_others(table, entries):
+    entries({"a": 0}).write.parquet(f"{table.location}/000000000000-whole")
+    for value in range(1, 8):
+        table.put(entries({"b": value}))
+    assert sorted(int(name[:12]) for name in os.listdir(table.location)) == [0, 6, 7]
+    assert dict(table.read().collect()) == {"a": 0, "b": 7}
+
+
+def test_entries_of_other_keys_are_dropped_before_any_shuffle(spark, table, entries):
+    table.put(entries({"a": 1, "b": 1, None: 1}))
+    wanted = entries({"b": 0, None: 0, "absent": 0})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning" not in final_plan(table.read_near(wanted))
+    table.put(entries({"a": 2, "b": 2}))
+    assert dict(table.read_near(wanted).collect()) == {"b": 2, None: 1}
+
+
 def test_a_stop_during_an_update_loses_nothing(table, entries):
     table.put(entries({"a": 1, "b": 1}))
     broken = F.when(F.col("key") == "c", F.raise_error("stopped")).otherwise(F.col("value"))
