@@ -92,12 +92,14 @@ def mean_box_size(plates: DataFrame) -> DataFrame:
 
 
 def box_area_quantiles(plates: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per class and ``percent``, an ``area`` whose rank among the class's boxes is off by 0.01% at most.
+    """Per class and ``percent``, the ``area`` of one of its boxes whose rank is off by about 0.1% at most.
 
     Only boxes with two positive sides count; ``n_boxes`` is their exact number.
     """
     sides = F.struct("width", "height")
-    areas = F.percentile_approx(boxes.area(sides), [percent / 100 for percent in percents], 10_000)
+    # This sketch keeps 64-bit values as they are, where percentile_approx would round them to doubles.
+    sketch = F.kll_sketch_agg_bigint(boxes.area(sides), 4096)
+    areas = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percent / 100 for percent in percents]))
     return (
         plates.select(F.inline("labels"))
         .where(boxes.has_area(sides))

@@ -6,16 +6,16 @@ pass values from users to their neighbours, step by step, over links that are sh
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platework.operators.joins import look_up
-from platework.scratch import materialize
+from platework.scratch import materialize, materialize_counted
 
 # Size of a partition of arcs, some tens of megabytes, and how many parts of hubs would fill one.
 ARCS_PER_PARTITION = 4_000_000
@@ -42,6 +42,7 @@ class Network:
     arcs: DataFrame
     degrees: DataFrame
     hubs: DataFrame | None
+    caches: ExitStack
 
     def send(self, values: DataFrame, n_rows: int) -> DataFrame:
         """Repeat each of the ``n_rows`` rows of ``values`` for every ``neighbour`` of its ``user_id``."""
@@ -49,9 +50,9 @@ class Network:
         return self._to_all_parts(values).hint(strategy).join(self.arcs, ["user_id", "part"]).drop("part")
 
     def without_arcs_from(self, users: DataFrame) -> Self:
-        """The network in which these users have nobody to send to."""
-        remaining = self.arcs.join(self._to_all_parts(users), ["user_id", "part"], "left_anti")
-        return replace(self, arcs=materialize(remaining, "arcs"))
+        """The network in which these users have nobody to send to. No arc leaves its partition."""
+        remaining = self.arcs.join(self._to_all_parts(users).hint("merge"), ["user_id", "part"], "left_anti")
+        return replace(self, arcs=_cached(remaining, self.caches))
 
     def _to_all_parts(self, rows: DataFrame) -> DataFrame:
         parts = F.expr("explode(sequence(0, n_parts - 1))")
@@ -66,24 +67,21 @@ def open_network(links: DataFrame) -> Iterator[Network]:
         F.struct(a.alias("user_id"), b.alias("neighbour")),
         F.struct(b.alias("user_id"), a.alias("neighbour")),
     )
-    arcs, n_arcs = _save_counted(links.where(a != b).select(F.inline(both_ways)).distinct(), "arcs")
+    arcs, n_arcs = materialize_counted(links.where(a != b).select(F.inline(both_ways)).distinct(), "arcs")
     degrees = arcs.groupBy("user_id").agg(F.count("*").alias("degree"))
 
     cores = links.sparkSession.sparkContext.defaultParallelism
     partitions = max(cores, math.ceil(n_arcs / ARCS_PER_PARTITION))
     part_size = max(math.ceil(n_arcs / min(partitions * PARTS_PER_PARTITION, MAX_PARTS)), 1)
     n_parts = F.ceil(F.col("degree") / part_size).cast("int").alias("n_parts")
-    large, n_hubs = _save_counted(degrees.select("user_id", n_parts).where("n_parts > 1"), "hubs")
+    large, n_hubs = materialize_counted(degrees.select("user_id", n_parts).where("n_parts > 1"), "hubs")
     hubs = large if n_hubs else None
 
     part = F.pmod(F.hash("neighbour"), F.col("n_parts"))
     divided = _with_part_counts(arcs, hubs).select("user_id", part.alias("part"), "neighbour")
     placed = divided.repartition(partitions, "user_id", "part")
-    cached = placed.sortWithinPartitions("user_id", "part").persist()
-    try:
-        yield Network(cached, degrees, hubs)
-    finally:
-        cached.unpersist()
+    with ExitStack() as caches:
+        yield Network(_cached(placed.sortWithinPartitions("user_id", "part"), caches), degrees, hubs, caches)
 
 
 def shortest_paths(links: DataFrame, n_landmarks: int) -> DataFrame:
@@ -102,12 +100,11 @@ def shortest_paths(links: DataFrame, n_landmarks: int) -> DataFrame:
         )
         levels, next_pruning = [], HOPS_BEFORE_PRUNING
         while True:
-            frontier, n_reached = _save_counted(level, "level")
+            frontier, n_reached = materialize_counted(level, "level")
             if n_reached == 0:
                 return reduce(DataFrame.unionByName, levels, frontier)
             if len(levels) == next_pruning:
-                reached = reduce(DataFrame.unionByName, levels).groupBy("user_id").count()
-                network = network.without_arcs_from(reached.where(F.col("count") == n_landmarks))
+                network = network.without_arcs_from(_passed_by_all(frontier, levels))
                 next_pruning *= 2
             levels.append(frontier)
             level = _next_level(network.send(frontier, n_reached), levels)
@@ -125,13 +122,25 @@ def communities(links: DataFrame, iterations: int) -> DataFrame:
         # While all labels differ every vote is a tie, so the first iteration takes the smallest id in reach.
         first = F.least(F.min("neighbour"), "user_id") if iterations else F.col("user_id")
         voted = network.arcs.groupBy("user_id").agg(first.alias("community"))
-        labels, n_users = _save_counted(voted, "labels")
+        labels, n_users = materialize_counted(voted, "labels")
         for _ in range(1, iterations):
             labels = materialize(_vote(network.send(labels, n_users), labels), "labels")
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
     return look_up(labels, sizes, "community").select("user_id", "community", "community_size")
 
 
+def _passed_by_all(frontier: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The users behind every search that still goes on. One that has filled its component waits for nobody."""
+    searching = [row.landmark for row in frontier.select("landmark").distinct().collect()]
+    passed = reduce(DataFrame.unionByName, levels).where(F.col("landmark").isin(searching))
+    return materialize(passed.groupBy("user_id").count().where(F.col("count") == len(searching)), "passed")
+
+
+def _cached(table: DataFrame, caches: ExitStack) -> DataFrame:
+    caches.callback(table.unpersist)
+    return table.persist()
+
+
 def _next_level(sent: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """The users one hop beyond the frontier, from the rows that it has ``sent``.
 
@@ -162,9 +171,3 @@ def _with_part_counts(rows: DataFrame, hubs: DataFrame | None) -> DataFrame:
     if hubs is None:
         return rows.withColumn("n_parts", F.lit(1))
     return rows.join(F.broadcast(hubs), "user_id", "left").fillna({"n_parts": 1})
-
-
-def _save_counted(table: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    size = Observation()
-    saved = materialize(table.observe(size, F.count("*").alias("n_rows")), purpose)
-    return saved, size.get["n_rows"]

@@ -19,6 +19,9 @@ RANK_TOLERANCE = 1e-10
 ROWS_PER_PARTITION = 1_000_000
 MIN_PARTITIONS = 8
 
+# Every node of a forest holds a count per class, so a label with more values than this is refused.
+MAX_LABELS = 10_000
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -60,7 +63,9 @@ def train_forest(
     Rows are placed and sorted by their unique ``keys`` first, so the same examples and seed give
     the same model however they are stored.
     """
-    label_counts = dict(examples.groupBy(label).count().collect())
+    label_counts = dict(examples.groupBy(label).count().orderBy(label).take(MAX_LABELS + 1))
+    if len(label_counts) > MAX_LABELS:
+        raise ValueError(f"{label} has over {MAX_LABELS} values, too many to be the classes of a forest")
     if not label_counts:
         return None
     labels = sorted(label_counts)

@@ -5,20 +5,23 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from platework.operators import inventory
-from platework.operators.samples import Recipe, judge_for_writing, render_samples, save_samples
+from platework.jobs import batches, datasets
+from platework.operators import graph, inventory
+from platework.operators.samples import Recipe, judge_samples, render_samples, save_samples
 from platework.plans import files, flowers, plates, runs, sales, store
 from platework.scratch import materialize
-from platework.sources.collection import ImageFolder, ImageTable
+from platework.sources import collection, folders
+from platework.sources.collection import ImageFolder, ImageTable, from_tables
 from platework.sources.tables import load_table
-from tests.support.compare import final_plan, settings
+from tests.support.compare import final_plan, keyed, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL = Recipe(target_size=(8, 8), crops=False)
 
 
 @pytest.fixture(scope="module")
 def samples(spark, odd_dir):
-    return materialize(judge_for_writing(load_table(spark, odd_dir, "annotation_files"), Recipe()), "s")
+    return materialize(judge_samples(load_table(spark, odd_dir, "annotation_files"), Recipe()), "s")
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +35,15 @@ def explained(result):
     return result._jdf.queryExecution().explainString(mode)
 
 
-def shuffled_columns(result):
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", explained(result))
+def written_tables(monkeypatch, module, writer):
+    """The tables that are passed to a module's function from now on."""
+    tables, write = [], getattr(module, writer)
+    monkeypatch.setattr(module, writer, lambda table, place: tables.append(table) or write(table, place))
+    return tables
+
+
+def shuffled_columns(result, exchange="Exchange"):
+    inputs = re.findall(rf"\) {exchange}\nInput \[\d+\]: \[(.*)\]", explained(result))
     return [name for columns in inputs for name in re.findall(r"(\w+)#", columns)]
 
 
@@ -88,30 +98,60 @@ def test_an_annotation_is_parsed_once_however_it_is_filtered(spark, odd_dir):
 
 
 def test_a_sample_is_fetched_decoded_and_written_in_one_jvm_stage(samples, tmp_path):
-    paired = ImageFolder(str(tmp_path)).attach(samples, 4)
+    paired = ImageFolder(str(tmp_path)).attach(samples)
     outcomes = save_samples(render_samples(paired, Recipe()), str(tmp_path), Recipe())
     plan = explained(outcomes)
     assert [plan.count(name) for name in ("Store.Read", "Jpeg.Render", "Store.Write")] == [1, 1, 1]
     assert "Python" not in plan and "image" not in shuffled_columns(outcomes)
 
 
-def test_photographs_stay_in_place_while_the_annotations_fit_a_broadcast(spark, samples, wide_images):
+def test_photographs_stay_in_place_while_the_samples_fit_a_broadcast(spark, samples, wide_images, monkeypatch):
     with settings(spark, NO_BROADCASTS):
-        within = ImageTable(wide_images).attach(samples, 4).select("path", "image")
-        beyond = ImageTable(wide_images, broadcast_bytes=100).attach(samples, 4).select("path", "image")
+        within = ImageTable(wide_images).attach(samples)
+        monkeypatch.setattr(collection, "BROADCAST_BYTES", 100)
+        beyond = ImageTable(wide_images).attach(samples).select(*within.columns)
         assert "image" not in shuffled_columns(within)
+        assert "content" not in shuffled_columns(within, "BroadcastExchange")
         assert shuffled_columns(beyond).count("image") == 1
         assert not re.search("Broadcast|Sort", final_plan(beyond))
-        assert dict(within.collect()) == dict(beyond.collect())
+        assert keyed(within) == keyed(beyond)
+    assert not any("width" in (row.other_keys or "") for row in samples.collect())
+
+
+def test_the_whole_job_moves_no_photograph_of_a_bucketed_table(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(collection, "BROADCAST_BYTES", 0)
+    outcomes = written_tables(monkeypatch, datasets, "save_table")
+    spark.sql("CREATE DATABASE lab")
+    for name in ("annotation_files", "image_files"):
+        load_table(spark, odd_dir, name).write.bucketBy(8, "path").saveAsTable(f"lab.{name}")
+    with settings(spark, NO_BROADCASTS):
+        assert datasets.prepare_datasets(spark, "catalog:lab", "plates/", str(tmp_path), SMALL).succeeded
+        moved = shuffled_columns(outcomes[0], r"\w*Exchange")
+    assert "labels" in moved and not {"image", "content", "resized"} & set(moved)
+
+
+def test_batches_move_a_photograph_once_and_scan_only_their_range(spark, odd_dir, tmp_path, monkeypatch):
+    records = written_tables(monkeypatch, folders, "write_files")
+    with settings(spark, NO_BROADCASTS):
+        batches.prepare_in_batches(from_tables(spark, odd_dir), f"{tmp_path}/out", f"{tmp_path}/log", 9, SMALL)
+        moved = shuffled_columns(records[0])
+    assert moved.count("image") == 1 and not {"resized", "status"} & set(moved)
+    assert "LessThanOrEqual(path," in explained(records[0])
+
+
+def test_a_single_split_filters_the_scan_of_photographs(spark, odd_dir, tmp_path, monkeypatch):
+    outcomes = written_tables(monkeypatch, datasets, "save_table")
+    batches.prepare_in_splits(from_tables(spark, odd_dir), str(tmp_path), [1, 1], only=[1], recipe=SMALL)
+    assert re.search(r"Filter\nInput \[2\]: \[path#\d+, content#\d+\]\nCondition : .*xxhash64", explained(outcomes[0]))
+
 
+def test_pruned_arcs_keep_their_partitions(spark, odd_dir):
+    def places(network):
+        return set(network.arcs.withColumn("task", F.spark_partition_id()).collect())
 
-def test_photographs_bucketed_by_path_are_not_shuffled(spark, samples, wide_images):
-    wide_images.write.bucketBy(8, "path").saveAsTable("bucketed_images")
-    try:
-        paired = ImageTable(spark.table("bucketed_images"), broadcast_bytes=0).attach(samples, 16)
-        assert "image" not in shuffled_columns(paired)
-    finally:
-        spark.sql("DROP TABLE bucketed_images")
+    with graph.open_network(load_table(spark, odd_dir, "user_links")) as network:
+        pruned = network.without_arcs_from(spark.range(100, 120).toDF("user_id"))
+        assert places(pruned) == {arc for arc in places(network) if arc.user_id not in range(100, 120)}
 
 
 def test_a_stem_shared_by_most_samples_is_joined_in_several_tasks(spark):
