@@ -1,10 +1,21 @@
 """Tables of photographs, as rows of ``path`` and ``content``, with or without annotations."""
 
+import struct
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platework.functions import images
 from platework.functions.boxes import TARGET_SIZE, Size
+from platework.operators.tables import map_with_errors
+
+# JPEG markers: start of image, quantisation tables, start of scan, and the frames by whether progressive.
+_START, _TABLES, _SCAN = b"\xff\xd8", 0xFFDB, 0xFFDA
+_FRAMES = {0xFFC0: False, 0xFFC1: False, 0xFFC2: True}
+
+# The sum of the JPEG standard's example table for brightness, which encoders scale by their quality.
+_STANDARD_STEPS = 3688
 
 
 def describe(files: DataFrame) -> DataFrame:
@@ -27,3 +38,28 @@ def resize(
     """The ``path`` of each readable file, with the JPEG stretched to ``size`` as its ``content``."""
     resized = images.render(F.col("content"), size, resized_quality=quality)["resized"]
     return files.select("path", resized.alias("content")).where(F.col("content").isNotNull())
+
+
+def describe_compression(files: DataFrame) -> DataFrame:
+    """From each file's header, the ``quality`` it was saved with and if it is ``progressive``, or an ``error``.
+
+    A low quality means that fine detail was lost before any crop was cut. No pixel is decoded.
+    """
+
+    def read_header(content: bytes) -> dict[str, int | bool]:
+        if not content.startswith(_START):
+            raise ValueError("not a JPEG")
+        found, at = {}, len(_START)
+        while (segment := struct.unpack_from(">HH", content, at))[0] != _SCAN:
+            marker, length = segment
+            if marker in _FRAMES:
+                found["progressive"] = _FRAMES[marker]
+            elif marker == _TABLES and "quality" not in found:
+                steps = struct.unpack_from(">64H" if content[at + 4] >> 4 else "64B", content, at + 5)
+                percent = 100 * sum(steps) / _STANDARD_STEPS
+                found["quality"] = round(100 - percent / 2 if percent <= 100 else 5000 / percent)
+            at += 1 if marker == 0xFFFF else 2 + length
+        return found
+
+    fields = StructType.fromDDL("quality int, progressive boolean")
+    return map_with_errors(files, "content", read_header, fields).select("path", "result.*", "error")

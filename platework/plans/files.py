@@ -1,14 +1,11 @@
 """Queries on the raw files of one table, ``annotation_files`` or ``image_files``."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
-from platework.functions import images, paths
+from platework.functions import images
 from platework.functions.boxes import ASSUMED_SOURCE_SIZE
-from platework.operators import annotations, photographs, tables
+from platework.operators import annotations, photographs
 from platework.operators.outputs import written_labels
 from platework.schemas import BOX
 from platework.sources.collection import ANNOTATION_TABLE, IMAGE_TABLE, load_files
@@ -54,15 +51,11 @@ def output_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each annotation's boxes with a plain Python function; its exceptions become rows.
+    """How each photograph was compressed, by a Python function whose exceptions become rows.
 
     This is the pattern for any check of one's own that Spark's functions cannot express.
     """
-    files = load_files(spark, data_dir, ANNOTATION_TABLE).where(paths.is_annotation(F.col("path")))
-    counted = tables.map_with_errors(
-        files, "content", lambda content: len(json.loads(content.decode())["labels"]), IntegerType()
-    )
-    return counted.select("path", F.col("result").alias("n_boxes"), "error")
+    return photographs.describe_compression(load_files(spark, data_dir, IMAGE_TABLE))
 
 
 def read_images(spark: SparkSession, data_dir: str) -> DataFrame:

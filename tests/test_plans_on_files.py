@@ -70,15 +70,15 @@ def test_output_keys(spark, data_dir, samples):
     assert keyed(files.output_keys(spark, data_dir), 3) == expected
 
 
-def test_map_with_errors(spark, data_dir, samples):
-    def expected(content):
-        try:
-            return len(json.loads(content.decode())["labels"]), None
-        except (KeyError, TypeError, ValueError) as failure:
-            return None, f"{type(failure).__name__}: {failure}"
-
+def test_map_with_errors(spark, data_dir, photographs):
     found = keyed(files.map_with_errors(spark, data_dir))
-    assert found == {sample.path: expected(sample.content) for sample in samples}
+    assert found.keys() == photographs.keys()
+    for row in read_rows(data_dir, "image_files"):
+        quality, progressive, error = found[row["path"]]
+        if photographs[row["path"]] is not None:
+            assert 1 <= quality <= 100 and (progressive, error) == (False, None)
+        elif not row["content"].startswith(b"\xff"):
+            assert (quality, progressive, error) == (None, None, "ValueError: not a JPEG")
 
 
 def test_read_images(spark, data_dir, photographs):
@@ -121,6 +121,23 @@ def test_prepare_datasets(spark, data_dir, samples):
     assert found == {sample.path: expected(sample) for sample in chosen}
 
 
+def test_resume_pending_samples(spark, data_dir, samples):
+    sources = read_rows(data_dir, "annotation_files") + read_rows(data_dir, "image_files")
+    times = {row["path"]: row["modified_at"] for row in sources}
+    outputs = [row for row in read_rows(data_dir, "output_objects") if row["size_bytes"]]
+    written_at = {row["object_key"]: row["modified_at"] for row in outputs}
+    chosen = [sample for sample in samples if sample.path.startswith("plates/")]
+    status, expected = statuses(chosen, lambda sample: sample.all_keys), {}
+    for sample in filter(lambda sample: sample.image is not None, chosen):
+        written = [*filter(None, (written_at.get(f"output/{key}") for key in sample.segmentation_keys))]
+        if len(written) < 2 or min(written) < max(times[sample.path], times[sample.path[:-5] + ".jpg"]):
+            outcome = (0, None)
+            if status[sample.path] == "ok":
+                outcome = (len(sample.all_keys), sum(box["width"] * box["height"] for box in sample.scaled()))
+            expected[sample.path] = (("new", "unfinished", "stale")[len(written)], status[sample.path], *outcome)
+    assert keyed(datasets.resume_pending_samples(spark, data_dir)) == expected
+
+
 def test_prepare_datasets_in_batches(spark, data_dir, samples):
     n_boxes = {sample.path: len(sample.boxes) for sample in segmented(samples)}
     expected = {}

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from platework.functions import boxes, status
-from platework.operators import annotations, inventory, tables
-from platework.schemas import BOX
+from platework.operators import annotations, catalogue, inventory, photographs, tables
+from platework.schemas import BOX, FILE
 from platework.sources.tables import load_table
 from tests.support.compare import keyed
-from tests.support.odd_tables import box
+from tests.support.odd_tables import INT_MAX, box
+from tests.support.pictures import gradient
 
 
 @pytest.mark.parametrize(
@@ -69,3 +70,20 @@ def test_annotations_are_either_passed_on_or_set_aside(spark, odd_dir):
 def test_the_work_list_takes_any_prefix_and_ending(spark, odd_dir):
     keys = inventory.work_list(load_table(spark, odd_dir, "store_objects"), "output/", ".tmp")
     assert keys.collect() == [("output/x.tmp", "x.tmp")]
+
+
+def test_headers_tell_how_a_photograph_was_saved(spark, pictures):
+    settings = {"low": (30, False), "high": (92, False), "progressive": (75, True)}
+    files = [
+        (name, pictures.encode(gradient(16, 16), progressive=progressive, quality=quality))
+        for name, (quality, progressive) in settings.items()
+    ]
+    described = photographs.describe_compression(spark.createDataFrame([*files, ("cut", files[0][1][:40])], FILE))
+    found = keyed(described)
+    assert found.pop("cut")[2] and found == {name: (*chosen, None) for name, chosen in settings.items()}
+
+
+def test_an_area_beyond_the_precision_of_a_double_stays_exact(spark):
+    labels = [box(width=INT_MAX, height=INT_MAX)]
+    plates = spark.createDataFrame([(labels,)], f"labels array<{BOX.simpleString()}>")
+    assert catalogue.box_area_quantiles(plates, [50]).first().area == INT_MAX**2
