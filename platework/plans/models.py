@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platework.functions.boxes import GEOMETRY
 from platework.jobs.payloads import cut_crops
-from platework.operators import colonies, learning
+from platework.operators import colonies, detection, learning
+from platework.operators.annotations import VALID
+from platework.operators.samples import Recipe, judge_samples
 from platework.schemas import MEASUREMENTS
 from platework.scratch import materialize
 from platework.sources.collection import from_tables
@@ -14,6 +17,9 @@ from platework.sources.tables import load_table
 
 HOLD_OUT_EVERY = 5
 
+# The declared count of a plate whose colonies could not be told apart, and so have no boxes to learn from.
+UNCOUNTABLE = -1
+
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares fit of petal length on the other three measurements."""
@@ -34,6 +40,21 @@ def random_forest_colonies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict_held_out(examples, "sample_id", ["path", "pos"], colonies.FEATURES, "class")
 
 
+def detect_colonies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boxes ``found`` on held-out plates as ``x:y:width:height``, by a detector trained on the others."""
+    collection = from_tables(spark, data_dir)
+    is_usable = (F.col("verdict") == VALID) & ~F.col("colonies_number").eqNullSafe(UNCOUNTABLE)
+    judged = judge_samples(collection.annotation_files, Recipe(segmentation=False))
+    usable = materialize(judged.where(is_usable & F.col("sample_id").isNotNull()), "samples")
+    samples = materialize(detection.with_regions(collection.images.attach(usable)), "regions")
+
+    held_out = F.col("sample_id") % HOLD_OUT_EVERY == 0
+    detected = detection.detect(detection.train_detector(samples.where(~held_out)), samples.where(held_out))
+    texts = F.transform("found", lambda box: F.concat_ws(":", *(box[name] for name in GEOMETRY)))
+    counts = [F.size("labels").alias("n_annotated"), F.size("found").alias("n_found")]
+    return detected.select("path", *counts, F.array_join(texts, ";").alias("found"))
+
+
 def _predict_held_out(
     examples: DataFrame, id_column: str, keys: Sequence[str], features: Sequence[str], label: str
 ) -> DataFrame:

@@ -108,3 +108,40 @@ def test_the_forest_tells_colonies_apart_far_better_than_the_commonest_class(spa
     rows = models.random_forest_colonies(spark, given_tables("sf0.1")).collect()
     commonest = max(Counter(row["class"] for row in rows).values())
     assert sum(row["class"] == row.predicted for row in rows) >= commonest + 0.15 * len(rows)
+
+
+def overlap(one, other):
+    sides = [min(one[at] + one[at + 2], other[at] + other[at + 2]) - max(one[at], other[at]) for at in (0, 1)]
+    both = max(sides[0], 0) * max(sides[1], 0)
+    return both / (one[2] * one[3] + other[2] * other[3] - both)
+
+
+def detections(spark, data_dir, pictures):
+    """Each held-out plate's annotated and found boxes."""
+    annotated = {
+        sample.path: [[box[key] for key in ("x", "y", "width", "height")] for box in sample.boxes]
+        for sample in successes(load_samples(data_dir, pictures))
+        if sample.document.get("colonies_number") != -1 and str(sample.document.get("sample_id"))[-1] in "05"
+    }
+    result = keyed(models.detect_colonies(spark, data_dir))
+    assert result.keys() == annotated.keys()
+    for path, (n_annotated, n_found, text) in result.items():
+        found = [[*map(int, box.split(":"))] for box in text.split(";") if box]
+        assert (n_annotated, n_found) == (len(annotated[path]), len(found))
+        yield annotated[path], found
+
+
+def test_the_detector_finds_most_colonies_on_held_out_plates(spark, pictures):
+    n_matched = n_annotated = n_found = 0
+    for annotated, found in detections(spark, given_tables("sf0.1"), pictures):
+        n_annotated, n_found = n_annotated + len(annotated), n_found + len(found)
+        for box in found:
+            if match := next((other for other in annotated if overlap(box, other) >= 0.5), None):
+                annotated.remove(match)
+                n_matched += 1
+    assert n_matched > 0.8 * n_found and n_matched > 0.8 * n_annotated
+
+
+@pytest.mark.parametrize("data_dir", ["odd", "empty"], indirect=True)
+def test_the_detector_finds_nothing_where_there_is_nothing_to_learn(spark, data_dir, pictures):
+    assert not any(found for _, found in detections(spark, data_dir, pictures))
