@@ -34,7 +34,7 @@ def write_token_files(
     location: str,
     tokenizer_path: str,
     end_id: int,
-    shard_bytes: int = 128 << 20,
+    shard_bytes: int = 48 << 20,
     level: int = 3,
 ) -> DataFrame:
     """Write each document's ids and ``end_id`` to a new folder by ascending ``doc_id``; give its manifest.

@@ -18,7 +18,7 @@ from platework.llm import files
 from platework.llm.tasks import Batches, decoded, map_texts, slices
 
 # Text that is encoded at a time, and the words whose ids a worker remembers (about 30 bytes each).
-ENCODE_BYTES = 6 << 20
+ENCODE_BYTES = 3 << 20
 REMEMBERED_WORDS = 600_000
 
 # A tokenizer is used word by word only if that leaves the ids of this text unchanged.
@@ -96,14 +96,23 @@ class _Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = _cut_into_words(texts)
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words, codes = coded.dictionary, coded.indices[known:]
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
-        ids = self._ids.take(codes)
-        self._forget_rare_words(codes.to_numpy())
+        coded = pc.dictionary_encode(words)
+        slots = self._remember(coded.dictionary)[coded.indices]
+        ids = self._ids.take(slots)
+        self._forget_rare_words(slots)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64)
 
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word lies among those remembered. The hash table is built on the smaller side."""
+        places = pc.index_in(self._words, distinct)
+        slots = np.full(len(distinct), -1, np.int32)
+        slots[places.drop_null()] = np.flatnonzero(places.is_valid())
+        new = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return slots
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A call per word would cost more than its encoding, so words are strung together."""
         ids, offsets = [], []
@@ -116,9 +125,9 @@ class _Encoder:
         offsets.append(len(ids))
         return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, self._id_type))
 
-    def _forget_rare_words(self, codes: np.ndarray) -> None:
+    def _forget_rare_words(self, slots: np.ndarray) -> None:
         """Counts fade, so that what is remembered follows a change of language."""
-        uses = np.bincount(codes, minlength=len(self._words)).astype(np.float32)
+        uses = np.bincount(slots, minlength=len(self._words)).astype(np.float32)
         uses[: len(self._uses)] += 0.95 * self._uses
         if len(uses) > REMEMBERED_WORDS:
             kept = np.zeros(len(uses), bool)
