@@ -122,23 +122,22 @@ def format_conversations(
     columns are ignored, and no rows give no rows.
     """
     tokenizer = SharedTokenizer.load(turns.sparkSession, tokenizer_path)
+    uncounted = F.transform("chunks", lambda chunk: F.when(chunk["n_tokens"].isNull(), _as_written(chunk)))
     segment = Window.partitionBy("conv_id", "segment")
-    place = F.row_number().over(segment.orderBy("turn", "role", "parts"))
-    placed = _with_segments(_typed(turns, content), max_turns).withColumn("place", place)
-    chunks = placed.select("*", F.posexplode(_turn_chunks(visitor)).alias("step", "chunk"))
-    chunks = chunks.select("conv_id", "segment", "place", "step", "role", "chunk.*")
-
-    text, is_text = F.col("text"), F.col("type") == "text"
-    n_tokens = F.coalesce("n_tokens", tokenizer.count(F.when(F.isnull("n_tokens"), text)))
     earlier = segment.orderBy("place", "step").rowsBetween(Window.unboundedPreceding, -1)
     measured = (
-        chunks.withColumn("text", F.when(is_text, escape(text)).otherwise(text))
-        .withColumn("n_tokens", n_tokens)
-        .withColumn("n_chars", F.length(text))
+        _with_segments(_typed(turns, content), max_turns)
+        .withColumn("chunks", _turn_chunks(visitor))
+        .withColumn("counts", tokenizer.count_each(uncounted))
+        .withColumn("place", F.row_number().over(segment.orderBy("turn", "role", "chunks")))
+        .select("*", F.posexplode("chunks").alias("step", "chunk"))
+        .select("*", "chunk.type", "chunk.uri", _as_written(F.col("chunk")).alias("text"))
+        .withColumn("n_tokens", F.coalesce("chunk.n_tokens", F.get("counts", "step")))
+        .withColumn("n_chars", F.length("text"))
         .withColumn("start", F.zeroifnull(F.sum("n_chars").over(earlier)))
         .withColumn("token_start", F.zeroifnull(F.sum("n_tokens").over(earlier)))
     )
-    is_learned = is_text & (F.col("role") == LEARNED_ROLE) & (text != "")
+    is_learned = (F.col("type") == "text") & (F.col("role") == LEARNED_ROLE) & (F.col("n_chars") > 0)
     span = F.struct("start", (F.col("start") + F.col("n_chars")).alias("end"))
     attachment = F.struct("start", "token_start", "type", "uri", "n_tokens")
     return measured.groupBy("conv_id", "segment").agg(
@@ -255,6 +254,10 @@ def _chunk(
     return F.struct(*texts, F.lit(n_tokens).cast("long").alias("n_tokens"))
 
 
+def _as_written(chunk: Column) -> Column:
+    return F.when(chunk["type"] == "text", escape(chunk["text"])).otherwise(chunk["text"])
+
+
 def _units(amount: Column) -> Column:
     return F.when((amount > 0) & (amount < float("inf")), F.ceil(amount)).otherwise(1)
 

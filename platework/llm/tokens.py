@@ -12,10 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from platework.llm import files
-from platework.llm.tasks import Batches, decoded, map_texts, slices
+from platework.llm.tasks import Batches, decoded, ship_package, slices, utf8
 
 # Text that is encoded at a time, and the words whose ids a worker remembers (about 30 bytes each).
 ENCODE_BYTES = 3 << 20
@@ -64,13 +65,17 @@ class SharedTokenizer:
                 ids, bounds = self.encode(batch["text"][part])
                 yield from zip(batch["doc_id"][part].to_pylist(), np.split(ids, bounds[1:-1]))
 
-    def count(self, text: Column | str) -> Column:
-        """How many ids ``encode`` gives for each text."""
+    def count_each(self, texts: Column) -> Column:
+        """How many ids ``encode`` gives for each text of an array, in which null is empty."""
 
-        def counts(texts: list[str]) -> np.ndarray:
-            return np.diff(self.encode(pa.array(texts).cast(pa.binary()))[1])
+        def counts(arrays: pa.Array) -> pa.Array:
+            flat = arrays.flatten()
+            sizes = [np.diff(self.encode(flat[part])[1]) for part in slices(flat, ENCODE_BYTES)]
+            offsets = pc.subtract(arrays.offsets, arrays.offsets[0])
+            return pa.ListArray.from_arrays(offsets, pa.chunked_array(sizes, pa.int64()).combine_chunks())
 
-        return map_texts(counts, pa.int64(), text, ENCODE_BYTES)
+        ship_package(SparkSession.active().sparkContext)
+        return F.arrow_udf(counts, "array<bigint>")(F.transform(texts, utf8))
 
 
 class _Encoder:
