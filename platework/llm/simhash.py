@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from platework.llm.components import component_roots
 from platework.llm.host_rules import WORD
 from platework.llm.tables import carried, look_up, shuffle_partitions, unpacked
-from platework.llm.tasks import ship_package
+from platework.llm.tasks import map_arrays
 from platework.scratch import materialize
 
 RESULTS = ("fingerprint", "component_id")
@@ -123,9 +123,8 @@ def with_fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
     hashes = F.when(F.size(words) > 0, F.transform(firsts, shingle_hash)).otherwise(F.array())
-    ship_package(texts.sparkSession.sparkContext)
     split = texts.withColumn("words", F.regexp_extract_all(lowered, F.lit(WORD), 0)).drop("text")
-    return split.withColumn("fingerprint", F.arrow_udf(_majority_bits, "long")(hashes)).drop("words")
+    return split.withColumn("fingerprint", map_arrays(_majority_bits, pa.int64(), hashes)).drop("words")
 
 
 def near_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode) -> DataFrame:

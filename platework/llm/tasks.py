@@ -20,6 +20,9 @@ from platework.scratch import lasting_path
 
 type Batches = Iterator[pa.RecordBatch]
 
+# Spark would send Python 64 MB at a time, and both sides keep several copies of that outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 # Text that is expanded into arrays at a time. The arrays take about 30 times as much.
 SLICE_BYTES = 1 << 18
 
@@ -52,18 +55,30 @@ def map_texts(function: Callable[[list[str]], Sequence], result: pa.DataType, te
         results = [pa.array(function(decoded(values[part])), result) for part in slices(values)]
         return pa.chunked_array(results, result).combine_chunks()
 
-    ship_package(SparkSession.active().sparkContext)
-    return F.arrow_udf(apply, from_arrow_type(result))(utf8(text))
+    return map_arrays(apply, result, utf8(text))
+
+
+def map_arrays(function: Callable[[pa.Array], pa.Array], result: pa.DataType, values: Column) -> Column:
+    """An Arrow UDF for a function that needs this package on the executors."""
+    _prepare_workers(SparkSession.active())
+    return F.arrow_udf(function, from_arrow_type(result))(values)
 
 
 def map_batches(table: DataFrame, function: Callable[[Batches], Batches], result: pa.Schema) -> DataFrame:
     """``mapInArrow`` for a function that needs this package on the executors."""
-    ship_package(table.sparkSession.sparkContext)
+    _prepare_workers(table.sparkSession)
     return table.mapInArrow(function, from_arrow_schema(result))
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Spark offers the size of a batch only for a whole session. A size that the caller has set stays."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark.sparkContext)
+
+
 @cache
-def ship_package(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
     """Make the library importable in Python workers, also where it is not installed."""
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:

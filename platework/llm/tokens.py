@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from platework.llm import files
-from platework.llm.tasks import Batches, decoded, ship_package, slices, utf8
+from platework.llm.tasks import BATCH_BYTES, Batches, decoded, map_arrays, slices, utf8
 
-# Text that is encoded at a time, and the words whose ids a worker remembers (about 30 bytes each).
-ENCODE_BYTES = 3 << 20
+# Most text that is encoded at a time, and the words whose ids a worker remembers (about 30 bytes each).
+ENCODE_BYTES = BATCH_BYTES * 3 // 2
 REMEMBERED_WORDS = 600_000
 
 # A tokenizer is used word by word only if that leaves the ids of this text unchanged.
@@ -74,8 +74,7 @@ class SharedTokenizer:
             offsets = pc.subtract(arrays.offsets, arrays.offsets[0])
             return pa.ListArray.from_arrays(offsets, pa.chunked_array(sizes, pa.int64()).combine_chunks())
 
-        ship_package(SparkSession.active().sparkContext)
-        return F.arrow_udf(counts, "array<bigint>")(F.transform(texts, utf8))
+        return map_arrays(counts, pa.list_(pa.int64()), F.transform(texts, utf8))
 
 
 class _Encoder:

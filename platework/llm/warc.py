@@ -22,7 +22,7 @@ from platework import storage
 from platework.llm import files
 from platework.llm.salvage import BLANK_LINE, Gap, salvage
 from platework.llm.tables import look_up
-from platework.llm.tasks import Batches, map_batches, utf8
+from platework.llm.tasks import BATCH_BYTES, Batches, map_batches, utf8
 from platework.scratch import materialize
 from platework.sources.folders import list_objects
 
@@ -31,9 +31,6 @@ logger = logging.getLogger(__name__)
 # The standard's name for a revisit that stands for an earlier record with the same payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# Bytes that are fetched from an archive, and passed on as rows, at a time.
-BATCH_BYTES = 4 << 20
-
 # The fields of a record that have a column of their own. The last is this writer's extension.
 FIELD_COLUMNS = {
     "record_type": "warc-type",
