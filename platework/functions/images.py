@@ -70,7 +70,7 @@ def measure(content: Column, grid: int = 1) -> Column:
     return call_java("Jpeg.Measure", _MEASURES, content, F.lit(HELD_BYTES), F.lit(grid))
 
 
-def even_regions(content: Column, size: Size, edge: int = 10, min_pixels: int = 6) -> Column:
+def even_regions(content: Column, size: Size, edge: int = 18, min_pixels: int = 6) -> Column:
     """Decode an image and give ``(img_w, img_h, error, regions)`` for the picture resized to ``size``.
 
     A region is a patch of at least ``min_pixels`` that ends where colours change by ``edge``, summed over
