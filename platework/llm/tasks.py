@@ -1,6 +1,8 @@
 """Running this package's Python inside Spark tasks, a bounded amount of text at a time."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
@@ -70,6 +72,13 @@ def map_batches(table: DataFrame, function: Callable[[Batches], Batches], result
     return table.mapInArrow(function, from_arrow_schema(result))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep it for good."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Spark offers the size of a batch only for a whole session. A size that the caller has set stays."""
     if spark.conf.get(BATCH_SETTING, None) is None:

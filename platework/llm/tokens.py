@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from platework.llm import files
-from platework.llm.tasks import BATCH_BYTES, Batches, decoded, map_arrays, slices, utf8
+from platework.llm.tasks import BATCH_BYTES, Batches, decoded, map_arrays, release_memory, slices, utf8
 
 # Most text that is encoded at a time, and the words whose ids a worker remembers (about 30 bytes each).
 ENCODE_BYTES = BATCH_BYTES * 3 // 2
@@ -54,6 +54,7 @@ class SharedTokenizer:
         They equal ``Tokenizer.encode(text, add_special_tokens=False).ids``, with the end id after it.
         """
         ids, bounds = _encoder(self.definition.value, self.id_type).encode(texts)
+        release_memory()
         if self.end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
