@@ -12,7 +12,6 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from platework.llm.tables import labelled_sample
 from platework.llm.tasks import Batches, decoded, map_batches, map_texts, slices, utf8

@@ -139,4 +139,5 @@ def test_no_rows_give_no_archive(spark, tmp_path):
 
 def test_the_query_reads_back_every_page(spark):
     pages = [tuple(row.values()) for row in read_rows(given_tables("sf0.001"), "pages")]
-    assert in_any_order(queries.archived_pages(spark, given_tables("sf0.001")).collect()) == plain_index(pages)
+    rows = queries.archived_pages(spark, given_tables("sf0.001")).collect()
+    assert in_any_order(rows) == plain_index(pages)
