@@ -207,7 +207,7 @@ def _parser() -> ArgumentParser:
     option("--checkpoint", required=True, help="folder in which the stream saves its progress")
     option("--inbox", help="folder of upload manifests; default: watch the input folder")
     option("--manifests", type=int, default=1, help="manifests per batch from an inbox")
-    option("--batch-size", type=int, default=batching.BATCH_SIZE, help="files per batch from a watched folder")
+    option("--batch-size", type=int, default=batching.BATCH_SIZE, help="files per batch from a folder")
     option("--every", help="interval such as '1 minute'; default: stop when all has been read")
 
     option = command("check", _check)

@@ -62,8 +62,8 @@ def prepare_in_batches(
             due = _due(samples, batches.where(F.col("batch_id").between(first, first + tasks - 1)))
             placed = due.withColumn("task", (F.col("batch_id") - first).cast("int"))
             payloads = render_samples(collection.images.attach_in_tasks(placed, tasks), recipe)
-            outcomes = save_samples(payloads, output_root, recipe, "task", "batch_id", "fingerprint", "earlier")
-            folders.write_files(_records(outcomes), ledger)
+            carried = ("task", "batch_id", "fingerprint", "earlier")
+            folders.write_files(_records(save_samples(payloads, output_root, recipe, *carried)), ledger)
         recorded = batches.withColumn("record", _read_record(ledger))
         return keep_outcomes(recorded.select("batch_id", F.inline("record.outcomes")), outcomes_path)
 
@@ -106,7 +106,7 @@ def prepare_in_splits(
 
 
 def _progress(samples: DataFrame, ledger: str, run_settings: str) -> DataFrame:
-    """Per batch, ``n_samples``, a ``fingerprint`` of all that decides its files, and its ``settled`` outcomes."""
+    """Per batch, ``n_samples``, a ``fingerprint`` of what decides its files, and ``settled`` outcomes."""
     work = F.xxhash64(F.to_json(F.struct("*")), F.lit(run_settings))
     batches = samples.groupBy("batch_id").agg(
         F.count("*").alias("n_samples"), F.hex(F.bit_xor(work)).alias("fingerprint")

@@ -98,7 +98,8 @@ def prepare_sample_table(
         if (clashing.agg(F.sum(F.octet_length("path") + 64)).first()[0] or 0) <= BROADCAST_BYTES:
             clashing = F.broadcast(clashing)
         samples = judge_samples(rows, recipe, "image", "image_refusal").join(clashing, "path", "left")
-        return keep_outcomes(save_samples(render_samples(samples, recipe), output_root, recipe), outcomes_path)
+        outcomes = save_samples(render_samples(samples, recipe), output_root, recipe)
+        return keep_outcomes(outcomes, outcomes_path)
 
 
 def resume_pending(
@@ -117,7 +118,7 @@ def resume_pending(
     photograph has not come yet is left for a later run. Having nothing to do is no error.
     """
     if not recipe.segmentation:
-        raise ValueError("a sample counts as finished by its segmentation files, so the recipe must make them")
+        raise ValueError("only segmentation files show that a sample is finished, so the recipe needs them")
     with run_scope(spark, outcomes_path) as outcomes_path:
         collection, sources = open_with_listing(spark, location, prefix)
         # A file that is out of date goes last, so that a sample stays pending until all are written.

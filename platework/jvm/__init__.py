@@ -1,4 +1,4 @@
-"""Small Java UDFs for what Spark's own functions lack: JPEG, named files and indented JSON.
+"""Small Java UDFs for what Spark's own functions lack: JPEG, named files, complete listings and JSON layout.
 
 They call libraries that every Spark installation has, so image bytes never leave the JVM and
 executors need no Python packages. The sources beside this file are compiled on first use by

@@ -32,7 +32,7 @@ class Detector:
 
 
 def with_regions(photographs: DataFrame) -> DataFrame:
-    """Replace each readable ``image`` by its ``img_w``, ``img_h`` and candidate ``regions``; drop the rest."""
+    """Replace each readable ``image`` by ``img_w``, ``img_h`` and candidate ``regions``; drop the rest."""
     found = photographs.withColumn("image", images.even_regions(F.col("image"), TARGET_SIZE))
     return found.select("*", "image.*").where(F.col("regions").isNotNull()).drop("image", "error")
 

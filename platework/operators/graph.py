@@ -130,7 +130,7 @@ def communities(links: DataFrame, iterations: int) -> DataFrame:
 
 
 def _passed_by_all(frontier: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The users behind every search that still goes on. One that has filled its component waits for nobody."""
+    """The users behind every search that still goes on. One that has filled its component is over."""
     searching = [row.landmark for row in frontier.select("landmark").distinct().collect()]
     passed = reduce(DataFrame.unionByName, levels).where(F.col("landmark").isin(searching))
     return materialize(passed.groupBy("user_id").count().where(F.col("count") == len(searching)), "passed")

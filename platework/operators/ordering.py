@@ -51,7 +51,8 @@ def number_rows(table: DataFrame, order: Sequence[str], name: str = "row_id", st
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     ranked = materialize(sort_in_ranges(table, order).withColumns(places), "ranked")
     # One row per partition, however many rows the table has.
-    ranges = {row[0]: row[1:] for row in ranked.groupBy("_range").agg(F.count("*"), F.min("_place")).collect()}
+    sizes = ranked.groupBy("_range").agg(F.count("*"), F.min("_place")).collect()
+    ranges = {row[0]: row[1:] for row in sizes}
 
     first_ids, first_places = [], []
     for number in range(max(ranges, default=0) + 1):

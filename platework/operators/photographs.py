@@ -41,7 +41,7 @@ def resize(
 
 
 def describe_compression(files: DataFrame) -> DataFrame:
-    """From each file's header, the ``quality`` it was saved with and if it is ``progressive``, or an ``error``.
+    """From each file's header, its JPEG ``quality`` and whether it is ``progressive``, or an ``error``.
 
     A low quality means that fine detail was lost before any crop was cut. No pixel is decoded.
     """

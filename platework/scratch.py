@@ -41,10 +41,10 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     return _save(table, scratch_path(table.sparkSession, purpose))
 
 
-def materialize_counted(table: DataFrame, purpose: str, counts: Column | bool = True) -> tuple[DataFrame, int]:
-    """``materialize`` the table, and count on the way the rows for which ``counts`` holds."""
+def materialize_counted(table: DataFrame, purpose: str, where: Column | bool = True) -> tuple[DataFrame, int]:
+    """``materialize`` the table, and count on the way the rows ``where`` a condition holds."""
     size = Observation()
-    saved = materialize(table.observe(size, F.count_if(F.lit(counts)).alias("n_rows")), purpose)
+    saved = materialize(table.observe(size, F.count_if(F.lit(where)).alias("n_rows")), purpose)
     return saved, size.get["n_rows"]
 
 

@@ -16,9 +16,8 @@ from platework.functions import paths
 from platework.jvm import call_java, flat_map_java
 from platework.scratch import materialize_counted
 
-# Folders that one task lists before it leaves the rest to others, and the most tasks that list at once.
+# Folders that a task lists from one starting point before it leaves the rest to the next pass.
 FOLDERS_PER_WALK = 200
-MAX_WALKS = 10_000
 
 # Reader options for a tree of files. A mounted folder is read without Hadoop's checksum layer, which
 # cannot open a file with a colon in its name.
@@ -50,17 +49,19 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"no folder at {root}")
-    key, location, setup = F.col("object_key"), storage.uri(spark, root), (_shared_settings(spark),)
-    folders = spark.range(1, numPartitions=1).select(F.lit(prefix[: prefix.rfind("/") + 1]).alias("object_key"))
-    passes = []
+    key, setup = F.col("object_key"), (_shared_settings(spark),)
+    is_folder, most_tasks = key.endswith("/"), 2 * spark.sparkContext.defaultParallelism
+    walk = {"root": storage.uri(spark, root), "folder": key, "prefix": prefix, "budget": FOLDERS_PER_WALK}
+    first_folder = F.lit(prefix[: prefix.rfind("/") + 1]).alias("object_key")
+    folders, passes = spark.range(1, numPartitions=1).select(first_folder), []
     while True:
-        walks = folders.select(F.lit(location), key, F.lit(prefix), F.lit(FOLDERS_PER_WALK))
-        found = flat_map_java("Store.Listing", _ENTRY, walks.toDF("root", "folder", "prefix", "budget"), setup)
-        entries, n_folders = materialize_counted(found, "listing", key.endswith("/"))
-        passes.append(entries.where(~key.endswith("/")))
+        walks = folders.select(*(F.lit(value).alias(name) for name, value in walk.items()))
+        found = flat_map_java("Store.Listing", _ENTRY, walks, setup)
+        entries, n_folders = materialize_counted(found, "listing", is_folder)
+        passes.append(entries.where(~is_folder).withColumn("modified_at", F.timestamp_millis("modified_at")))
         if not n_folders:
-            return reduce(DataFrame.union, passes).withColumn("modified_at", F.timestamp_millis("modified_at"))
-        folders = entries.where(key.endswith("/")).repartition(min(n_folders, MAX_WALKS), key)
+            return reduce(DataFrame.union, passes)
+        folders = entries.where(is_folder).repartition(min(n_folders, most_tasks))
 
 
 def with_relative_path(scan: DataFrame, root: str) -> DataFrame:

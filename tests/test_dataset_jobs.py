@@ -198,7 +198,8 @@ def test_resuming_prepares_only_what_is_pending(spark, tidy, tmp_path):
     output, late = write_tree(tmp_path / "out", {"notes": ""}), (tidy / "05.jpg").read_bytes()
     (tidy / "05.jpg").unlink()
     assert len(resume()) == 11
-    write_tree(tidy, {"05.jpg": late, "06.json": annotation(6), "b/07.json": annotation(70), "b/07.jpg": late})
+    write_tree(tidy, {"05.jpg": late, "06.json": annotation(6)})
+    write_tree(tidy, {"b/07.json": annotation(70), "b/07.jpg": late})
     Path(output, "segmentation/images/08.jpg").write_bytes(b"")
     assert resume() == {
         "05": ("new", "ok"),
@@ -300,7 +301,7 @@ def test_a_stopped_run_keeps_its_finished_batches_and_a_restart_skips_them(spark
     assert read_tree(tmp_path / "out") == read_tree(tmp_path / "unbroken")
 
 
-def test_a_late_photograph_is_prepared_by_the_next_run_and_nothing_else_is(spark, tidy, tmp_path, monkeypatch):
+def test_the_next_run_prepares_a_late_photograph_and_nothing_else(spark, tidy, tmp_path, monkeypatch):
     def run():
         output, ledger = str(tmp_path / "out"), str(tmp_path / "ledger")
         return batches.prepare_in_batches(from_folder(spark, str(tidy)), output, ledger, 5, SEGMENTATION)

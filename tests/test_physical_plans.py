@@ -105,7 +105,7 @@ def test_a_sample_is_fetched_decoded_and_written_in_one_jvm_stage(samples, tmp_p
     assert "Python" not in plan and "image" not in shuffled_columns(outcomes)
 
 
-def test_photographs_stay_in_place_while_the_samples_fit_a_broadcast(spark, samples, wide_images, monkeypatch):
+def test_photographs_stay_in_place_while_samples_fit_a_broadcast(spark, samples, wide_images, monkeypatch):
     with settings(spark, NO_BROADCASTS):
         within = ImageTable(wide_images).attach(samples)
         monkeypatch.setattr(collection, "BROADCAST_BYTES", 100)
@@ -132,8 +132,9 @@ def test_the_whole_job_moves_no_photograph_of_a_bucketed_table(spark, odd_dir, t
 
 def test_batches_move_a_photograph_once_and_scan_only_their_range(spark, odd_dir, tmp_path, monkeypatch):
     records = written_tables(monkeypatch, folders, "write_files")
+    output, ledger = str(tmp_path / "out"), str(tmp_path / "ledger")
     with settings(spark, NO_BROADCASTS):
-        batches.prepare_in_batches(from_tables(spark, odd_dir), f"{tmp_path}/out", f"{tmp_path}/log", 9, SMALL)
+        batches.prepare_in_batches(from_tables(spark, odd_dir), output, ledger, 9, SMALL)
         moved = shuffled_columns(records[0])
     assert moved.count("image") == 1 and not {"resized", "status"} & set(moved)
     assert "LessThanOrEqual(path," in explained(records[0])
@@ -142,7 +143,8 @@ def test_batches_move_a_photograph_once_and_scan_only_their_range(spark, odd_dir
 def test_a_single_split_filters_the_scan_of_photographs(spark, odd_dir, tmp_path, monkeypatch):
     outcomes = written_tables(monkeypatch, datasets, "save_table")
     batches.prepare_in_splits(from_tables(spark, odd_dir), str(tmp_path), [1, 1], only=[1], recipe=SMALL)
-    assert re.search(r"Filter\nInput \[2\]: \[path#\d+, content#\d+\]\nCondition : .*xxhash64", explained(outcomes[0]))
+    filtered_scan = r"Filter\nInput \[2\]: \[path#\d+, content#\d+\]\nCondition : .*xxhash64"
+    assert re.search(filtered_scan, explained(outcomes[0]))
 
 
 def test_pruned_arcs_keep_their_partitions(spark, odd_dir):

@@ -134,7 +134,8 @@ def test_resume_pending_samples(spark, data_dir, samples):
             outcome = (0, None)
             if status[sample.path] == "ok":
                 outcome = (len(sample.all_keys), sum(box["width"] * box["height"] for box in sample.scaled()))
-            expected[sample.path] = (("new", "unfinished", "stale")[len(written)], status[sample.path], *outcome)
+            reason = ("new", "unfinished", "stale")[len(written)]
+            expected[sample.path] = (reason, status[sample.path], *outcome)
     assert keyed(datasets.resume_pending_samples(spark, data_dir)) == expected
 
 

@@ -78,8 +78,8 @@ def test_headers_tell_how_a_photograph_was_saved(spark, pictures):
         (name, pictures.encode(gradient(16, 16), progressive=progressive, quality=quality))
         for name, (quality, progressive) in settings.items()
     ]
-    described = photographs.describe_compression(spark.createDataFrame([*files, ("cut", files[0][1][:40])], FILE))
-    found = keyed(described)
+    files.append(("cut", files[0][1][:40]))
+    found = keyed(photographs.describe_compression(spark.createDataFrame(files, FILE)))
     assert found.pop("cut")[2] and found == {name: (*chosen, None) for name, chosen in settings.items()}
 
 
