@@ -2,12 +2,12 @@
 
 The benchmark is indexed by its runs of a few words, in blocks of bounded size that every task gets, one
 at a time. Joining a document's runs with the index gives seeds. Where the seeds of an item could reach
-the threshold, the two texts are tiled with running Karp-Rabin (Wise, 1993). No seed is ever shuffled.
+the threshold, the words under them are tiled with running Karp-Rabin (Wise, 1993). No seed is shuffled.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -67,53 +67,70 @@ def find_contamination(
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[Tile]:
     """Mark the longest common stretch of unmarked words again and again, down to ``min_match``.
 
-    Each scan looks for matches of at least the search length, which is halved when none is left.
+    Matches are never listed pair by pair, so a phrase that both texts repeat costs no more than others.
     """
-    free_item, free_doc = np.ones(len(item), bool), np.ones(len(doc), bool)
-    tiles, search = [], max(len(item), min_match)
-    while free_item.any():
-        matches = _maximal_matches(item, doc, free_item, free_doc, search)
-        if not matches and search == min_match:
-            break
-        if not matches:
-            search = max(search // 2, min_match)
-        longest = max((match.length for match in matches), default=0)
-        for tile in sorted(match for match in matches if match.length == longest):
-            in_item, in_doc = free_item[tile.item_start :][:longest], free_doc[tile.doc_start :][:longest]
-            if in_item.all() and in_doc.all():
-                in_item[:] = in_doc[:] = False
-                tiles.append(tile)
+    texts = _Marked(item), _Marked(doc)
+    tiles, ceiling = [], min(len(item), len(doc))
+    while length := _longest_match(*texts, min_match, ceiling):
+        tiles += _mark_matches(*texts, length)
+        ceiling = min(length - 1, *(int(text.free.sum()) for text in texts))
     return tiles
 
 
-def _maximal_matches(
-    item: np.ndarray, doc: np.ndarray, free_item: np.ndarray, free_doc: np.ndarray, search: int
-) -> list[Tile]:
-    """Common unmarked stretches of at least ``search`` words that cannot be extended either way."""
-    item_places, item_hashes, item_before = _free_windows(item, free_item, search)
-    doc_places, doc_hashes, doc_before = _free_windows(doc, free_doc, search)
-    shared = np.isin(doc_hashes, item_hashes)
-    # Windows are grouped by the word before them, so those that merely continue a match cost nothing.
-    starts = defaultdict(lambda: defaultdict(list))
-    for place, window, before in zip(item_places.tolist(), item_hashes.tolist(), item_before.tolist()):
-        starts[window][before].append(place)
-    matches = []
-    for at, window, before in zip(*(part[shared].tolist() for part in (doc_places, doc_hashes, doc_before))):
-        for other, places in starts[window].items():
-            for place in places if other != before or not before else ():
-                reach = min(len(item) - place, len(doc) - at)
-                here, there = slice(place, place + reach), slice(at, at + reach)
-                agrees = (item[here] == doc[there]) & free_item[here] & free_doc[there]
-                matches.append(Tile(place, at, reach if agrees.all() else int(agrees.argmin())))
-    return [match for match in matches if match.length >= search]
-
-
-def _free_windows(words: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Start, hash and preceding word (0 if marked or absent) of each window without a marked word."""
-    hashes = rolling_hashes(words, length)
-    marked = np.concatenate([[0], np.cumsum(~free)])
-    places = np.flatnonzero(marked[length:] == marked[: len(hashes)])
-    return places, hashes[places], np.insert(words * free, 0, 0)[places]
+class _Marked:
+    """A text's words, and which of them are still ``free`` of tiles."""
+
+    def __init__(self, words: np.ndarray):
+        self.words, self.free = words, np.ones(len(words), bool)
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the Karp-Rabin hash of each window without a marked word."""
+        hashes = rolling_hashes(self.words, length)
+        marked = np.concatenate([[0], np.cumsum(~self.free)])
+        places = np.flatnonzero(marked[length:] == marked[: len(hashes)])
+        return places, hashes[places]
+
+
+def _longest_match(item: _Marked, doc: _Marked, min_match: int, ceiling: int) -> int:
+    """The search length is halved until windows match, and then raised as far as they do; 0 if none do."""
+
+    def fails(length: int) -> bool:
+        return not len(HashIndex(item.windows(length)[1]).known(doc.windows(length)[1]))
+
+    search, too_long = ceiling, ceiling + 1
+    while too_long > min_match:
+        if not fails(search):
+            return search + bisect_left(range(search + 1, too_long), True, key=fails)
+        search, too_long = max(search // 2, min_match), search
+    return 0
+
+
+def _mark_matches(item: _Marked, doc: _Marked, length: int) -> Iterator[Tile]:
+    """Give each free window of the item the first one of the document that is free and has its words."""
+    (item_places, item_hashes), (doc_places, doc_hashes) = item.windows(length), doc.windows(length)
+    index = HashIndex(doc_hashes)
+    for window in index.known(item_hashes):
+        here = slice(item_places[window], item_places[window] + length)
+        if not item.free[here].all():
+            continue
+        for place in doc_places[index.join(item_hashes[[window]])[1]]:
+            there = slice(place, place + length)
+            if doc.free[there].all() and np.array_equal(item.words[here], doc.words[there]):
+                item.free[here] = doc.free[there] = False
+                yield Tile(int(here.start), int(place), length)
+                break
+
+
+def _tiles_under_seeds(item: np.ndarray, doc: np.ndarray, seeds: np.ndarray, min_match: int) -> list[Tile]:
+    """``greedy_tiles`` over just the words of ``doc`` in the seeds that start at ``seeds``.
+
+    No tile can lie elsewhere. A zero, which is no word's hash, stands for each stretch that is left out.
+    """
+    places = np.unique(seeds[:, None] + np.arange(min_match))
+    breaks = np.flatnonzero(np.diff(places) > 1) + 1
+    tiles = greedy_tiles(item, np.insert(doc[places], breaks, 0), min_match)
+    origins = np.insert(places, breaks, -1)
+    return [tile._replace(doc_start=int(origins[tile.doc_start])) for tile in tiles]
 
 
 @dataclass(frozen=True)
@@ -146,13 +163,18 @@ class _Block:
         words = Words.of(texts)
         places, grams = words.grams(self.min_match)
         shared = self.index.known(grams)
-        owners, seeds = words.owners[places[shared]], grams[shared]
+        places, seeds = places[shared], grams[shared]
+        owners = words.owners[places]
         found = [[] for _ in texts]
         for run in runs(owners):
-            text = owners[run.start]
-            for item in self.candidates(seeds[run], min_coverage):
+            text, candidates = owners[run.start], self.candidates(seeds[run], min_coverage)
+            if not len(candidates):
+                continue
+            starts, own_seeds = places[run] - words.bounds[text], HashIndex(seeds[run])
+            for item in candidates:
                 item_words = self.hashes[self.bounds[item] : self.bounds[item + 1]]
-                tiles = greedy_tiles(item_words, words.of_text(text), self.min_match)
+                hits = own_seeds.join(np.unique(rolling_hashes(item_words, self.min_match)))[1]
+                tiles = _tiles_under_seeds(item_words, words.of_text(text), starts[hits], self.min_match)
                 coverage = sum(tile.length for tile in tiles) / len(item_words)
                 if coverage >= min_coverage:
                     spans = sorted(words.span(text, start, start + length) for _, start, length in tiles)

@@ -1,5 +1,6 @@
 """Tiling against a search of all pairs of positions, and leaks planted in made-up documents."""
 
+import random
 import re
 from itertools import product
 
@@ -69,6 +70,27 @@ def test_whole_reordered_and_partial_leaks_are_found_with_their_spans(spark):
     assert [whole.text[start:end] for start, end in whole.leaks[0].tiles] == [ITEMS[0][1]]
 
 
+def test_tiling_only_under_the_seeds_loses_no_tile(spark):
+    draw = random.Random(3)
+    items = [draw.choices("abc", k=draw.randint(4, 14)) for _ in range(6)]
+    docs = [draw.choices("abcd", k=draw.randint(0, 50)) for _ in range(40)]
+    corpus = table(spark, enumerate(map(" ".join, docs)))
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEM)
+    for row in find_contamination(corpus, benchmark, min_match=3).collect():
+        tilings = [plain_tiles(item, docs[row.doc_id], 3) for item in items]
+        assert {leak.item_id: list(map(tuple, leak.tiles)) for leak in row.leaks} == {
+            item_id: sorted((2 * start, 2 * (start + length) - 1) for _, start, length in tiles)
+            for item_id, tiles in enumerate(tilings)
+            if 2 * sum(length for _, _, length in tiles) >= len(items[item_id])
+        }
+
+
+def test_a_phrase_repeated_throughout_a_long_text_is_tiled_at_its_first_places():
+    item, doc = [1, 2] * 15, [1, 2, 3, 1, 2, 1, 2] * 100_000
+    hashes = [scramble(np.array(words, np.uint64)) for words in (item, doc)]
+    assert greedy_tiles(*hashes, 4) == plain_tiles(item, doc[:70], 4)
+
+
 def test_a_benchmark_in_several_blocks_gives_the_same_rows(spark):
     docs = with_clashes(table(spark, [*planted_documents() * 2, *odd_documents()]))
     benchmark = table(spark, [*ITEMS, (None, prose("twice"))], ITEM)
