@@ -81,18 +81,24 @@ def winnow(hashes: np.ndarray, window: int = WINDOW_GRAMS) -> np.ndarray:
     return np.unique(last_places - windows[:, ::-1].argmin(axis=1))
 
 
-def align(template: np.ndarray, doc: np.ndarray, diagonal: int, drift: int) -> Alignment:
+def align(
+    template: np.ndarray, doc: np.ndarray, diagonal: int, drift: int, min_coverage: float = 0.0
+) -> Alignment:
     """The best local alignment (Smith and Waterman, 1981) within ``drift`` words of ``diagonal``.
 
-    Cell c of row r pairs the template's word r with the document's word ``first + r + c``.
+    Cell c of row r pairs the template's word r with the document's word ``first + r + c``. A band that
+    holds less than ``min_coverage`` of the template's words in any order gives an empty alignment.
     """
     first, width = diagonal - drift, 2 * drift + 1
     reach = np.arange(first, first + len(template) + width - 1)
     near = doc.take(reach, mode="clip") * ((reach >= 0) & (reach < len(doc)))
-    gains = np.where(sliding_window_view(near, width) == template[:, None], MATCH, MISMATCH)
-    if (gains[:, drift] == MATCH).all():
+    equal = sliding_window_view(near, width) == template[:, None]
+    if equal[:, drift].all():
         return Alignment(MATCH * len(template), diagonal + np.arange(len(template)))
+    if np.count_nonzero(equal.any(axis=1)) / len(template) < min_coverage:
+        return Alignment(0, np.arange(0))
 
+    gains = np.where(equal, MATCH, MISMATCH)
     scores = np.zeros((len(template) + 1, width + 1), np.int64)
     gaps = GAP * np.arange(width)
     for above, here, gain in zip(scores, scores[1:], gains):
@@ -153,10 +159,11 @@ class TemplateIndex:
         """The alignments that cover enough. A hit that an earlier one explains is not aligned again."""
         for template, own in groupby(candidates, lambda candidate: candidate.template):
             wording, explained = self._words[template], set()
+            drift, min_coverage = self._drifts[template], self._min_coverages[template]
             for candidate in own:
                 if candidate.seed not in explained:
-                    alignment = align(wording, doc, candidate.diagonal, self._drifts[template])
-                    if len(alignment.places) / len(wording) >= self._min_coverages[template]:
+                    alignment = align(wording, doc, candidate.diagonal, drift, min_coverage)
+                    if len(alignment.places) / len(wording) >= min_coverage:
                         explained.update(alignment.places.tolist())
                         yield template, alignment
 

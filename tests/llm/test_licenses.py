@@ -48,6 +48,19 @@ def test_banded_alignment_scores_like_the_plain_recurrence(template, doc, diagon
     assert all(doc[place] in remaining for place in places) and (np.diff(places) > 0).all()
 
 
+@settings(deadline=None, max_examples=300)
+@given(few_words, few_words, st.integers(-5, 15), st.integers(1, 4), st.floats(0, 1))
+def test_giving_up_early_loses_no_alignment_that_covers_enough(template, doc, diagonal, drift, coverage):
+    band = np.array(template, np.uint64), np.array(doc, np.uint64), diagonal, drift
+    full = align(*band).places.tolist()
+    assert len(full) / len(template) < coverage or align(*band, coverage).places.tolist() == full
+
+
+def test_a_notice_repeated_throughout_a_text_is_found_every_time():
+    text = "Licensed under the Apache License, Version 2.0.\n" * 3000
+    assert found_in(text) == [("Apache-2.0", "notice", 1.0)] * 3000
+
+
 def test_every_template_is_found_as_itself_and_not_as_a_similar_one():
     for template in TEMPLATES:
         text = f"{prose(1)}\n{template.text}\n{prose(2)}"
