@@ -2,25 +2,32 @@
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from platework.llm.tables import look_up
 from platework.llm.tasks import Batches, map_batches, utf8
 from platework.llm.tokens import SharedTokenizer
+from platework.scratch import materialize
 
 _NUMBERS = [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
-_PIECES = pa.schema([*_NUMBERS, ("ids", pa.binary())])
+_PIECES = pa.schema([*_NUMBERS, ("ids", pa.binary()), ("copy", pa.int64())])
 PACKED = pa.schema([*_NUMBERS, ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
 
 # The share of its capacity from which a window is left as it is.
 FULL_ENOUGH = 0.98
 
+# Equal rows that would take more than this share of a pool are a crowd, which is spread over all pools.
+CROWD_SHARE = 1 / 16
+
 # A window's total length, a tie-break, and the items in it.
 type _Window = tuple[int, int, list[int]]
 
@@ -32,23 +39,22 @@ def pack_documents(
 
     A document's ids, with ``end_id`` after them, are cut only where they exceed the capacity. Pieces
     are dealt by hash into pools of ``pool_pieces`` or fewer on average, each packed by ``fill_windows``,
-    so the result does not depend on how ``docs`` is partitioned. ``start`` counts the document's ids
-    before the piece, ``offset`` the sequence's, and ``ids`` holds little-endian 32-bit integers.
+    so the result does not depend on how ``docs`` is partitioned, unless a crowd of equal rows has to be
+    told apart by where they were read. ``start`` counts the document's ids before the piece, ``offset``
+    the sequence's, and ``ids`` holds little-endian 32-bit integers.
 
     A null or empty text is just the end id. Every row is a document, also with a null or repeated
     ``doc_id``. Pieces of equal length go by id, other columns are ignored, and no rows give no rows.
     """
     tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_path, end_id)
     id_type = tokenizer.id_type
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    # A token takes a byte or more, so this is an upper bound on the number of pieces.
-    most_pieces = texts.agg(F.sum(1 + F.floor(F.octet_length("text") / capacity))).first()[0]
+    texts, most_pieces = _with_crowds(docs, capacity, math.ceil(CROWD_SHARE * pool_pieces))
     pools = math.ceil((most_pieces or 1) / pool_pieces)
 
     def cut(batches: Batches) -> Batches:
         pieces = (
-            (doc_id, start, min(capacity, len(ids) - start), len(ids), ids[start:][:capacity].tobytes())
-            for doc_id, ids in tokenizer.documents(batches)
+            (doc_id, start, min(capacity, len(ids) - start), len(ids), ids[start:][:capacity].tobytes(), copy)
+            for doc_id, ids, copy in _numbered_copies(batches, tokenizer)
             for start in range(0, len(ids), capacity)
         )
         for some in batched(pieces, 2048):
@@ -61,8 +67,8 @@ def pack_documents(
         wide = [np.frombuffer(ids, id_type).astype("<u4").tobytes() for ids in pieces["ids"].to_pylist()]
         return pa.table([*(pieces[name] for name, _ in _NUMBERS), sequence_id, offset, wide], schema=PACKED)
 
-    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools))
-    pieces = map_batches(texts, cut, _PIECES).withColumn("pool", pool)
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(pools))
+    pieces = map_batches(texts, cut, _PIECES).withColumn("pool", pool).drop("copy")
     return pieces.groupBy("pool").applyInArrow(pack, from_arrow_schema(PACKED))
 
 
@@ -124,6 +130,33 @@ def difference(lengths: dict[int, int], n_windows: int) -> list[_Window]:
     return partitions[0][3] if partitions else []
 
 
+def _with_crowds(docs: DataFrame, capacity: int, max_copies: int) -> tuple[DataFrame, int | None]:
+    """``doc_id``, ``text`` and, for a row with over ``max_copies``, its ``crowd``; and a bound on the pieces.
+
+    The bound holds because a token takes a byte or more.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
+    pieces = F.sum(1 + F.floor(F.octet_length("text") / capacity)).alias("n_pieces")
+    tally = materialize(texts.groupBy("digest").agg(F.count("*").alias("n_rows"), pieces), "tally")
+    crowds = tally.where(F.col("n_rows") > max_copies).select("digest", F.col("digest").alias("crowd"))
+    return look_up(texts, crowds, "digest").drop("digest"), tally.agg(F.sum("n_pieces")).first()[0]
+
+
+def _numbered_copies(
+    batches: Batches, tokenizer: SharedTokenizer
+) -> Iterator[tuple[int | None, np.ndarray, int | None]]:
+    """Each row's id, its token ids and, in a crowd, a number of its own.
+
+    A task that runs again gives out the same numbers, in whatever order it meets its rows.
+    """
+    first_number, met = TaskContext.get().partitionId() << 32, Counter()
+    for batch in batches:
+        for (doc_id, ids), crowd in zip(tokenizer.documents(iter([batch])), batch["crowd"].to_pylist()):
+            met[crowd] += 1
+            yield doc_id, ids, None if crowd is None else first_number + met[crowd]
+
+
 def _merge_into(heap: list[_Window], other: list[_Window], n_windows: int) -> int:
     """Add the fullest windows of ``other`` to the emptiest of ``heap``; return the largest new total.
 
