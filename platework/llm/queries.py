@@ -87,6 +87,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_pages(read_archives(archives)).drop("archive", "offset")
 
 
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+            sha256(coalesce(html, '')) AS payload_digest
+        FROM pages
+    ),
+    compared AS (
+        SELECT *, min(page_id) FILTER (payload_bytes >= 100) OVER (PARTITION BY payload_digest) AS original
+        FROM payloads
+    )
+    SELECT page_id, payload_bytes, payload_digest,
+        CASE WHEN page_id > original THEN 'revisit' ELSE 'response' END AS record_type,
+        CASE WHEN page_id > original THEN original END AS refers_to
+    FROM compared
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality. A fifth is held out."""
     docs = load_table(spark, data_dir, "documents")

@@ -18,7 +18,8 @@ BLANK_LINE = b"\r\n\r\n"
 REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
-_VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
+_VERSION_PREFIX = b"WARC/"
+_VERSION_LINE = re.compile(_VERSION_PREFIX + rb"\d\.\d\d?\r\n")
 _RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(rb"([!#-'*+.0-9A-Z^-z|~-]+):(.*)\r\n")
 _LONGEST_START = len(b"WARC/0.18\r\n")
@@ -47,14 +48,14 @@ class _FailedCheck(Exception):
     """The bytes at hand are not a sound record."""
 
 
-def salvage(source: BinaryIO) -> Iterator[Record | Gap]:
-    """The records and gaps of a seekable file, plain or compressed, in order.
+def salvage(source: BinaryIO, start: int = 0) -> Iterator[Record | Gap]:
+    """The records and gaps of a seekable file, plain or compressed, in order from the byte ``start``.
 
     With a member per record, or none, they cover every byte exactly once. If a member of several records
     is damaged, those before the damage are given and the whole member is a gap.
     """
     size = source.seek(0, io.SEEK_END)
-    offset, gap = 0, None
+    offset, gap = start, None
     while offset < size:
         try:
             for record in _records_at(source, offset):
@@ -65,11 +66,31 @@ def salvage(source: BinaryIO) -> Iterator[Record | Gap]:
             offset = source.tell()
         except (_FailedCheck, zlib.error) as fault:
             gap = gap or Gap(offset, 0, str(fault))
-            offset = _next_start(source, offset + 1)
+            offset = _next_start(source, offset + 1, size)
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
+def find_record(source: BinaryIO, start: int, stop: int) -> int | None:
+    """The first place in ``start:stop`` where a sound record begins, even inside another one's payload."""
+    offset = _next_start(source, start, stop)
+    while offset < stop:
+        try:
+            return next(_records_at(source, offset)).offset
+        except (_FailedCheck, zlib.error):
+            offset = _next_start(source, offset + 1, stop)
+    return None
+
+
+def handover(source: BinaryIO, start: int, cut: int) -> int:
+    """Where a reader that is at ``start`` meets its first record from ``cut`` on, or the end of the file."""
+    if start >= cut:
+        return start
+    size = source.seek(0, io.SEEK_END)
+    offsets = (entry.offset for entry in salvage(source, start) if isinstance(entry, Record))
+    return next((offset for offset in offsets if offset >= cut), size)
+
+
 def _records_at(source: BinaryIO, offset: int) -> Iterator[Record]:
     """The plain record at ``offset``, or all records of the member there."""
     source.seek(offset)
@@ -78,21 +99,26 @@ def _records_at(source: BinaryIO, offset: int) -> Iterator[Record]:
     stream, more = io.BufferedReader(_Member(source)) if is_member else source, True
     while more:
         fields, payload = _read_record(stream)
-        # Looking ahead reaches the member's checksum before its last record is given out.
-        more = is_member and stream.peek(1)
+        more = is_member and _goes_on(stream)
         yield Record(offset, source.tell() - offset, fields, payload)
 
 
-def _next_start(source: BinaryIO, offset: int) -> int:
-    """The first place from ``offset`` on that looks like the start of a record, or the end of the file."""
-    while True:
+def _goes_on(member: io.BufferedReader) -> bool:
+    """Whether bytes follow. Unless they begin a record, the member's checksum is reached and checked."""
+    following = member.peek(1)[: len(_VERSION_PREFIX)]
+    if not _VERSION_PREFIX.startswith(following):
+        while member.read(_READ_BYTES):
+            pass
+    return bool(following)
+
+
+def _next_start(source: BinaryIO, start: int, stop: int) -> int:
+    """The first place in ``start:stop`` that looks like the start of a record, or else ``stop``."""
+    for offset in range(start, stop, _READ_BYTES):
         source.seek(offset)
-        window = source.read(_READ_BYTES + _LONGEST_START)
-        if found := _RECORD_START.search(window):
-            return offset + found.start()
-        if len(window) <= _READ_BYTES:
-            return offset + len(window)
-        offset += _READ_BYTES
+        if found := _RECORD_START.search(source.read(_READ_BYTES + _LONGEST_START)):
+            return min(offset + found.start(), stop)
+    return stop
 
 
 def _read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
@@ -111,7 +137,7 @@ def _read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
-    while (line := stream.readline()) != b"\r\n":
+    while (line := _read_line(stream)) != b"\r\n":
         if field := _FIELD.fullmatch(line):
             name = field[1].decode().lower()
             # A header that was cut off runs on into that of the next record.
@@ -129,6 +155,16 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
+def _read_line(stream: BinaryIO) -> bytes:
+    """A header line of any length. One that runs into zeroed bytes fails before they fill the memory."""
+    pieces = [stream.readline(_READ_BYTES)]
+    while pieces[-1] and not pieces[-1].endswith(b"\n"):
+        if b"\0" in pieces[-1]:
+            raise _FailedCheck("a header line is malformed")
+        pieces.append(stream.readline(_READ_BYTES))
+    return b"".join(pieces)
+
+
 def _read_block(stream: BinaryIO, length: int) -> bytes:
     """Nothing is allocated on the word of ``length`` alone, since it may be the damaged part."""
     if stream.seekable() and not _ends_after(stream, length):

@@ -1,6 +1,6 @@
 """Web pages as WARC 1.1 archives: a deduplicating writer, and a reader that salvages damaged files.
 
-Each task streams whole archives, so memory follows the largest record and not the size of a file.
+Tasks stream their records, so memory follows the largest record and not the size of a file.
 """
 
 import hashlib
@@ -15,15 +15,15 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platework import storage
 from platework.llm import files
-from platework.llm.salvage import BLANK_LINE, Gap, salvage
+from platework.llm.salvage import BLANK_LINE, Gap, find_record, handover, salvage
 from platework.llm.tables import look_up
 from platework.llm.tasks import BATCH_BYTES, Batches, map_batches, utf8
-from platework.scratch import materialize
+from platework.scratch import materialize, materialize_counted
 from platework.sources.folders import list_objects
 
 logger = logging.getLogger(__name__)
@@ -41,6 +41,8 @@ FIELD_COLUMNS = {
 }
 
 _ARCHIVES = pa.schema([("archive", pa.string()), ("n_records", pa.int64()), ("size_bytes", pa.int64())])
+_PLACES = [(name, pa.int64()) for name in ("cut", "next_cut", "start", "stop")]
+_RANGES = pa.schema([("archive", pa.string()), *_PLACES, ("settled", pa.bool_())])
 _ENTRIES = pa.schema(
     [
         ("archive", pa.string()),
@@ -95,15 +97,18 @@ def find_archives(spark: SparkSession, location: str) -> DataFrame:
     return found.select(archive.alias("archive"), "size_bytes")
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
+def read_archives(archives: DataFrame, split_bytes: int = 2 << 30) -> DataFrame:
     """A row for every sound record and every quarantined gap in each distinct ``archive``.
 
     Both have ``archive``, ``offset`` and ``length`` in bytes of the file. A gap has the ``fault`` that began
     it, and is also logged. A record has its ``payload``, without HTTP headers, and its ``fields``, some of
     them as ``FIELD_COLUMNS`` too. Damage never fails the job; an empty file has neither records nor gaps.
+
+    An archive whose ``size_bytes`` exceeds ``split_bytes`` is shared between tasks, with the same result.
+    Finding its borders takes one more read of it, so the default leaves the usual files of 1 GB whole.
     """
-    names = archives.select("archive").dropna().distinct()
-    entries = map_batches(names.repartition(max(names.count(), 1)), _read_entries, _ENTRIES)
+    ranges = _byte_ranges(archives, split_bytes)
+    entries = map_batches(ranges.repartition(max(ranges.count(), 1)), _read_entries, _ENTRIES)
     named = entries.withColumns({column: F.col("fields")[field] for column, field in FIELD_COLUMNS.items()})
     return named.withColumn("page_id", F.col("page_id").try_cast("long"))
 
@@ -190,10 +195,50 @@ def _target(url: bytes) -> str:
     return quote(url, safe="%:/?#[]@!$&'()*+,;=") or "about:blank"
 
 
+def _byte_ranges(archives: DataFrame, split_bytes: int) -> DataFrame:
+    """Divide each ``archive`` into ranges from a ``start`` to a ``stop``, which is null for the last.
+
+    Each task guesses that its range starts at the first sound record after its ``cut``, and walks on from
+    there to the next cut. A guess may lie inside a payload, so it holds only if the range before stops at
+    the same place. Ranges that guessed wrong walk again from that place.
+    """
+    size, cut = F.col("size"), F.col("cut")
+    sizes = archives.dropna(subset="archive").groupBy("archive").agg(F.max("size_bytes").alias("size"))
+    cuts = F.sequence(F.lit(0).cast("long"), F.greatest(size - 1, F.lit(0)), F.lit(split_bytes))
+    next_cut = F.when(cut + split_bytes < size, cut + split_bytes)
+    ranges = sizes.withColumn("cut", F.explode(cuts)).select(
+        "archive",
+        cut,
+        next_cut.alias("next_cut"),
+        F.when(cut == 0, cut).alias("start"),
+        F.lit(None).cast("long").alias("stop"),
+        ((cut == 0) & next_cut.isNull()).alias("settled"),
+    )
+    earlier = Window.partitionBy("archive").orderBy(cut).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.zeroifnull(F.max("stop").over(earlier))
+    verdicts = {"settled": F.col("start").eqNullSafe(reached), "start": reached}
+    while True:
+        ranges, n_open = materialize_counted(ranges, "ranges", ~F.col("settled"))
+        if not n_open:
+            return ranges.where(~F.col("start").eqNullSafe(F.col("stop")))
+        walked = map_batches(ranges.where(~F.col("settled")).repartition(n_open), _walk_ranges, _RANGES)
+        ranges = walked.unionByName(ranges.where("settled")).withColumns(verdicts)
+
+
+def _walk_ranges(batches: Batches) -> Batches:
+    for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+        start, next_cut = part["start"], part["next_cut"]
+        with _opened(part["archive"]) as source:
+            if start is None:
+                start = find_record(source, part["cut"], next_cut or source.seek(0, io.SEEK_END))
+            stop = None if start is None or next_cut is None else handover(source, start, next_cut)
+        yield pa.RecordBatch.from_pylist([part | {"start": start, "stop": stop}], _RANGES)
+
+
 def _read_entries(batches: Batches) -> Batches:
     rows, size = [], 0
-    for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-        for row in _entries_of(archive):
+    for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+        for row in _entries_of(part["archive"], part["start"], part["stop"]):
             rows.append(row)
             size += len(row.get("payload", b"")) + 1024
             if size >= BATCH_BYTES:
@@ -202,9 +247,15 @@ def _read_entries(batches: Batches) -> Batches:
     yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
 
 
-def _entries_of(archive: str) -> Iterator[dict]:
-    with io.BufferedReader(files.open_file(archive), BATCH_BYTES) as source:
-        for entry in salvage(source):
+def _entries_of(archive: str, start: int, stop: int | None) -> Iterator[dict]:
+    with _opened(archive) as source:
+        for entry in salvage(source, start):
+            if stop is not None and entry.offset >= stop:
+                return
             if isinstance(entry, Gap):
                 logger.warning("%s: from byte %d, %d bytes are quarantined: %s", archive, *entry)
             yield {"archive": archive, **entry._asdict()}
+
+
+def _opened(archive: str) -> io.BufferedReader:
+    return io.BufferedReader(files.open_file(archive), BATCH_BYTES)

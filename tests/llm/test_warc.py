@@ -8,14 +8,14 @@ from itertools import accumulate
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from platework.llm import queries
 from platework.llm.salvage import Gap, Record, salvage
 from platework.llm.warc import find_archives, index_pages, quarantined_gaps, read_archives, write_archives
 from tests.llm.corpus import in_any_order, prose, table, with_clashes
-from tests.support.compare import read_rows
+from tests.support.compare import assert_equals_sql, read_rows, write_tree
 from tests.support.fixtures import given_tables
 
 PAGE = "page_id long, url string, html string"
@@ -59,6 +59,7 @@ def plain_index(pages):
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 @settings(deadline=None, max_examples=300)
 @given(st.integers(0, 2200), st.integers(0, 400), st.sampled_from(FILLINGS))
+@example(1550, 0, b"x")
 def test_every_record_that_damage_did_not_touch_is_recovered(pack, start, length, filling):
     parts = [pack(record(payload)) for payload in PAYLOADS]
     whole, ends = b"".join(parts), list(accumulate(map(len, parts)))
@@ -81,8 +82,9 @@ def test_every_record_that_damage_did_not_touch_is_recovered(pack, start, length
         (gzip.compress(record(b"abc"))[:-8] + bytes(8), "incorrect data check"),
         (gzip.compress(b"no record"), "no version line"),
         (bytes(200_000), "no version line"),
+        (record(b"abc")[:30] + bytes(200_000), "malformed"),
     ],
-    ids=["digest", "short", "huge", "field", "member", "content", "zeros"],
+    ids=["digest", "short", "huge", "field", "member", "content", "zeros", "zeroed header"],
 )
 def test_a_failed_check_quarantines_just_the_damaged_bytes(damaged, fault):
     before, after = record(b"before"), gzip.compress(record(b"after"))
@@ -132,6 +134,26 @@ def test_a_damaged_archive_loses_one_record_and_logs_its_bytes(spark, tmp_path):
     assert sizes == {**{page_id: len(prose(page_id).encode()) for page_id in (1, 2, 3)}, 4: None}
 
 
+def test_archives_shared_between_tasks_read_like_whole_ones(spark, tmp_path):
+    records = list(map(record, PAYLOADS))
+    plain, members = b"".join(records), b"".join(map(gzip.compress, records))
+    contents = {
+        "nested.warc": records[0] + record(plain) + plain,
+        "damaged.warc.gz": bytes(900) + members[:1000] + bytes(1500) + members + members[:50],
+        "single.warc.gz": gzip.compress(plain + record(prose(9, 600).encode())),
+        "small.warc": records[0],
+        "empty.warc": b"",
+    }
+    entries = read_archives(find_archives(spark, write_tree(tmp_path, contents)), split_bytes=800)
+    rows = entries.selectExpr("*", "spark_partition_id() AS task").collect()
+    for name, content in contents.items():
+        own = [row for row in rows if row.archive.endswith(name)]
+        found = [(row.offset, row.length, row.fault or bytes(row.payload)) for row in own]
+        expected = [(*entry[:2], entry[-1]) for entry in salvage(io.BytesIO(content))]
+        assert in_any_order(found) == in_any_order(expected)
+    assert len({row.task for row in rows if row.archive.endswith("nested.warc")}) > 2
+
+
 def test_no_rows_give_no_archive(spark, tmp_path):
     archives = write_archives(table(spark, [], PAGE), str(tmp_path))
     assert index_pages(read_archives(archives)).collect() == [] == list(tmp_path.iterdir()) == salvaged(b"")
@@ -141,3 +163,8 @@ def test_the_query_reads_back_every_page(spark):
     pages = [tuple(row.values()) for row in read_rows(given_tables("sf0.001"), "pages")]
     rows = queries.archived_pages(spark, given_tables("sf0.001")).collect()
     assert in_any_order(rows) == plain_index(pages)
+
+
+def test_the_query_equals_its_sql(spark):
+    tables = given_tables("sf0.01")
+    assert_equals_sql(queries.archived_pages(spark, tables), queries.ARCHIVED_PAGES_SQL, tables)
