@@ -73,9 +73,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is saved as Parquet and read again."""
+    """Apply all stages to the table ``documents``. Each result is saved as Parquet and read again.
+
+    Only the last result outlasts the call; the filtered copies of the corpus are freed.
+    """
     docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with temporary_scratch(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with temporary_scratch(spark) as keep_result:
+        for name, stage in filters:
+            with temporary_scratch(spark) as keep:
+                docs = keep(stage(spark, docs, sf_dir), name)
+        return keep_result(last_stage(spark, docs, sf_dir), last_name)
