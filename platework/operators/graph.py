@@ -104,7 +104,7 @@ def shortest_paths(links: DataFrame, n_landmarks: int) -> DataFrame:
             if n_reached == 0:
                 return reduce(DataFrame.unionByName, levels, frontier)
             if len(levels) == next_pruning:
-                network = network.without_arcs_from(_passed_by_all(frontier, levels))
+                network = network.without_arcs_from(settled_users(frontier, levels))
                 next_pruning *= 2
             levels.append(frontier)
             level = _next_level(network.send(frontier, n_reached), levels)
@@ -129,11 +129,20 @@ def communities(links: DataFrame, iterations: int) -> DataFrame:
     return look_up(labels, sizes, "community").select("user_id", "community", "community_size")
 
 
-def _passed_by_all(frontier: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The users behind every search that still goes on. One that has filled its component is over."""
-    searching = [row.landmark for row in frontier.select("landmark").distinct().collect()]
-    passed = reduce(DataFrame.unionByName, levels).where(F.col("landmark").isin(searching))
-    return materialize(passed.groupBy("user_id").count().where(F.col("count") == len(searching)), "passed")
+def settled_users(frontier: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The users whom no search in ``frontier`` will reach any more, given the ``levels`` behind it.
+
+    A search that is over has filled its component, so only the landmarks that it met can come there.
+    Elsewhere a user waits for every search that still goes on. Only pairs of landmarks are collected.
+    """
+    landmark, routes = F.col("landmark"), reduce(DataFrame.unionByName, levels)
+    searching = [row.landmark for row in frontier.select(landmark).distinct().collect()]
+    goes_on = landmark.isin(searching)
+    met = [row.landmark for row in routes.where(~goes_on & F.col("user_id").isin(searching)).collect()]
+    n_met = F.size(F.filter(F.lit(met).cast("array<bigint>"), lambda finished: finished == landmark))
+    awaited = F.min(F.when(goes_on, len(searching)).otherwise(n_met))
+    users = routes.groupBy("user_id").agg((F.count_if(goes_on) == awaited).alias("settled"))
+    return materialize(users.where("settled").select("user_id"), "settled")
 
 
 def _cached(table: DataFrame, caches: ExitStack) -> DataFrame:

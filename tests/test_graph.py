@@ -46,6 +46,16 @@ def test_fewer_users_than_landmarks(spark):
     assert keyed(routes, 2) == {(1, 1): (0, None), (2, 1): (1, 1), (2, 2): (0, None), (1, 2): (1, 2)}
 
 
+def test_users_are_settled_component_by_component(spark):
+    # The searches from 1 and 10 are over. That from 2 shares the component of 1, and that from 20 does not.
+    reached = {1: [1, 2, 3, 4], 2: [2, 1], 10: [10, 11], 20: [20, 21]}
+    schema = "user_id bigint, landmark bigint"
+    behind = [(user_id, landmark) for landmark, users in reached.items() for user_id in users]
+    frontier = spark.createDataFrame([(3, 2), (22, 20)], schema)
+    settled = graph.settled_users(frontier, [spark.createDataFrame(behind, schema)])
+    assert keyed(settled).keys() == {1, 2, 10, 11}
+
+
 def test_a_label_moves_one_link_per_iteration(spark):
     chain = links(spark, [(1, 2), (2, 3), (3, 4), (4, 5)])
     labels = [[row.community for row in sorted(graph.communities(chain, n).collect())] for n in (0, 1, 2)]
