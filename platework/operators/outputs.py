@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platework import storage
 from platework.functions import boxes, images, paths
 from platework.functions.boxes import TARGET_SIZE, Size
-from platework.sources.collection import spread
+from platework.sources.collection import SMALL_FILES_PER_SAMPLE, spread
 from platework.sources.folders import list_objects, read_file
 
 # Scaling up can take a value past 32 bits.
@@ -32,7 +32,7 @@ def describe_files(keys: DataFrame, output_root: str) -> DataFrame:
     key, content = F.col("output_key"), F.col("content")
     is_labels = paths.output_kind(key) == "labels"
     return (
-        spread(keys, "output_key")
+        spread(keys, "output_key", SMALL_FILES_PER_SAMPLE)
         .withColumn("content", read_file(output_root, key))
         .withColumn("measures", images.measure(F.when(~is_labels, content)))
         .select(
