@@ -1,6 +1,7 @@
 """Pixels: what is cut, how it is resized, and which files count as readable."""
 
 import struct
+import time
 from itertools import cycle
 
 import numpy as np
@@ -174,6 +175,39 @@ def test_bicubic_resizing_keeps_an_edge_sharper_and_adds_no_border(render, pictu
     assert np.abs(sharp[:, [0, -1], 0] - [60, 200]).max() <= 2
 
 
+def cubic_weights(old, new):
+    """The share of each old pixel in each new one along an axis, with the edge pixels repeated."""
+    places = np.arange(-2, old + 2)
+    away = np.abs(((np.arange(new) + 0.5) * old / new - 0.5)[:, None] - places).clip(max=2)
+    weights = np.where(away < 1, 1 + away**2 * (1.5 * away - 2.5), -0.5 * (away - 1) * (away - 2) ** 2)
+    return weights @ np.eye(old)[places.clip(0, old - 1)]
+
+
+@pytest.mark.parametrize("channels", [1, 3])
+@pytest.mark.parametrize("source", [(1, 1), (3, 70), (64, 30), (97, 61), (128, 96)])
+def test_bicubic_resizing_follows_the_cubic_kernel_at_full_contrast(render, pictures, source, channels):
+    blocks = np.random.default_rng(2).integers(0, 2, (source[1], source[0], channels)) * 255
+    content = pictures.encode(blocks.repeat(2, 0).repeat(2, 1)[: source[1], : source[0]], quality=100)
+    down, across = cubic_weights(source[1], 48), cubic_weights(source[0], 64)
+    exact = np.einsum("yi,ijc,xj->yxc", down, pictures.decode(content), across, optimize=True)
+    expected = pictures.decode(pictures.encode(exact.clip(0, 255).round(), quality=100))
+    found = pictures.decode(render(content, (64, 48), bicubic=True, resized_quality=100).resized)
+    assert mean_difference(found, expected) < 0.6 and np.abs(found.astype(int) - expected).max() <= 5
+
+
+def test_bicubic_resizing_costs_little_more_than_bilinear(spark, pictures):
+    def seconds(bicubic):
+        rendering = images.render(F.lit(content), (2048, 2048), bicubic=bicubic)
+        sizes = spark.range(4, numPartitions=1).select(F.length(rendering["resized"]))
+        began = time.perf_counter()
+        sizes.collect()
+        return time.perf_counter() - began
+
+    content = pictures.encode(gradient(200, 200))
+    bilinear, bicubic = np.min([(seconds(False), seconds(True)) for _ in range(8)], axis=0)
+    assert bicubic < 1.5 * bilinear
+
+
 def test_null_content_gives_null(render):
     assert render(None, (8, 8), [box()]) is None
 
