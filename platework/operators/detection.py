@@ -40,14 +40,10 @@ def with_regions(photographs: DataFrame) -> DataFrame:
 def train_detector(samples: DataFrame) -> Detector:
     """Learn from rows of ``with_regions`` with a unique ``path`` and the boxes ``labels`` of the original."""
     scaled = samples.withColumn("labels", boxes.rescale_labels(F.col("labels"), _photograph_size()))
-
-    def nearest_box(region: Column) -> Column:
-        rated = F.transform("labels", lambda box: F.struct(_overlap(region, box), box.alias("box")))
-        return region.withField("nearest", F.array_max(rated)["box"])
-
-    paired = scaled.withColumn("regions", F.transform("regions", nearest_box))
-    candidates = materialize(_candidates(paired), "candidates")
     region, nearest = F.struct(*GEOMETRY), F.col("nearest")
+    rated = F.transform("labels", lambda box: F.struct(_overlap(region, box), box.alias("box")))
+    paired = _candidates(scaled, "labels").withColumn("nearest", F.array_max(rated)["box"])
+    candidates = materialize(paired.drop("labels"), "candidates")
     beyond = (nearest["width"] + nearest["height"] - region["width"] - region["height"]) / 4
     near = candidates.where(_overlap(region, nearest) >= NEAR_OVERLAP)
     margin = near.agg(F.percentile_approx(beyond, 0.5)).first()[0] or 0.0
@@ -73,10 +69,10 @@ def detect(detector: Detector, samples: DataFrame) -> DataFrame:
     return samples.join(found, "path", "left").withColumn("found", boxes.or_no_boxes(F.col("found")))
 
 
-def _candidates(samples: DataFrame) -> DataFrame:
-    """One row per region, with its ``FEATURES``."""
+def _candidates(samples: DataFrame, *carried: str) -> DataFrame:
+    """One row per region, with its ``FEATURES`` and its sample's ``carried`` columns."""
     img_w, img_h = _photograph_size()
-    regions = samples.select("path", img_w, img_h, F.posexplode("regions").alias("place", "region"))
+    regions = samples.select("path", img_w, img_h, *carried, F.posexplode("regions").alias("place", "region"))
     width, height = F.col("width"), F.col("height")
     shape = {"fill": F.col("pixels") / (width * height), "elongation": width * img_w / (height * img_h)}
     return regions.select("*", "region.*").drop("region").withColumns(shape)
