@@ -40,6 +40,16 @@ class Pictures:
         rows = bitmap[int.from_bytes(bitmap[10:14], "little") :].reshape(height, -1)
         return rows[::-1, : width * channels].reshape(height, width, channels)[:, :, ::-1]
 
+    def bilinear(self, pixels, width, height):
+        """The pixels after one step of the JDK's own bilinear transform."""
+        awt, (rows, columns, channels) = self.jvm.java.awt, pixels.shape
+        source = awt.image.Raster.createInterleavedRaster(0, columns, rows, channels, None)
+        source.setDataElements(0, 0, columns, rows, pixels.tobytes())
+        target = awt.image.Raster.createInterleavedRaster(0, width, height, channels, None)
+        scale = awt.geom.AffineTransform.getScaleInstance(width / columns, height / rows)
+        awt.image.AffineTransformOp(scale, awt.image.AffineTransformOp.TYPE_BILINEAR).filter(source, target)
+        return np.frombuffer(target.getDataBuffer().getData(), np.uint8).reshape(height, width, channels)
+
 
 def is_whole_jpeg(content):
     return content[:2] == b"\xff\xd8" and content[-2:] == b"\xff\xd9"

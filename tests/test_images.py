@@ -208,6 +208,32 @@ def test_bicubic_resizing_costs_little_more_than_bilinear(spark, pictures):
     assert bicubic < 1.5 * bilinear
 
 
+@pytest.mark.parametrize("channels", [1, 3])
+@pytest.mark.parametrize(
+    ("source", "size"),
+    [((2, 2), (1, 1)), ((97, 61), (63, 47)), ((128, 96), (64, 48)), ((1025, 1025), (1024, 1024))],
+)
+def test_bilinear_shrinking_gives_the_pixels_of_the_jdk(render, pictures, source, size, channels):
+    noise = np.random.default_rng(3).integers(0, 256, (source[1], source[0], channels))
+    content = pictures.encode(noise, quality=100)
+    expected = pictures.encode(pictures.bilinear(pictures.decode(content), *size), quality=100)
+    found = render(content, size, resized_quality=100).resized
+    assert np.array_equal(pictures.decode(found), pictures.decode(expected))
+
+
+def test_shrinking_costs_less_than_stretching_to_the_same_size(spark, pictures):
+    def seconds(content):
+        rendering = images.render(F.lit(content), (1024, 1024))
+        sizes = spark.range(16, numPartitions=1).select(F.length(rendering["resized"]).alias("n_bytes"))
+        began = time.perf_counter()
+        sizes.collect()
+        return time.perf_counter() - began
+
+    larger, smaller = (pictures.encode(gradient(side, side)) for side in (1030, 1020))
+    shrinking, stretching = np.min([(seconds(larger), seconds(smaller)) for _ in range(8)], axis=0)
+    assert shrinking < 0.85 * stretching
+
+
 def test_null_content_gives_null(render):
     assert render(None, (8, 8), [box()]) is None
 
